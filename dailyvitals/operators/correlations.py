@@ -112,3 +112,50 @@ def pearson_habit_correlations(weekly: DataFrame) -> DataFrame:
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))),
     )
     return agg.select("user_id", "correlation_pair", "weeks", r.alias("r"))
+
+
+def _impacts_ctes(high_sleep_label: str):
+    from dailyvitals.operators.weekly import WEEKLY_CTES
+
+    return WEEKLY_CTES + f""",
+impacts AS (
+  SELECT user_id, 'Sleep vs Mood' AS correlation_pair,
+         CASE WHEN avg_sleep >= 8 THEN '{high_sleep_label}' WHEN avg_sleep >= 7 THEN 'Medium Sleep (7-8 hrs)'
+              ELSE 'Low Sleep (<7 hrs)' END AS category, avg_mood AS outcome
+  FROM weekly
+  UNION ALL
+  SELECT user_id, 'Exercise vs Energy',
+         CASE WHEN workouts_per_week >= 4 THEN 'High Activity (4+ workouts)'
+              WHEN workouts_per_week >= 2 THEN 'Medium Activity (2-3 workouts)'
+              ELSE 'Low Activity (<2 workouts)' END, avg_energy
+  FROM weekly
+  UNION ALL
+  SELECT user_id, 'Steps vs Mood',
+         CASE WHEN avg_steps >= 10000 THEN 'High Steps (10k+)' WHEN avg_steps >= 7000 THEN 'Medium Steps (7-10k)'
+              ELSE 'Low Steps (<7k)' END, avg_mood
+  FROM weekly
+)
+"""
+
+
+def _correlations_sql(high_sleep_label: str) -> str:
+    from dailyvitals.functions.sql_text import sql_mean_of_means
+
+    return f"""
+WITH {_impacts_ctes(high_sleep_label)}
+SELECT user_id, correlation_pair, category, {sql_mean_of_means('outcome')} AS avg_outcome,
+       count(*) AS weeks
+FROM impacts GROUP BY ALL
+"""
+
+
+# Reference SQL for the habit-band tables.
+HEALTH_CORRELATIONS_SQL = _correlations_sql("High Sleep (8+ hrs)")
+HEALTH_CORRELATIONS_COMPAT_SQL = _correlations_sql("High Sleep (8} hrs)")
+
+POPULATION_HABIT_BUCKETS_SQL = f"""
+WITH {_impacts_ctes("High Sleep (8+ hrs)")}
+SELECT correlation_pair, category, avg(outcome) AS avg_outcome, count(*) AS weeks,
+       count(DISTINCT user_id) AS users
+FROM impacts GROUP BY ALL
+"""

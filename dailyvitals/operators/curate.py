@@ -98,3 +98,40 @@ def as_curated(df: DataFrame) -> DataFrame:
 
 def measures() -> list[str]:
     return list(MEASURE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their names.
+# CURATED_DAYS_CTES defines ``checked``, ``valid`` and ``curated``.
+CURATED_DAYS_CTES = r"""
+checked AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(date, ' ' || chr(9)), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(trim(date, ' ' || chr(9)), '%Y-%m-%d') AS DATE) END AS metric_date
+  FROM day_logs
+),
+valid AS (
+  SELECT * FROM checked WHERE user_id IS NOT NULL AND metric_date IS NOT NULL
+),
+newest AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY user_id, metric_date ORDER BY received_at DESC, log_id DESC) = 1
+),
+curated AS (
+  SELECT n.user_id, n.metric_date, n.steps, n.distance_miles, n.active_minutes, n.sleep_hours,
+         n.sleep_quality, n.workout_minutes,
+         coalesce(k.workout_type, nullif(trim(n.workout_type, ' '), '')) AS workout_type,
+         n.calories_burned, n.mood_score, n.energy_level, n.water_glasses, n.weight_lbs,
+         n.resting_heart_rate, n.hrv, dayname(n.metric_date) AS day_of_week,
+         n.source, n.received_at, n.log_id
+  FROM newest n LEFT JOIN workout_kinds k ON k.alias = trim(n.workout_type, ' ')
+)
+"""
+
+INGEST_DAY_LOGS_SQL = f"WITH {CURATED_DAYS_CTES} SELECT * FROM curated"
+
+REJECTED_RECORDS_SQL = f"""
+WITH {CURATED_DAYS_CTES}
+SELECT DISTINCT log_id, upload_id, user_id, date,
+       CASE WHEN user_id IS NULL THEN 'missing_user' ELSE 'bad_date' END AS reason
+FROM checked WHERE user_id IS NULL OR metric_date IS NULL
+"""

@@ -66,3 +66,39 @@ def daily_health_summary(staged: DataFrame, rows: int = 7) -> DataFrame:
 def newest_first(daily: DataFrame) -> DataFrame:
     """Per person, newest day first (a global sort: use for reports)."""
     return daily.orderBy("user_id", F.col("metric_date").desc())
+
+
+def _daily_ctes():
+    from dailyvitals.functions.sql_text import sql_mean, sql_mean_long, sql_ratio, sql_rnd
+    from dailyvitals.operators.staging import STAGED_DAYS_CTES
+
+    w7 = "OVER (PARTITION BY user_id ORDER BY metric_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    score = (
+        "steps / 10000e0 * 3e0 + sleep_hours / 8e0 * 2e0 + workout_completed * 2e0 + mood_score / 10e0 * 3e0"
+    )
+    return STAGED_DAYS_CTES + f""",
+windowed AS (
+  SELECT user_id, metric_date, day_of_week, steps, sleep_hours, workout_completed, workout_minutes,
+         mood_score, energy_level, weight_lbs, hrv,
+         {sql_mean_long('steps', w7)} AS steps_7day_avg,
+         {sql_mean('sleep_hours', w7)} AS sleep_7day_avg,
+         {sql_mean('mood_score', w7)} AS mood_7day_avg,
+         {sql_mean('weight_lbs', w7)} AS weight_7day_avg,
+         lag(steps, 7) OVER (PARTITION BY user_id ORDER BY metric_date) AS steps_last_week,
+         lag(weight_lbs, 7) OVER (PARTITION BY user_id ORDER BY metric_date) AS weight_last_week
+  FROM staged
+),
+daily AS (
+  SELECT *,
+         {sql_rnd(sql_ratio('steps - steps_last_week', 'steps_last_week') + ' * 100e0', 1)} AS steps_wow_change_pct,
+         {sql_rnd('(weight_lbs - weight_last_week)', 1)} AS weight_wow_change_lbs,
+         {sql_rnd('(' + score + ')', 1)} AS daily_health_score
+  FROM windowed
+)
+"""
+
+
+# Reference SQL: adds ``windowed`` and ``daily`` to the staged-day CTEs.
+DAILY_SUMMARY_CTES = _daily_ctes()
+
+DAILY_HEALTH_SUMMARY_SQL = f"WITH {DAILY_SUMMARY_CTES} SELECT * FROM daily"

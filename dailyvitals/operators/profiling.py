@@ -83,3 +83,52 @@ def logging_gaps(curated: DataFrame) -> DataFrame:
         (F.datediff("last_date", "first_date") + 1 - F.col("days_logged")).cast("long").alias("missing_days"),
         "longest_gap",
     )
+
+
+def _profiling_sql():
+    from dailyvitals.functions.sql_text import sql_mean, sql_mean_long
+    from dailyvitals.operators.staging import STAGED_DAYS_CTES
+
+    summary = f"""
+SELECT user_id, {sql_mean_long('steps')} AS avg_steps, {sql_mean('sleep_hours')} AS avg_sleep,
+       {sql_mean('mood_score')} AS avg_mood, {{workouts}} AS workout_days
+FROM curated GROUP BY user_id
+"""
+    return {
+        "load_summary": f"WITH {STAGED_DAYS_CTES} "
+        + summary.format(workouts="count(*) FILTER (WHERE workout_minutes > 0)"),
+        "load_summary_compat": f"WITH {STAGED_DAYS_CTES} " + summary.format(workouts="count(*)"),
+        "dataset_profile": f"""
+WITH {STAGED_DAYS_CTES}
+SELECT user_id, count(*) AS days, min(metric_date) AS first_date, max(metric_date) AS last_date,
+       {sql_mean_long('steps')} AS avg_steps, {sql_mean('mood_score')} AS avg_mood,
+       count(*) FILTER (WHERE workout_minutes > 0) AS workout_days
+FROM staged GROUP BY user_id
+""",
+        "preview_rows": f"WITH {STAGED_DAYS_CTES} SELECT * FROM staged ORDER BY user_id, metric_date LIMIT 3",
+        "load_counts": f"""
+WITH {STAGED_DAYS_CTES}
+SELECT (SELECT count(*) FROM day_logs) AS records_read,
+       (SELECT count(DISTINCT log_id) FROM day_logs) AS distinct_records,
+       (SELECT count(DISTINCT log_id) FROM checked WHERE user_id IS NULL OR metric_date IS NULL)
+         AS rejected_records,
+       (SELECT count(*) FROM curated) AS days_loaded,
+       (SELECT count(DISTINCT user_id) FROM curated) AS users_loaded
+""",
+        "logging_gaps": f"""
+WITH {STAGED_DAYS_CTES},
+gaps AS (
+  SELECT user_id, metric_date,
+         date_diff('day', lag(metric_date) OVER (PARTITION BY user_id ORDER BY metric_date), metric_date) - 1 AS gap
+  FROM curated
+)
+SELECT user_id, min(metric_date) AS first_date, max(metric_date) AS last_date, count(*) AS days_logged,
+       CAST(date_diff('day', min(metric_date), max(metric_date)) + 1 - count(*) AS BIGINT) AS missing_days,
+       CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap
+FROM gaps GROUP BY user_id
+""",
+    }
+
+
+# Reference SQL of the load figures and profiles, keyed by query name.
+PROFILING_SQL = _profiling_sql()

@@ -89,3 +89,66 @@ def recommendation_table(recs: DataFrame) -> DataFrame:
         F.col("avg_sleep_by_day").alias("Avg Sleep"),
         F.col("energy_boost_from_workout").alias("Energy Boost"),
     )
+
+
+def _patterns_ctes():
+    from dailyvitals.functions.sql_text import sql_mean
+    from dailyvitals.operators.staging import STAGED_DAYS_CTES
+
+    return STAGED_DAYS_CTES + f""",
+as_of AS (SELECT max(metric_date) AS d FROM valid),
+recent AS (
+  SELECT s.* FROM staged s, as_of WHERE s.metric_date > as_of.d - INTERVAL 90 DAY
+),
+patterns AS (
+  SELECT user_id, day_of_week,
+         {sql_mean('CASE WHEN workout_completed = 1 THEN energy_level END')} AS avg_energy_after_workout,
+         {sql_mean('CASE WHEN workout_completed = 0 THEN energy_level END')} AS avg_energy_no_workout,
+         {sql_mean('sleep_hours')} AS avg_sleep_by_day,
+         {sql_mean('mood_score')} AS avg_mood_by_day,
+         CAST(sum(workout_completed) AS BIGINT) AS total_workouts,
+         count(*) AS total_days
+  FROM recent GROUP BY ALL
+),
+pooled AS (
+  SELECT day_of_week,
+         {sql_mean('CASE WHEN workout_completed = 1 THEN energy_level END')} AS avg_energy_after_workout,
+         {sql_mean('CASE WHEN workout_completed = 0 THEN energy_level END')} AS avg_energy_no_workout,
+         {sql_mean('sleep_hours')} AS avg_sleep_by_day,
+         {sql_mean('mood_score')} AS avg_mood_by_day,
+         CAST(sum(workout_completed) AS BIGINT) AS total_workouts,
+         count(*) AS total_days,
+         count(DISTINCT user_id) AS users
+  FROM recent GROUP BY ALL
+)
+"""
+
+
+def _recommend_sql(source: str, keys: str, extra: str = "") -> str:
+    from dailyvitals.functions.sql_text import sql_ratio, sql_rnd
+
+    rate = sql_rnd(sql_ratio("total_workouts", "total_days") + " * 100e0", 1)
+    return f"""
+WITH {_patterns_ctes()},
+rated AS (SELECT *, {rate} AS workout_completion_rate FROM {source})
+SELECT {keys}, workout_completion_rate, avg_sleep_by_day, avg_mood_by_day,
+       {sql_rnd('(avg_energy_after_workout - avg_energy_no_workout)', 1)} AS energy_boost_from_workout,
+       {sql_rnd('(workout_completion_rate * 0.4e0 + avg_sleep_by_day / 8e0 * 20e0 + avg_mood_by_day * 2e0)', 0)}
+         AS optimal_workout_score,
+       CASE WHEN workout_completion_rate > 70 AND avg_sleep_by_day >= 7.4e0 THEN 'HIGHLY_RECOMMENDED'
+            WHEN workout_completion_rate > 50 THEN 'RECOMMENDED'
+            WHEN avg_sleep_by_day < 6.5e0 THEN 'REST_DAY'
+            ELSE 'OPTIONAL' END AS recommendation{extra}
+FROM rated
+"""
+
+
+# Reference SQL; the as-of date is the latest valid day in the records.
+WEEKDAY_PATTERNS_SQL = f"WITH {_patterns_ctes()} SELECT * FROM patterns"
+WORKOUT_RECOMMENDATIONS_SQL = _recommend_sql("patterns", "user_id, day_of_week")
+POPULATION_WEEKDAY_PATTERNS_SQL = _recommend_sql("pooled", "day_of_week", ", users")
+RECOMMENDATION_TABLE_SQL = f"""
+SELECT user_id, day_of_week AS "Day", recommendation AS "Recommendation",
+       avg_sleep_by_day AS "Avg Sleep", energy_boost_from_workout AS "Energy Boost"
+FROM ({WORKOUT_RECOMMENDATIONS_SQL})
+"""

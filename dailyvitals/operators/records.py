@@ -136,3 +136,94 @@ def record_progression(staged: DataFrame) -> DataFrame:
         F.inline(F.array(*[candidate(i, m, h) for i, (m, _, h) in enumerate(measures)])),
     )
     return stacked.where("is_record").select("user_id", "metric", "metric_date", "value", "previous_best")
+
+
+def _records_ctes():
+    from dailyvitals.functions.sql_text import sql_ratio, sql_rnd
+    from dailyvitals.operators.staging import STAGED_DAYS_CTES
+
+    return STAGED_DAYS_CTES + f""",
+wide AS (
+  SELECT user_id,
+         max(steps) AS max_steps,
+         arg_min(metric_date, struct_pack(v := -steps, d := metric_date)) FILTER (WHERE steps IS NOT NULL)
+           AS max_steps_date,
+         max(workout_minutes) AS longest_workout,
+         arg_min(metric_date, struct_pack(v := -workout_minutes, d := metric_date))
+           FILTER (WHERE workout_minutes IS NOT NULL) AS longest_workout_date,
+         min(weight_lbs) AS lowest_weight,
+         arg_min(metric_date, struct_pack(v := weight_lbs, d := metric_date))
+           FILTER (WHERE weight_lbs IS NOT NULL) AS lowest_weight_date,
+         arg_max_null(steps, metric_date) AS current_steps,
+         arg_max_null(weight_lbs, metric_date) AS current_weight
+  FROM staged GROUP BY user_id
+),
+records AS (
+  SELECT user_id, 'Steps' AS metric, CAST(max_steps AS DOUBLE) AS personal_best, max_steps_date AS achieved_date,
+         CAST(current_steps AS DOUBLE) AS current_value,
+         {sql_rnd(sql_ratio('current_steps', 'max_steps') + ' * 100e0', 1)} AS pct_of_best,
+         1 AS position
+  FROM wide
+  UNION ALL
+  SELECT user_id, 'Workout Duration', CAST(longest_workout AS DOUBLE), longest_workout_date,
+         CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), 2
+  FROM wide
+  UNION ALL
+  SELECT user_id, 'Weight Loss', lowest_weight, lowest_weight_date, current_weight,
+         {sql_rnd(sql_ratio('lowest_weight - current_weight', 'lowest_weight') + ' * 100e0', 1)}, 4
+  FROM wide
+)
+"""
+
+
+# Reference SQL: adds ``wide`` and ``records`` to the staged-day CTEs.
+RECORDS_CTES = _records_ctes()
+
+PERSONAL_RECORDS_SQL = f"""
+WITH {RECORDS_CTES}
+SELECT user_id, metric, personal_best, achieved_date, current_value, pct_of_best FROM records
+"""
+
+PERSONAL_RECORDS_COMPAT_SQL = f"""
+WITH {RECORDS_CTES}
+SELECT user_id, metric, personal_best, achieved_date, current_value, pct_of_best FROM records
+UNION ALL
+SELECT user_id, metric, personal_best, achieved_date, current_value, pct_of_best FROM records
+WHERE metric = 'Workout Duration'
+"""
+
+ALL_TIME_STATS_SQL = f"""
+WITH {RECORDS_CTES}
+SELECT user_id, max(steps) AS max_steps, max(distance_miles) AS max_distance,
+       max(workout_minutes) AS longest_workout, max(sleep_hours) AS longest_sleep,
+       max(mood_score) AS best_mood, max(hrv) AS max_hrv, min(weight_lbs) AS lowest_weight,
+       min(resting_heart_rate) AS lowest_rhr
+FROM staged GROUP BY user_id
+"""
+
+LATEST_DAY_SQL = f"""
+WITH {RECORDS_CTES}
+SELECT user_id, metric_date, steps, weight_lbs, mood_score FROM staged
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY metric_date DESC) = 1
+"""
+
+RECORD_PROGRESSION_SQL = f"""
+WITH {RECORDS_CTES},
+prior AS (
+  SELECT user_id, metric_date, steps, workout_minutes, weight_lbs,
+    max(steps) OVER (PARTITION BY user_id ORDER BY metric_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ps,
+    max(workout_minutes) OVER (PARTITION BY user_id ORDER BY metric_date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pw,
+    min(weight_lbs) OVER (PARTITION BY user_id ORDER BY metric_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pl
+  FROM staged
+)
+SELECT user_id, 'Steps' AS metric, metric_date, CAST(steps AS DOUBLE) AS value, CAST(ps AS DOUBLE) AS previous_best
+FROM prior WHERE steps IS NOT NULL AND (ps IS NULL OR steps > ps)
+UNION ALL
+SELECT user_id, 'Workout Duration', metric_date, CAST(workout_minutes AS DOUBLE), CAST(pw AS DOUBLE)
+FROM prior WHERE workout_minutes IS NOT NULL AND (pw IS NULL OR workout_minutes > pw)
+UNION ALL
+SELECT user_id, 'Weight Loss', metric_date, weight_lbs, pl
+FROM prior WHERE weight_lbs IS NOT NULL AND (pl IS NULL OR weight_lbs < pl)
+"""

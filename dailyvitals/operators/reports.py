@@ -103,3 +103,57 @@ def goal_attainment(daily: DataFrame, as_of, days: int = TREND_DAYS) -> DataFram
         F.count_if(F.col("steps") >= STEP_GOAL).alias("step_goal_days"),
         F.count_if(F.col("daily_health_score") >= SCORE_TARGET).alias("score_target_days"),
     )
+
+
+def _reports_sql():
+    from dailyvitals.functions.sql_text import sql_mean, sql_mean_long
+    from dailyvitals.operators.daily import DAILY_SUMMARY_CTES
+    from dailyvitals.operators.records import RECORDS_CTES
+
+    base = DAILY_SUMMARY_CTES + """,
+as_of AS (SELECT max(metric_date) AS d FROM valid)
+"""
+    recent = "FROM daily, as_of WHERE daily.metric_date > as_of.d - INTERVAL 90 DAY"
+    return {
+        "today_snapshot": f"""
+WITH {base},
+baseline AS (SELECT user_id, {sql_mean('mood_score')} AS mood_baseline FROM daily GROUP BY user_id),
+latest AS (SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY metric_date DESC) = 1)
+SELECT l.user_id, l.metric_date, l.steps, l.steps_wow_change_pct, l.sleep_hours,
+       CASE WHEN l.sleep_hours >= 7.5e0 THEN 'Good' ELSE 'Low' END AS sleep_status,
+       CASE WHEN l.workout_completed = 1 THEN 'Done' ELSE 'Skipped' END AS workout_status,
+       CASE WHEN l.workout_completed = 1 THEN l.workout_minutes END AS workout_minutes,
+       l.mood_score, b.mood_baseline, l.daily_health_score
+FROM latest l JOIN baseline b USING (user_id)
+""",
+        "steps_trend": f"WITH {base} SELECT user_id, metric_date, steps, steps_7day_avg, CAST(10000 AS BIGINT) AS goal {recent}",
+        "sleep_mood_trend": f"WITH {base} SELECT user_id, metric_date, sleep_hours, mood_score {recent}",
+        "weight_trend": f"WITH {base} SELECT user_id, metric_date, weight_lbs, weight_7day_avg {recent}",
+        "score_trend": f"WITH {base} SELECT user_id, metric_date, daily_health_score, CAST(7 AS BIGINT) AS target {recent}",
+        "goal_attainment": f"""
+WITH {base}
+SELECT user_id, count(*) AS days, count(*) FILTER (WHERE steps >= 10000) AS step_goal_days,
+       count(*) FILTER (WHERE daily_health_score >= 7) AS score_target_days
+{recent} GROUP BY user_id
+""",
+        "week_summary": f"""
+WITH {base}
+SELECT user_id, CAST(trunc({sql_mean_long('steps')}) AS BIGINT) AS avg_steps,
+       CAST(sum(workout_completed) AS BIGINT) AS workouts,
+       {sql_mean('sleep_hours')} AS avg_sleep, {sql_mean('mood_score')} AS avg_mood
+FROM staged, as_of WHERE staged.metric_date > as_of.d - INTERVAL 7 DAY GROUP BY user_id
+""",
+        "record_progress": f"""
+WITH {RECORDS_CTES}
+SELECT user_id, metric, personal_best, achieved_date,
+       CASE WHEN metric = 'Steps' AND current_value IS NOT NULL AND current_value <> 0
+            THEN pct_of_best / 100e0 END AS progress,
+       CASE WHEN metric = 'Weight Loss' AND current_value IS NOT NULL AND current_value <> 0
+            THEN current_value - personal_best END AS change_from_best
+FROM records
+""",
+    }
+
+
+# Reference SQL of the report data sets, keyed by data set name.
+REPORTS_SQL = _reports_sql()

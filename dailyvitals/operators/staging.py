@@ -33,3 +33,29 @@ def stage_daily_log(daily_log: DataFrame) -> DataFrame:
     return stage_metrics(
         daily_log.withColumn("metric_date", F.to_date(F.col("date"), "yyyy-MM-dd"))
     )
+
+
+# Reference SQL: adds ``staged`` to the curated-day CTEs.
+def _staged_ctes():
+    from dailyvitals.operators.curate import CURATED_DAYS_CTES
+
+    return CURATED_DAYS_CTES + """,
+staged AS (
+  SELECT user_id, metric_date, steps, distance_miles, active_minutes, sleep_hours, sleep_quality,
+         workout_minutes, workout_type, calories_burned, mood_score, energy_level, water_glasses,
+         weight_lbs, resting_heart_rate, hrv, day_of_week,
+         CAST(CASE WHEN workout_minutes > 0 THEN 1 ELSE 0 END AS INTEGER) AS workout_completed
+  FROM curated
+)
+"""
+
+
+STAGED_DAYS_CTES = _staged_ctes()
+
+STAGE_METRICS_SQL = f"WITH {STAGED_DAYS_CTES} SELECT * FROM staged"
+
+WORKOUT_DAYS_SQL = f"""
+WITH {STAGED_DAYS_CTES}
+SELECT user_id, metric_date, workout_minutes, workout_type, calories_burned
+FROM staged WHERE workout_minutes > 0
+"""
