@@ -68,15 +68,16 @@ def newest_first(daily: DataFrame) -> DataFrame:
     return daily.orderBy("user_id", F.col("metric_date").desc())
 
 
-def _daily_ctes():
+def daily_summary_ctes(staged_ctes: str) -> str:
+    """Reference SQL CTEs ``windowed`` and ``daily`` over CTEs that define
+    ``staged``."""
     from dailyvitals.functions.sql_text import sql_mean, sql_mean_long, sql_ratio, sql_rnd
-    from dailyvitals.operators.staging import STAGED_DAYS_CTES
 
     w7 = "OVER (PARTITION BY user_id ORDER BY metric_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
     score = (
         "steps / 10000e0 * 3e0 + sleep_hours / 8e0 * 2e0 + workout_completed * 2e0 + mood_score / 10e0 * 3e0"
     )
-    return STAGED_DAYS_CTES + f""",
+    return staged_ctes + f""",
 windowed AS (
   SELECT user_id, metric_date, day_of_week, steps, sleep_hours, workout_completed, workout_minutes,
          mood_score, energy_level, weight_lbs, hrv,
@@ -99,6 +100,12 @@ daily AS (
 
 
 # Reference SQL: adds ``windowed`` and ``daily`` to the staged-day CTEs.
+def _daily_ctes():
+    from dailyvitals.operators.staging import STAGED_DAYS_CTES
+
+    return daily_summary_ctes(STAGED_DAYS_CTES)
+
+
 DAILY_SUMMARY_CTES = _daily_ctes()
 
 DAILY_HEALTH_SUMMARY_SQL = f"WITH {DAILY_SUMMARY_CTES} SELECT * FROM daily"

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     TimestampType,
 )
 
@@ -100,7 +101,7 @@ WORKOUT_KINDS = StructType(
 EVENTS = StructType(
     [
         StructField("event_id", LongType()),
-        StructField("ts", TimestampType()),
+        StructField("ts", TimestampNTZType()),
         StructField("user_id", LongType()),
         StructField("event_type", StringType()),
         StructField("value", DoubleType()),
