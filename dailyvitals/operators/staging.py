@@ -59,3 +59,11 @@ WITH {STAGED_DAYS_CTES}
 SELECT user_id, metric_date, workout_minutes, workout_type, calories_burned
 FROM staged WHERE workout_minutes > 0
 """
+
+EXPORTED_METRICS_SQL = f"""
+WITH {STAGED_DAYS_CTES}
+SELECT user_id, strftime(metric_date, '%Y-%m-%d') AS date, steps, distance_miles, active_minutes, sleep_hours,
+       sleep_quality, workout_minutes, workout_type, calories_burned, mood_score, energy_level, water_glasses,
+       weight_lbs, resting_heart_rate, hrv, day_of_week
+FROM staged
+"""
