@@ -140,39 +140,50 @@ def quarantine_csv_exports(exports: DataFrame) -> DataFrame:
 
 
 MERGED_COLUMNS = CURATED_COLUMNS + ["origin", "export_id"]
+# Candidate columns: the merged columns plus the tie-breakers.
+CANDIDATE_COLUMNS = MERGED_COLUMNS + ["line_no", "origin_rank"]
+# Later arrival wins; on equal times an app record (rank 1) beats a file
+# line (rank 0); then the larger log_id, export_id and line number.
+MERGE_ORDER = (
+    F.col("received_at").desc(),
+    F.col("origin_rank").desc(),
+    F.col("log_id").desc_nulls_last(),
+    F.col("export_id").desc_nulls_last(),
+    F.col("line_no").desc_nulls_last(),
+)
 
 
-def merge_csv_imports(valid_day_records: DataFrame, imported: DataFrame, workout_kinds: DataFrame) -> DataFrame:
-    """Newest version per person and day over app records and file lines.
-
-    Later arrival wins; on equal times an app record beats a file line;
-    then the larger log_id, export_id and line number.
-    """
-    records = valid_day_records.select(
-        *CURATED_COLUMNS[:-1],
-        "log_id",
+def record_candidates(valid_day_records: DataFrame) -> DataFrame:
+    """Valid day records as merge candidates (not yet normalised)."""
+    return valid_day_records.select(
+        *CURATED_COLUMNS,
         F.lit("day_logs").alias("origin"),
         F.lit(None).cast("long").alias("export_id"),
         F.lit(None).cast("int").alias("line_no"),
-        F.lit(1).alias("_origin_rank"),
+        F.lit(1).alias("origin_rank"),
     )
-    lines = imported.select(
+
+
+def line_candidates(imported: DataFrame) -> DataFrame:
+    """Accepted file lines as merge candidates."""
+    return imported.select(
         *[c for c in CURATED_COLUMNS if c not in ("source", "log_id")],
         F.lit(None).cast("string").alias("source"),
         F.lit(None).cast("long").alias("log_id"),
         F.lit("csv_exports").alias("origin"),
         "export_id",
         "line_no",
-        F.lit(0).alias("_origin_rank"),
-    )
-    candidates = records.unionByName(lines)
-    order = (
-        F.col("received_at").desc(),
-        F.col("_origin_rank").desc(),
-        F.col("log_id").desc_nulls_last(),
-        F.col("export_id").desc_nulls_last(),
-        F.col("line_no").desc_nulls_last(),
-    )
-    newest = newest_version(candidates, order=order)
-    normalised = normalize_workout_type(newest, workout_kinds)
-    return normalised.withColumn("day_of_week", weekday_name(F.col("metric_date"))).select(*MERGED_COLUMNS)
+        F.lit(0).alias("origin_rank"),
+    ).select(*CANDIDATE_COLUMNS)
+
+
+def normalise_candidates(candidates: DataFrame, workout_kinds: DataFrame) -> DataFrame:
+    normalised = normalize_workout_type(candidates, workout_kinds)
+    return normalised.withColumn("day_of_week", weekday_name(F.col("metric_date"))).select(*CANDIDATE_COLUMNS)
+
+
+def merge_csv_imports(valid_day_records: DataFrame, imported: DataFrame, workout_kinds: DataFrame) -> DataFrame:
+    """Newest version per person and day over app records and file lines."""
+    candidates = record_candidates(valid_day_records).unionByName(line_candidates(imported))
+    newest = newest_version(candidates, order=MERGE_ORDER)
+    return normalise_candidates(newest, workout_kinds).select(*MERGED_COLUMNS)
