@@ -72,15 +72,18 @@ def window_mean_long(x: Column, window) -> Column:
     return F.try_divide(F.sum(x).over(window).cast("double"), F.count(x).over(window))
 
 
-def mean_of_means(x: Column) -> Column:
+def mean_of_means(x: Column, pooled: bool = False) -> Column:
     """Unweighted mean of already averaged doubles, summed at 1e-9.
 
     Summing integers keeps the result independent of row order, so
-    repartitioning never changes the last digit.
+    repartitioning never changes the last digit. ``pooled`` sums in a
+    38-digit decimal, for means over everyone's weeks whose integer
+    total could exceed a long.
     """
-    return F.try_divide(
-        F.sum(F.floor(x * MEAN_OF_MEANS_SCALE + 0.5)).cast("double"), F.count(x)
-    ) / MEAN_OF_MEANS_SCALE
+    units = F.floor(x * MEAN_OF_MEANS_SCALE + 0.5)
+    if pooled:
+        units = units.cast("decimal(38,0)")
+    return F.try_divide(F.sum(units).cast("double"), F.count(x)) / MEAN_OF_MEANS_SCALE
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

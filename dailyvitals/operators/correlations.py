@@ -68,13 +68,13 @@ def order_impacts(corr: DataFrame) -> DataFrame:
 def population_habit_buckets(weekly: DataFrame) -> DataFrame:
     """Bands pooled over all person-weeks, with the number of people.
 
-    Pooled sums can exceed a long at the 1e-9 scale, so the pooled mean
-    is a plain double mean. The distinct count of people is an exact
+    The pooled mean sums 1e-9 units in a decimal, which cannot overflow
+    however many weeks are pooled. The distinct count of people is an exact
     per-band count: the partial aggregate ships one row per band, person
     and map task, which stays small because there are nine bands.
     """
     return stack_impacts(weekly).groupBy("correlation_pair", "category").agg(
-        F.avg("outcome").alias("avg_outcome"),
+        mean_of_means(F.col("outcome"), pooled=True).alias("avg_outcome"),
         F.count(F.lit(1)).alias("weeks"),
         F.countDistinct("user_id").alias("users"),
     )
@@ -153,9 +153,15 @@ FROM impacts GROUP BY ALL
 HEALTH_CORRELATIONS_SQL = _correlations_sql("High Sleep (8+ hrs)")
 HEALTH_CORRELATIONS_COMPAT_SQL = _correlations_sql("High Sleep (8} hrs)")
 
-POPULATION_HABIT_BUCKETS_SQL = f"""
+def _pooled_sql():
+    from dailyvitals.functions.sql_text import sql_mean_of_means
+
+    return f"""
 WITH {_impacts_ctes("High Sleep (8+ hrs)")}
-SELECT correlation_pair, category, avg(outcome) AS avg_outcome, count(*) AS weeks,
+SELECT correlation_pair, category, {sql_mean_of_means('outcome')} AS avg_outcome, count(*) AS weeks,
        count(DISTINCT user_id) AS users
 FROM impacts GROUP BY ALL
 """
+
+
+POPULATION_HABIT_BUCKETS_SQL = _pooled_sql()

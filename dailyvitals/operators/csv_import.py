@@ -144,13 +144,14 @@ MERGED_COLUMNS = CURATED_COLUMNS + ["origin", "export_id"]
 CANDIDATE_COLUMNS = MERGED_COLUMNS + ["line_no", "origin_rank"]
 # Later arrival wins; on equal times an app record (rank 1) beats a file
 # line (rank 0); then the larger log_id, export_id and line number.
-MERGE_ORDER = (
-    F.col("received_at").desc(),
-    F.col("origin_rank").desc(),
-    F.col("log_id").desc_nulls_last(),
-    F.col("export_id").desc_nulls_last(),
-    F.col("line_no").desc_nulls_last(),
-)
+def merge_order():
+    return (
+        F.col("received_at").desc(),
+        F.col("origin_rank").desc(),
+        F.col("log_id").desc_nulls_last(),
+        F.col("export_id").desc_nulls_last(),
+        F.col("line_no").desc_nulls_last(),
+    )
 
 
 def record_candidates(valid_day_records: DataFrame) -> DataFrame:
@@ -185,5 +186,5 @@ def normalise_candidates(candidates: DataFrame, workout_kinds: DataFrame) -> Dat
 def merge_csv_imports(valid_day_records: DataFrame, imported: DataFrame, workout_kinds: DataFrame) -> DataFrame:
     """Newest version per person and day over app records and file lines."""
     candidates = record_candidates(valid_day_records).unionByName(line_candidates(imported))
-    newest = newest_version(candidates, order=MERGE_ORDER)
+    newest = newest_version(candidates, order=merge_order())
     return normalise_candidates(newest, workout_kinds).select(*MERGED_COLUMNS)

@@ -48,8 +48,12 @@ def rejected_records(day_logs: DataFrame) -> DataFrame:
     )
 
 
-def newest_version(records: DataFrame, keys=("user_id", "metric_date"),
-                   order=(F.col("received_at").desc(), F.col("log_id").desc())) -> DataFrame:
+def newest_order():
+    """Latest ``received_at`` first, then the largest ``log_id``."""
+    return (F.col("received_at").desc(), F.col("log_id").desc())
+
+
+def newest_version(records: DataFrame, keys=("user_id", "metric_date"), order=None) -> DataFrame:
     """Keep the first row per key under ``order`` (latest ``received_at``,
     then largest ``log_id``).
 
@@ -57,7 +61,7 @@ def newest_version(records: DataFrame, keys=("user_id", "metric_date"),
     per-key limit before the shuffle: a hot account that re-sends its
     days all the time ships at most one row per day and map task.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(*keys).orderBy(*(order or newest_order()))
     return records.withColumn("_version_rank", F.row_number().over(w)).where(
         F.col("_version_rank") == 1
     ).drop("_version_rank")

@@ -26,7 +26,6 @@ from dailyvitals.sources.versioned import VersionedStore
 MONTH = "metric_month"
 CURATED_TABLE = "curated_days"
 QUARANTINE_TABLE = "quarantine_day_logs"
-DEFAULT_ORDER = (F.col("received_at").desc(), F.col("log_id").desc())
 
 
 def month_of(d: Column) -> Column:
@@ -42,7 +41,7 @@ def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
 
 
 def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: int,
-                      table: str = CURATED_TABLE, order=DEFAULT_ORDER,
+                      table: str = CURATED_TABLE, order=None,
                       extra_entries: list | None = None) -> bool:
     """Merge normalised candidate rows into ``table`` for one batch.
 

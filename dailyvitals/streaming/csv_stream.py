@@ -32,10 +32,10 @@ def seed_with_day_records(store: VersionedStore, day_logs: DataFrame, workout_ki
     if SEED_BATCH in store.committed_batches(MERGED_TABLE):
         return
     candidates = csv_import.normalise_candidates(
-        newest_version(csv_import.record_candidates(valid_records(day_logs)), order=csv_import.MERGE_ORDER),
+        newest_version(csv_import.record_candidates(valid_records(day_logs)), order=csv_import.merge_order()),
         workout_kinds,
     )
-    upsert_candidates(store, candidates, SEED_BATCH, table=MERGED_TABLE, order=csv_import.MERGE_ORDER)
+    upsert_candidates(store, candidates, SEED_BATCH, table=MERGED_TABLE, order=csv_import.merge_order())
 
 
 class CsvExportSink:
@@ -53,10 +53,10 @@ class CsvExportSink:
             lines = csv_import.line_candidates(csv_import.import_csv_exports(batch, self.workout_kinds))
             upsert_candidates(
                 store,
-                newest_version(lines, order=csv_import.MERGE_ORDER),
+                newest_version(lines, order=csv_import.merge_order()),
                 batch_id,
                 table=MERGED_TABLE,
-                order=csv_import.MERGE_ORDER,
+                order=csv_import.merge_order(),
                 extra_entries=[(CSV_QUARANTINE_TABLE, f"batch-{batch_id}", rejects, batch_id)],
             )
         finally:
