@@ -1,6 +1,6 @@
 """Business rules of the wellness marts as Column expressions.
 
-Weights, thresholds and labels default to the values of the original
+Weights, thresholds and labels default to the values of the published
 marts and can be overridden by keyword.
 """
 
@@ -19,7 +19,8 @@ ACTIVITY_BANDS = (
     "Low Activity (<2 workouts)",
 )
 STEPS_BANDS = ("High Steps (10k+)", "Medium Steps (7-10k)", "Low Steps (<7k)")
-# The original mart spells the high-sleep band with a stray brace.
+# Legacy spelling of the high-sleep band label (a stray brace), kept for
+# consumers of the earlier table layout.
 SLEEP_HIGH_LEGACY_LABEL = "High Sleep (8} hrs)"
 
 # Names of the three habit/outcome pairs.

@@ -1,5 +1,5 @@
 """The rounding and mean rules of :mod:`dailyvitals.functions.numeric`
-written as SQL text, for the reference SQL that states what a query
+written as SQL text, for the equivalent SQL that states what a query
 returns. Literals carry an exponent so they are doubles in every dialect.
 """
 

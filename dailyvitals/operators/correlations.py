@@ -23,7 +23,7 @@ PAIR_ORDER = [SLEEP_VS_MOOD, EXERCISE_VS_ENERGY, STEPS_VS_MOOD]
 def stack_impacts(weekly: DataFrame, compat: bool = False) -> DataFrame:
     """Each week as three (pair, category, outcome) rows, in one pass.
 
-    ``compat`` keeps the original mart's label for the high-sleep band.
+    ``compat`` keeps the legacy spelling of the high-sleep band label.
     """
     labels = SLEEP_BANDS
     if compat:
@@ -149,7 +149,7 @@ FROM impacts GROUP BY ALL
 """
 
 
-# Reference SQL for the habit-band tables.
+# Equivalent SQL for the habit-band tables.
 HEALTH_CORRELATIONS_SQL = _correlations_sql("High Sleep (8+ hrs)")
 HEALTH_CORRELATIONS_COMPAT_SQL = _correlations_sql("High Sleep (8} hrs)")
 

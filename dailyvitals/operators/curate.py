@@ -104,7 +104,7 @@ def measures() -> list[str]:
     return list(MEASURE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) over tables registered under their names.
+# Equivalent SQL (DuckDB dialect) over tables registered under their names.
 # CURATED_DAYS_CTES defines ``checked``, ``valid`` and ``curated``.
 CURATED_DAYS_CTES = r"""
 checked AS (

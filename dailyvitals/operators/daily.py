@@ -69,7 +69,7 @@ def newest_first(daily: DataFrame) -> DataFrame:
 
 
 def daily_summary_ctes(staged_ctes: str) -> str:
-    """Reference SQL CTEs ``windowed`` and ``daily`` over CTEs that define
+    """Equivalent SQL CTEs ``windowed`` and ``daily`` over CTEs that define
     ``staged``."""
     from dailyvitals.functions.sql_text import sql_mean, sql_mean_long, sql_ratio, sql_rnd
 
@@ -99,7 +99,7 @@ daily AS (
 """
 
 
-# Reference SQL: adds ``windowed`` and ``daily`` to the staged-day CTEs.
+# Equivalent SQL: adds ``windowed`` and ``daily`` to the staged-day CTEs.
 def _daily_ctes():
     from dailyvitals.operators.staging import STAGED_DAYS_CTES
 

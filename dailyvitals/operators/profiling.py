@@ -11,7 +11,7 @@ from dailyvitals.functions.numeric import mean_long, mean_of
 def load_summary(curated: DataFrame, compat: bool = False) -> DataFrame:
     """Mean steps, sleep and mood and the number of workout days.
 
-    ``compat`` counts every day as a workout day, as the original load
+    ``compat`` counts every day as a workout day, as the legacy load
     report did.
     """
     workouts = F.count(F.lit(1)) if compat else F.count_if(F.col("workout_minutes") > 0)
@@ -130,5 +130,5 @@ FROM gaps GROUP BY user_id
     }
 
 
-# Reference SQL of the load figures and profiles, keyed by query name.
+# Equivalent SQL of the load figures and profiles, keyed by query name.
 PROFILING_SQL = _profiling_sql()

@@ -265,7 +265,7 @@ FROM uploads u LEFT JOIN per_upload p USING (upload_id)
     }
 
 
-# Reference SQL of the quality reports, keyed by query name.
+# Equivalent SQL of the quality reports, keyed by query name.
 QUALITY_SQL = _quality_sql()
 QUALITY_SQL["late_arrival_profile"] = (
     "SELECT first_lag_days, count(*) AS days, count(DISTINCT user_id) AS users FROM ("

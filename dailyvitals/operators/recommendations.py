@@ -143,7 +143,7 @@ FROM rated
 """
 
 
-# Reference SQL; the as-of date is the latest valid day in the records.
+# Equivalent SQL; the as-of date is the latest valid day in the records.
 WEEKDAY_PATTERNS_SQL = f"WITH {_patterns_ctes()} SELECT * FROM patterns"
 WORKOUT_RECOMMENDATIONS_SQL = _recommend_sql("patterns", "user_id, day_of_week")
 POPULATION_WEEKDAY_PATTERNS_SQL = _recommend_sql("pooled", "day_of_week", ", users")

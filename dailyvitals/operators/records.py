@@ -176,7 +176,7 @@ records AS (
 """
 
 
-# Reference SQL: adds ``wide`` and ``records`` to the staged-day CTEs.
+# Equivalent SQL: adds ``wide`` and ``records`` to the staged-day CTEs.
 RECORDS_CTES = _records_ctes()
 
 PERSONAL_RECORDS_SQL = f"""

@@ -155,5 +155,5 @@ FROM records
     }
 
 
-# Reference SQL of the report data sets, keyed by data set name.
+# Equivalent SQL of the report data sets, keyed by data set name.
 REPORTS_SQL = _reports_sql()

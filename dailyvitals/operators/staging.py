@@ -35,7 +35,7 @@ def stage_daily_log(daily_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL: adds ``staged`` to the curated-day CTEs.
+# Equivalent SQL: adds ``staged`` to the curated-day CTEs.
 def _staged_ctes():
     from dailyvitals.operators.curate import CURATED_DAYS_CTES
 

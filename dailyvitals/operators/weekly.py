@@ -66,7 +66,7 @@ weekly AS (
 """
 
 
-# Reference SQL: adds ``weekly`` to the staged-day CTEs.
+# Equivalent SQL: adds ``weekly`` to the staged-day CTEs.
 WEEKLY_CTES = _weekly_ctes()
 
 WEEKLY_AGGREGATES_SQL = f"WITH {WEEKLY_CTES} SELECT * FROM weekly"
