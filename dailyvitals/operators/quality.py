@@ -29,18 +29,13 @@ def _with_alias_flag(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
 def data_quality_report(day_logs: DataFrame, workout_kinds: DataFrame) -> DataFrame:
     """Distinct records breaking each rule, plus repeated deliveries.
 
-    Copies share a log_id and are byte-identical, so the rules are
-    evaluated on one row per log_id (a map-side-combined distinct), and
-    all rules are summed in one aggregate, then turned into rows.
+    The rules are evaluated on every delivered row before any shuffle and
+    packed into one integer bitmask; copies share a log_id and are
+    byte-identical, so one row per log_id (mask, number of copies) is all
+    that crosses the shuffle. The bits are then summed in one aggregate
+    and turned into one row per rule.
     """
-    per_record = day_logs.groupBy("log_id").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        *[F.first(c).alias(c) for c in (
-            "user_id", "date", "steps", "workout_minutes", "workout_type", "sleep_hours",
-            "mood_score", "energy_level", "day_of_week",
-        )],
-    )
-    checked = _with_alias_flag(with_metric_date(per_record), workout_kinds)
+    checked = _with_alias_flag(with_metric_date(day_logs), workout_kinds)
     has_date = F.col("metric_date").isNotNull()
     spelling = F.col("_spelling")
     flags = {
@@ -60,8 +55,16 @@ def data_quality_report(day_logs: DataFrame, workout_kinds: DataFrame) -> DataFr
             F.col("workout_type").isNull() | (spelling == "")
         ),
     }
-    counts = checked.agg(
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in flags.items()],
+    names = list(flags)
+    mask = sum(
+        F.when(F.coalesce(cond, F.lit(False)), F.lit(1 << i)).otherwise(F.lit(0))
+        for i, cond in enumerate(flags.values())
+    )
+    per_record = checked.select("log_id", mask.cast("int").alias("_mask")).groupBy("log_id").agg(
+        F.max("_mask").alias("_mask"), F.count(F.lit(1)).alias("_copies")
+    )
+    counts = per_record.agg(
+        *[F.count_if((F.col("_mask").bitwiseAND(F.lit(1 << i))) != 0).alias(n) for i, n in enumerate(names)],
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeated_delivery"),
     )
     rows = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).cast("long").alias("records")) for n in QUALITY_RULES])
