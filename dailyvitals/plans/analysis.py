@@ -85,3 +85,9 @@ def approx_weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
 
 def mood_drivers_regression(spark: SparkSession, root: str) -> DataFrame:
     return regression.mood_drivers_regression(weekly_aggregates(spark, root))
+
+
+def workout_streaks(spark: SparkSession, root: str) -> DataFrame:
+    from dailyvitals.operators.streaks import workout_streaks as streaks
+
+    return streaks(inputs.staged(spark, root))

@@ -144,3 +144,18 @@ def test_no_rows_give_empty_outputs_with_schema(spark):
     assert daily_health_summary(staged).count() == 0
     assert records.personal_records(staged).count() == 0
     assert len(records.personal_records(staged).columns) == 6
+
+
+def test_workout_streaks(spark):
+    from dailyvitals.operators.streaks import workout_streaks
+
+    minutes = {1: 30, 2: 30, 3: 0, 4: 30, 5: 30, 7: 30, 8: 30, 9: 0}
+    rows = [record(d, 1, f"2024-01-0{d}", workout_minutes=m) for d, m in minutes.items()]
+    rows += [record(20 + d, 2, f"2024-01-0{d}", workout_minutes=30) for d in (1, 2, 3)]
+    rows += [record(30, 3, "2024-01-01", workout_minutes=0)]
+    got = {r.user_id: tuple(r)[1:] for r in workout_streaks(staged_of(spark, rows)).collect()}
+    # Runs of two start on the 1st, 4th and 7th (a missing 6th breaks a run);
+    # the latest day is a rest day.
+    assert got[1] == (6, 2, dt.date(2024, 1, 1), 0)
+    assert got[2] == (3, 3, dt.date(2024, 1, 1), 3)
+    assert got[3] == (0, 0, None, 0)
