@@ -165,3 +165,18 @@ FROM impacts GROUP BY ALL
 
 
 POPULATION_HABIT_BUCKETS_SQL = _pooled_sql()
+
+
+def sleep_impact(weekly: DataFrame) -> DataFrame:
+    """Mean weekly mood per sleep band."""
+    return select_pair(health_correlations(weekly), SLEEP_VS_MOOD)
+
+
+def exercise_impact(weekly: DataFrame) -> DataFrame:
+    """Mean weekly energy per activity band."""
+    return select_pair(health_correlations(weekly), EXERCISE_VS_ENERGY)
+
+
+def steps_impact(weekly: DataFrame) -> DataFrame:
+    """Mean weekly mood per steps band."""
+    return select_pair(health_correlations(weekly), STEPS_VS_MOOD)

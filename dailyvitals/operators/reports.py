@@ -157,3 +157,27 @@ FROM records
 
 # Equivalent SQL of the report data sets, keyed by data set name.
 REPORTS_SQL = _reports_sql()
+
+
+def snapshot_tiles(snapshot: DataFrame) -> DataFrame:
+    """The snapshot as display text: steps with thousands separators, the
+    weekly change as a signed percentage, sleep and mood to one decimal,
+    the mood change against the baseline signed, the score out of 10."""
+    change = F.col("steps_wow_change_pct")
+    mood_delta = F.col("mood_score") - F.col("mood_baseline")
+
+    def signed(x, digits):
+        return F.when(x.isNull(), F.lit(None)).when(
+            x >= 0, F.concat(F.lit("+"), F.format_number(x, digits))
+        ).otherwise(F.format_number(x, digits))
+
+    return snapshot.select(
+        "user_id",
+        "metric_date",
+        F.format_number(F.col("steps"), 0).alias("steps_text"),
+        F.concat(signed(change, 1), F.lit("%")).alias("steps_change_text"),
+        F.concat(F.format_number(F.col("sleep_hours"), 1), F.lit(" hrs")).alias("sleep_text"),
+        F.concat(F.format_number(F.col("mood_score"), 1), F.lit("/10")).alias("mood_text"),
+        signed(mood_delta, 1).alias("mood_change_text"),
+        F.concat(F.format_number(F.col("daily_health_score"), 1), F.lit("/10")).alias("score_text"),
+    )

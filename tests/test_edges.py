@@ -159,3 +159,26 @@ def test_workout_streaks(spark):
     assert got[1] == (6, 2, dt.date(2024, 1, 1), 0)
     assert got[2] == (3, 3, dt.date(2024, 1, 1), 3)
     assert got[3] == (0, 0, None, 0)
+
+
+def test_snapshot_tiles_and_views(spark, scratch):
+    from dailyvitals.operators.reports import snapshot_tiles, today_snapshot
+    from dailyvitals.sources.catalog import QueryCache, register_view, replace_table
+    from dailyvitals.sources.versioned import VersionedStore
+
+    daily = daily_health_summary(staged_of(spark, golden_rows()))
+    tiles = snapshot_tiles(today_snapshot(daily)).collect()[0]
+    assert tiles.steps_text == "11,000" and tiles.steps_change_text == "+10.0%"
+    assert tiles.score_text == "10.2/10"
+    register_view(spark, daily, "daily_health_summary_test")
+    ticks = iter([0.0, 10.0, 700.0])
+    cache = QueryCache(spark, ttl=600, clock=lambda: next(ticks))
+    sql = "SELECT count(*) AS n FROM daily_health_summary_test"
+    first = cache.run(sql)
+    assert cache.run(sql) is first
+    assert cache.run(sql) is not first
+    cache.clear()
+    store = VersionedStore(spark, f"{scratch}/tables")
+    replace_table(store, daily.where("steps > 10000"), "replaced_test")
+    replace_table(store, daily, "replaced_test")
+    assert spark.table("replaced_test").count() == 9

@@ -83,5 +83,5 @@ def test_replayed_batch_is_skipped(spark, small, scratch):
     sink = day_stream.DayLogSink(store, kinds)
     sink(logs, 0)
     before = rows_of_spark(read_curated(store))
-    sink(logs.limit(10), 0)  # a replay of batch 0 after a crash
+    sink(logs.where("steps > 10000"), 0)  # a replay of batch 0 after a crash
     assert rows_of_spark(read_curated(store)) == before
