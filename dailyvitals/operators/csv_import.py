@@ -183,8 +183,14 @@ def normalise_candidates(candidates: DataFrame, workout_kinds: DataFrame) -> Dat
     return normalised.withColumn("day_of_week", weekday_name(F.col("metric_date"))).select(*CANDIDATE_COLUMNS)
 
 
-def merge_csv_imports(valid_day_records: DataFrame, imported: DataFrame, workout_kinds: DataFrame) -> DataFrame:
-    """Newest version per person and day over app records and file lines."""
-    candidates = record_candidates(valid_day_records).unionByName(line_candidates(imported))
-    newest = newest_version(candidates, order=merge_order())
-    return normalise_candidates(newest, workout_kinds).select(*MERGED_COLUMNS)
+def merge_csv_imports(curated: DataFrame, imported: DataFrame) -> DataFrame:
+    """Newest version per person and day over app records and file lines.
+
+    The order is total, so the newest of all app records and lines equals
+    the newest of the curated days (already the newest app record per
+    day) and the lines: the merge reads one row per day from the curated
+    table instead of every version of every record. Both inputs are
+    already normalised.
+    """
+    candidates = record_candidates(curated).unionByName(line_candidates(imported))
+    return newest_version(candidates, order=merge_order()).select(*MERGED_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import correlations, csv_import, quality, records, reports, weekly
-from dailyvitals.operators.curate import curated_days, rejected_records, valid_records
+from dailyvitals.operators.curate import curated_days, rejected_records
 from dailyvitals.operators.daily import daily_health_summary
 from dailyvitals.operators.recommendations import recommendation_table, workout_recommendations
 from dailyvitals.operators.staging import stage_metrics
@@ -61,11 +61,7 @@ def quarantine_csv_exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_curated(spark: SparkSession, root: str) -> DataFrame:
-    return csv_import.merge_csv_imports(
-        valid_records(inputs.day_logs(spark, root)),
-        import_csv_exports(spark, root),
-        inputs.workout_kinds(spark, root),
-    )
+    return csv_import.merge_csv_imports(inputs.curated(spark, root), import_csv_exports(spark, root))
 
 
 def merge_csv_imports(spark: SparkSession, root: str) -> DataFrame:
@@ -117,7 +113,7 @@ def upsert_day_logs(spark: SparkSession, root: str, cuts: list | None = None,
         upsert_day_records(store, logs.where(in_batch), kinds, batch_id)
         previous = cut
     table = read_curated(store, CURATED_TABLE)
-    return table if table is not None else curated_days(logs.limit(0), kinds)
+    return table if table is not None else curated_days(logs.where(F.lit(False)), kinds)
 
 
 # --- published models and extracts -----------------------------------------
@@ -222,7 +218,8 @@ def nightly_refresh(spark: SparkSession, root: str, as_of=None, store_dir: str |
     for name, df in staged_tables.items():
         written[name] = store.write(df, name)
     imported = spark.read.parquet(written["import_csv_exports"])
-    merged = csv_import.merge_csv_imports(valid_records(logs), imported, kinds)
+    curated_records = spark.read.parquet(written["ingest_day_logs"])
+    merged = csv_import.merge_csv_imports(curated_records, imported)
     written["merge_csv_imports"] = store.write(merged, "merge_csv_imports")
     curated = spark.read.parquet(written["merge_csv_imports"]).select(*merged.columns)
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dailyvitals.operators.csv_import import import_csv_exports, merge_csv_imports, quarantine_csv_exports
-from dailyvitals.operators.curate import valid_records
+from dailyvitals.operators.curate import curated_days
 from dailyvitals.sources.schemas import CSV_EXPORTS, DAILY_LOG_COLUMNS, MEASURE_COLUMNS, MEASURE_TYPES
 from pyspark.sql.types import LongType
 from tests.days import KINDS, day_logs, kinds, record
@@ -137,5 +137,5 @@ def test_merge_prefers_newer_and_app_records_on_ties(spark):
     body = header + "\n2024-03-04,999,,,,,,,,,,,,,,\n2024-03-05,888,,,,,,,,,,,,,,\n2024-03-06,777,,,,,,,,,,,,,,\n"
     exports = spark.createDataFrame([(7, 10, "a.csv", t0, body)], CSV_EXPORTS)
     merged = {r.metric_date.day: (r.steps, r.origin) for r in merge_csv_imports(
-        valid_records(records), import_csv_exports(exports, kinds(spark)), kinds(spark)).collect()}
+        curated_days(records, kinds(spark)), import_csv_exports(exports, kinds(spark))).collect()}
     assert merged == {4: (111, "day_logs"), 5: (222, "day_logs"), 6: (777, "csv_exports")}
