@@ -29,3 +29,20 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 def test_lookup_is_broadcast(spark, small):
     assert "BroadcastHashJoin" in plan_of(marts.ingest_day_logs(spark, small))
+
+
+def _scans(plan, table):
+    return sum(1 for line in plan.splitlines() if "FileScan parquet" in line and f"/{table}.parquet" in line)
+
+
+def test_one_scan_of_the_records_per_mart(spark, small):
+    for job in (marts.daily_health_summary, marts.health_correlations, marts.personal_records,
+                reports.today_snapshot, marts.all_time_stats):
+        plan = plan_of(job(spark, small))
+        assert _scans(plan, "day_logs") == 1, job.__name__
+
+
+def test_newest_version_is_limited_before_the_shuffle(spark, small):
+    plan = plan_of(marts.ingest_day_logs(spark, small))
+    limit_at = plan.find("WindowGroupLimit")
+    assert plan.count("WindowGroupLimit") >= 2 and limit_at >= 0
