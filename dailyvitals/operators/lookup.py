@@ -27,3 +27,22 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left",
     """
     side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
     return df.join(side, on=on, how=how)
+
+
+# A key set is inlined as a literal IN list when it has at most this many
+# values; Parquet then skips row groups whose min/max exclude them.
+MAX_INLINE_KEYS = 10_000
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value is among ``keys[column]``.
+
+    A small key set (checked: at most ``max_inline`` distinct values) is
+    pushed into the scan as an IN filter; a larger one is applied as a
+    left semi join.
+    """
+    distinct = keys.select(column).distinct()
+    values = [r[0] for r in distinct.limit(max_inline + 1).collect()]
+    if len(values) <= max_inline:
+        return df.where(F.col(column).isin(values))
+    return df.join(distinct, column, "left_semi")

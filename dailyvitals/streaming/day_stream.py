@@ -28,6 +28,7 @@ from dailyvitals.operators.upsert import (
     upsert_candidates,
 )
 from dailyvitals.operators.curate import newest_version, rejected_records
+from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.sources.schemas import DAY_LOGS
 from dailyvitals.sources.versioned import VersionedStore
 from dailyvitals.streaming import views as maintained
@@ -88,7 +89,7 @@ def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFram
     if current is None:
         merged = newest_version(candidates).checkpoint(eager=True)
         return merged, merged
-    stored_touched = current.join(touched, "user_id", "left_semi")
+    stored_touched = restrict_to_keys(current, touched, "user_id")
     merged = newest_version(stored_touched.unionByName(candidates)).checkpoint(eager=True)
     others = current.join(touched, "user_id", "left_anti")
     return merged, others.unionByName(merged)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import daily_health_summary
+from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.quality import reconcile_uploads
 from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.sources.versioned import VersionedStore, newest_per_key
@@ -97,7 +98,7 @@ RECEIVED_TABLE = "received_records"
 def refresh_upload_counts(store: VersionedStore, uploads: DataFrame, batch: DataFrame, batch_id: int):
     """Append the raw batch to the received-records log and recompute the
     counts of the uploads it touched from every delivery so far."""
-    received_path = store.write(batch, RECEIVED_TABLE)
+    received_path = store.write(batch.sortWithinPartitions("upload_id"), RECEIVED_TABLE)
     entry = (RECEIVED_TABLE, f"batch-{batch_id}", received_path, batch_id)
     received = store.read(RECEIVED_TABLE)
     current = batch.sparkSession.read.parquet(received_path)
@@ -107,8 +108,8 @@ def refresh_upload_counts(store: VersionedStore, uploads: DataFrame, batch: Data
         received = received.unionByName(current)
     touched = batch.select("upload_id").distinct()
     counts = reconcile_uploads(
-        uploads.join(touched, "upload_id", "left_semi"),
-        received.join(touched, "upload_id", "left_semi"),
+        restrict_to_keys(uploads, touched, "upload_id"),
+        restrict_to_keys(received, touched, "upload_id"),
     ).withColumn("batch", F.lit(batch_id).cast("long"))
     path = store.write(counts, RECONCILE_TABLE)
     return [entry, (RECONCILE_TABLE, f"batch-{batch_id}", path, batch_id)]
