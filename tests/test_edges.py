@@ -182,3 +182,31 @@ def test_snapshot_tiles_and_views(spark, scratch):
     replace_table(store, daily.where("steps > 10000"), "replaced_test")
     replace_table(store, daily, "replaced_test")
     assert spark.table("replaced_test").count() == 9
+
+
+def test_pair_weeks_add_up_to_user_weeks(spark, small):
+    from dailyvitals.plans import marts as mart_jobs
+
+    weeks = {r.user_id: r["count"] for r in mart_jobs.weekly_aggregates(spark, small).groupBy("user_id").count().collect()}
+    sums = mart_jobs.health_correlations(spark, small).groupBy("user_id", "correlation_pair").agg(F.sum("weeks").alias("w"))
+    for r in sums.collect():
+        assert r.w == weeks[r.user_id]
+
+
+def test_report_orders(spark):
+    from dailyvitals.operators.correlations import health_correlations, order_impacts
+    from dailyvitals.operators.daily import newest_first
+    from dailyvitals.operators.profiling import preview
+    from dailyvitals.operators.recommendations import best_days_first, workout_recommendations
+
+    staged = staged_of(spark, golden_rows(user_id=2) + golden_rows(user_id=1, first_log_id=100))
+    dates = [(r.user_id, r.metric_date) for r in newest_first(daily_health_summary(staged)).collect()]
+    assert dates == sorted(dates, key=lambda x: (x[0], -x[1].toordinal()))
+    recs = [(r.user_id, -r.optimal_workout_score, r.day_of_week)
+            for r in best_days_first(workout_recommendations(staged, dt.date(2024, 1, 9))).collect()]
+    assert recs == sorted(recs)
+    impacts = [(r.user_id, r.correlation_pair, -r.avg_outcome, r.category)
+               for r in order_impacts(health_correlations(weekly.weekly_aggregates(staged))).collect()]
+    assert impacts == sorted(impacts)
+    first = preview(staged, 3).collect()
+    assert [(r.user_id, r.metric_date.day) for r in first] == [(1, 1), (1, 2), (1, 3)]
