@@ -85,3 +85,26 @@ def test_replayed_batch_is_skipped(spark, small, scratch):
     before = rows_of_spark(read_curated(store))
     sink(logs.where("steps > 10000"), 0)  # a replay of batch 0 after a crash
     assert rows_of_spark(read_curated(store)) == before
+
+
+def test_csv_stream_processes_each_file_once_across_restarts(spark, small, scratch):
+    from dailyvitals.operators.csv_import import import_csv_exports, merge_csv_imports
+    from dailyvitals.operators.curate import curated_days
+    from dailyvitals.streaming import csv_stream
+
+    exports = read_table(spark, small, "csv_exports")
+    logs = read_table(spark, small, "day_logs")
+    kinds = read_table(spark, small, "workout_kinds")
+    ids = sorted(r.export_id for r in exports.select("export_id").collect())
+    source = f"{scratch}/input"
+    exports.where(F.col("export_id") == ids[0]).coalesce(1).write.parquet(f"{source}/slice-0000")
+    work = f"{scratch}/work"
+    csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
+    exports.where(F.col("export_id") != ids[0]).coalesce(1).write.parquet(f"{source}/slice-0001")
+    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
+    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
+    expected = merge_csv_imports(curated_days(logs, kinds), import_csv_exports(exports, kinds))
+    assert rows_of_spark(csv_stream.merged_table(spark, store.root)) == rows_of_spark(expected)
+    quarantined = csv_stream.csv_quarantine(spark, store.root)
+    from dailyvitals.operators.csv_import import quarantine_csv_exports
+    assert rows_of_spark(quarantined) == rows_of_spark(quarantine_csv_exports(exports))
