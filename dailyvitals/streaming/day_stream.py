@@ -34,6 +34,11 @@ from dailyvitals.sources.versioned import VersionedStore
 from dailyvitals.streaming import views as maintained
 
 
+# Maintained views fold their deltas into a new base every this many
+# micro-batches, so reads and storage stay proportional to the view.
+COMPACT_EVERY = 4
+
+
 def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
     """``day_logs`` Parquet files arriving in ``source_dir`` as a stream."""
     return (
@@ -48,8 +53,9 @@ class DayLogSink:
     and refresh the requested maintained views, all committed together."""
 
     def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), uploads: DataFrame | None = None,
-                 population: bool = False):
+                 population: bool = False, compact_every: int = COMPACT_EVERY):
         self.store = store
+        self.compact_every = compact_every
         self.workout_kinds = workout_kinds
         self.views = [maintained.VIEWS[v] if isinstance(v, str) else v for v in views]
         self.uploads = uploads
@@ -73,6 +79,18 @@ class DayLogSink:
                     entries.append(view.refresh(store, merged_touched, touched, batch_id))
                 if self.population:
                     entries.append(maintained.refresh_population(store, full, merged_touched, batch_id))
+            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+                # Fold the views' committed deltas into new bases; the
+                # bases cover batches before this one, whose own deltas
+                # stay live.
+                for view in self.views:
+                    entry = view.compact(store, batch_id - 1)
+                    if entry:
+                        entries.append(entry)
+                if self.population:
+                    entry = maintained.compact(store, maintained.POPULATION_DAILY_TABLE, ["metric_date"], batch_id - 1)
+                    if entry:
+                        entries.append(entry)
             # The curated months and every delta of this batch become
             # current in one commit.
             upsert_candidates(store, candidates, batch_id, extra_entries=entries)

@@ -45,8 +45,10 @@ class MaintainedView:
         return (self.name, f"batch-{batch_id}", path, batch_id)
 
     def read(self, store: VersionedStore) -> DataFrame | None:
-        deltas = store.read(self.name)
-        return None if deltas is None else newest_per_key(deltas, self.keys)
+        return read_resolved(store, self.name, self.keys)
+
+    def compact(self, store: VersionedStore, batch_id: int):
+        return compact(store, self.name, self.keys, batch_id)
 
 
 def _daily(curated: DataFrame) -> DataFrame:
@@ -129,5 +131,50 @@ def read_upload_reconcile(store: VersionedStore, uploads: DataFrame) -> DataFram
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
-    deltas = store.read(POPULATION_DAILY_TABLE)
-    return None if deltas is None else newest_per_key(deltas, ["metric_date"])
+    return read_resolved(store, POPULATION_DAILY_TABLE, ["metric_date"])
+
+
+BASE_PART = "base"
+
+
+def _live_parts(store: VersionedStore, name: str) -> list[str]:
+    """Paths holding the view: the newest base and the deltas after it."""
+    parts = store.current_parts(name)
+    base_path, base_batch = parts.get(BASE_PART, (None, None))
+    paths = [base_path] if base_path else []
+    for part, (path, batch) in parts.items():
+        if part == BASE_PART or not path:
+            continue
+        if base_batch is None or batch > base_batch:
+            paths.append(path)
+    return paths
+
+
+def read_with_versions(store: VersionedStore, name: str) -> DataFrame | None:
+    paths = _live_parts(store, name)
+    if not paths:
+        return None
+    return store.spark.read.parquet(*paths)
+
+
+def read_resolved(store: VersionedStore, name: str, keys: list[str]) -> DataFrame | None:
+    """Per key, the row of the latest batch."""
+    rows = read_with_versions(store, name)
+    return None if rows is None else newest_per_key(rows, keys)
+
+
+def compact(store: VersionedStore, name: str, keys: list[str], batch_id: int):
+    """Write the resolved view, keeping each row's batch number, as the new
+    base; later reads skip the deltas it covers. Returns the commit entry
+    (committed with the batch that triggers it)."""
+    rows = read_with_versions(store, name)
+    if rows is None:
+        return None
+    w_keys = keys
+    from pyspark.sql import Window
+
+    latest = rows.withColumn(
+        "_rank", F.row_number().over(Window.partitionBy(*w_keys).orderBy(F.col("batch").desc()))
+    ).where("_rank = 1").drop("_rank")
+    path = store.write(latest, name)
+    return (name, BASE_PART, path, batch_id)
