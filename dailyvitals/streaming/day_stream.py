@@ -58,6 +58,10 @@ class DayLogSink:
         self.compact_every = compact_every
         self.workout_kinds = workout_kinds
         self.views = [maintained.VIEWS[v] if isinstance(v, str) else v for v in views]
+        if population and maintained.DAILY_SUMMARY not in self.views:
+            # Population sums are updated from the old and new summary rows
+            # of the touched people, so the summary is maintained as well.
+            self.views.append(maintained.DAILY_SUMMARY)
         self.uploads = uploads
         self.population = population
 
@@ -72,13 +76,21 @@ class DayLogSink:
             if self.uploads is not None:
                 entries += maintained.refresh_upload_counts(store, self.uploads, batch, batch_id)
             candidates = batch_candidates(batch, self.workout_kinds).checkpoint(eager=True)
-            if self.views or self.population:
+            if self.views:
                 touched = candidates.select("user_id").distinct()
-                merged_touched, full = _after_merge(store, candidates, touched)
+                merged_touched = _after_merge(store, candidates, touched)
+                if self.population:
+                    old_daily = maintained.read_with_versions(store, maintained.DAILY_SUMMARY.name)
+                    new_daily = maintained.daily_rows(merged_touched).checkpoint(eager=True)
+                    if old_daily is None:
+                        old_daily = new_daily.where(F.lit(False))
+                    else:
+                        old_daily = maintained.newest_per_key(
+                            restrict_to_keys(old_daily, touched, "user_id"), maintained.DAILY_SUMMARY.keys
+                        ).checkpoint(eager=True)
+                    entries.append(maintained.refresh_population(store, old_daily, new_daily, batch_id))
                 for view in self.views:
                     entries.append(view.refresh(store, merged_touched, touched, batch_id))
-                if self.population:
-                    entries.append(maintained.refresh_population(store, full, merged_touched, batch_id))
             if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
                 # Fold the views' committed deltas into new bases; the
                 # bases cover batches before this one, whose own deltas
@@ -98,19 +110,15 @@ class DayLogSink:
             batch.unpersist()
 
 
-def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFrame):
-    """The curated table as it will be after merging ``candidates``,
-    without writing it: the touched people's days (stored rows plus
-    candidates, newest version per day, cut from their lineage) and the
-    whole table (everyone else's stored rows added)."""
+def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFrame) -> DataFrame:
+    """The touched people's days as they will be after merging
+    ``candidates``, without writing them: stored rows plus candidates,
+    newest version per day, cut from their lineage."""
     current = read_curated(store)
     if current is None:
-        merged = newest_version(candidates).checkpoint(eager=True)
-        return merged, merged
+        return newest_version(candidates).checkpoint(eager=True)
     stored_touched = restrict_to_keys(current, touched, "user_id")
-    merged = newest_version(stored_touched.unionByName(candidates)).checkpoint(eager=True)
-    others = current.join(touched, "user_id", "left_anti")
-    return merged, others.unionByName(merged)
+    return newest_version(stored_touched.unionByName(candidates)).checkpoint(eager=True)
 
 
 def start_day_log_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,

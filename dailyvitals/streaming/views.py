@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import daily_health_summary
+from dailyvitals.functions.numeric import MEAN_DECIMALS, scaled_units
 from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.quality import reconcile_uploads
 from dailyvitals.operators.staging import stage_metrics
@@ -55,6 +56,11 @@ def _daily(curated: DataFrame) -> DataFrame:
     return daily_health_summary(stage_metrics(curated))
 
 
+def daily_rows(curated: DataFrame) -> DataFrame:
+    """Daily summary rows of the given people's curated days."""
+    return _daily(curated)
+
+
 DAILY_SUMMARY = MaintainedView("daily_health_summary", ["user_id", "metric_date"], "user_id", _daily)
 WEEKLY_AGGREGATES = MaintainedView(
     "weekly_aggregates", ["user_id", "week_start"], "user_id",
@@ -74,25 +80,62 @@ VIEWS = {
 }
 
 
-def refresh_population(store: VersionedStore, curated: DataFrame, merged_touched: DataFrame, batch_id: int):
-    """Population rows of every date on which a touched person has a day.
-
-    A new version of a day changes that person's summary rows from that
-    day on (moving averages and week-back values), so every date of the
-    touched people is recomputed, over all people's summary rows of those
-    dates. The small key sets (dates, then people on those dates) are
-    materialised in the checkpoint folder so each semi join reads a
-    short, already computed input.
-    """
-    dates = merged_touched.select("metric_date").distinct().checkpoint(eager=True)
-    people = curated.join(dates, "metric_date", "left_semi").select("user_id").distinct().checkpoint(eager=True)
-    history = curated.join(people, "user_id", "left_semi")
-    rows = population.population_daily(_daily(history).join(dates, "metric_date", "left_semi"))
-    delta = rows.withColumn("batch", F.lit(batch_id).cast("long"))
+def _contributions(daily: DataFrame, sign: int) -> DataFrame:
+    """Per date, the integer sums and counts behind the population figures
+    of ``daily`` rows, multiplied by ``sign``."""
+    def total(c):
+        return (F.coalesce(c, F.lit(0)) * sign).cast("long")
+
+    return daily.groupBy("metric_date").agg(
+        total(F.count(F.lit(1))).alias("n"),
+        total(F.sum("steps")).alias("s_steps"),
+        total(F.count("steps")).alias("c_steps"),
+        total(F.sum(scaled_units(F.col("sleep_hours")))).alias("s_sleep"),
+        total(F.count("sleep_hours")).alias("c_sleep"),
+        total(F.sum(scaled_units(F.col("mood_score")))).alias("s_mood"),
+        total(F.count("mood_score")).alias("c_mood"),
+        total(F.sum(scaled_units(F.col("daily_health_score")))).alias("s_score"),
+        total(F.count("daily_health_score")).alias("c_score"),
+        total(F.sum("workout_completed")).alias("s_workout"),
+    )
+
+
+SUM_COLUMNS = ["n", "s_steps", "c_steps", "s_sleep", "c_sleep", "s_mood", "c_mood", "s_score", "c_score", "s_workout"]
+
+
+def refresh_population(store: VersionedStore, old_daily: DataFrame, new_daily: DataFrame, batch_id: int):
+    """Update the per-date sums: remove the touched people's previous
+    summary rows, add their new ones. Integer sums make the update exact,
+    and the cost follows the touched people, not the whole table."""
+    dates = old_daily.select("metric_date").unionByName(new_daily.select("metric_date")).distinct()
+    state = read_with_versions(store, POPULATION_DAILY_TABLE)
+    parts = [_contributions(new_daily, 1), _contributions(old_daily, -1)]
+    if state is not None:
+        parts.insert(0, newest_per_key(restrict_to_keys(state, dates, "metric_date"), ["metric_date"]))
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    sums = combined.groupBy("metric_date").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    delta = sums.withColumn("batch", F.lit(batch_id).cast("long"))
     path = store.write(delta, POPULATION_DAILY_TABLE)
     return (POPULATION_DAILY_TABLE, f"batch-{batch_id}", path, batch_id)
 
 
+def population_from_sums(sums: DataFrame) -> DataFrame:
+    """The population_daily figures from per-date sums; the same formulas
+    as the batch aggregate, so the doubles are identical."""
+    factor = 10**MEAN_DECIMALS
+    return sums.where(F.col("n") > 0).select(
+        "metric_date",
+        F.col("n").alias("users"),
+        F.try_divide(F.col("s_steps").cast("double"), F.col("c_steps")).alias("avg_steps"),
+        F.try_divide(F.col("s_sleep").cast("double"), F.col("c_sleep") * factor).alias("avg_sleep"),
+        F.try_divide(F.col("s_mood").cast("double"), F.col("c_mood") * factor).alias("avg_mood"),
+        F.try_divide(F.col("s_score").cast("double"), F.col("c_score") * factor).alias("avg_score"),
+        F.try_divide(F.col("s_workout").cast("double"), F.col("n")).alias("workout_share"),
+    )
+
+
 RECONCILE_TABLE = "upload_counts"
 RECEIVED_TABLE = "received_records"
 
@@ -131,7 +174,8 @@ def read_upload_reconcile(store: VersionedStore, uploads: DataFrame) -> DataFram
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
-    return read_resolved(store, POPULATION_DAILY_TABLE, ["metric_date"])
+    sums = read_resolved(store, POPULATION_DAILY_TABLE, ["metric_date"])
+    return None if sums is None else population_from_sums(sums)
 
 
 BASE_PART = "base"
