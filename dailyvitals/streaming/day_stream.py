@@ -79,6 +79,7 @@ class DayLogSink:
             if self.views:
                 touched = candidates.select("user_id").distinct()
                 merged_touched = _after_merge(store, candidates, touched)
+                computed = {}
                 if self.population:
                     old_daily = maintained.read_with_versions(store, maintained.DAILY_SUMMARY.name)
                     new_daily = maintained.daily_rows(merged_touched).checkpoint(eager=True)
@@ -89,8 +90,9 @@ class DayLogSink:
                             restrict_to_keys(old_daily, touched, "user_id"), maintained.DAILY_SUMMARY.keys
                         ).checkpoint(eager=True)
                     entries.append(maintained.refresh_population(store, old_daily, new_daily, batch_id))
+                    computed[maintained.DAILY_SUMMARY.name] = new_daily
                 for view in self.views:
-                    entries.append(view.refresh(store, merged_touched, touched, batch_id))
+                    entries.append(view.refresh(store, merged_touched, touched, batch_id, computed.get(view.name)))
             if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
                 # Fold the views' committed deltas into new bases; the
                 # bases cover batches before this one, whose own deltas

@@ -38,10 +38,14 @@ class MaintainedView:
     scope: str
     compute: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, store: VersionedStore, curated: DataFrame, touched: DataFrame, batch_id: int):
-        """Write the delta for the touched scope; returns a commit entry."""
-        in_scope = curated.join(touched.select(self.scope).distinct(), self.scope, "left_semi")
-        delta = self.compute(in_scope).withColumn("batch", F.lit(batch_id).cast("long"))
+    def refresh(self, store: VersionedStore, curated: DataFrame, touched: DataFrame, batch_id: int,
+                rows: DataFrame | None = None):
+        """Write the delta for the touched scope; returns a commit entry.
+        ``rows`` are the view rows of the scope when already computed."""
+        if rows is None:
+            in_scope = curated.join(touched.select(self.scope).distinct(), self.scope, "left_semi")
+            rows = self.compute(in_scope)
+        delta = rows.withColumn("batch", F.lit(batch_id).cast("long"))
         path = store.write(delta, self.name)
         return (self.name, f"batch-{batch_id}", path, batch_id)
 
