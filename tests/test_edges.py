@@ -1,4 +1,7 @@
-"""Edge cases: thresholds, ties, gaps, NULLs, zero divisors, bad input."""
+"""Edge cases: thresholds, ties, gaps, NULLs, zero divisors, bad input.
+
+Every record built here is made up for the test.
+"""
 
 import datetime as dt
 
