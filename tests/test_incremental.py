@@ -70,6 +70,10 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
     assert rows_of_spark(read_curated(store)) == rows_of_spark(marts.ingest_day_logs(spark, small))
     assert rows_of_spark(maintained.DAILY_SUMMARY.read(store)) == rows_of_spark(
         marts.daily_health_summary(spark, small))
+    from dailyvitals.operators.upsert import read_quarantine
+
+    assert rows_of_spark(read_quarantine(store).select("log_id", "upload_id", "user_id", "date", "reason")) == (
+        rows_of_spark(marts.quarantine_day_logs(spark, small)))
     # Running again with nothing new changes nothing.
     store = day_stream.ingest_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, kinds,
                                               views=["daily_health_summary"])
