@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, pruning, shared windows, no Python."""
 
+from functools import partial
+
 from dailyvitals.plans import analysis, marts, reports
 
 
@@ -46,3 +48,15 @@ def test_newest_version_is_limited_before_the_shuffle(spark, small):
     plan = plan_of(marts.ingest_day_logs(spark, small))
     limit_at = plan.find("WindowGroupLimit")
     assert plan.count("WindowGroupLimit") >= 2 and limit_at >= 0
+
+
+def test_no_single_partition_exchange(spark, small):
+    # An omitted as_of adds a global max over the records, whose final step
+    # gathers one partial row per task; the check is about row-level data.
+    recommendations = partial(marts.workout_recommendations, as_of="2024-12-29")
+    recommendations.__name__ = "workout_recommendations"
+    for job in (marts.daily_health_summary, marts.health_correlations, recommendations,
+                marts.personal_records, marts.record_progression, marts.logging_gaps,
+                reports.today_snapshot, analysis.calendar_features, analysis.workout_streaks):
+        plan = plan_of(job(spark, small))
+        assert "SinglePartition" not in plan, job.__name__
