@@ -39,7 +39,7 @@ class Block:
         self.turn = _turn(vectors.shape[1] + 1)
         short = np.sqrt(np.maximum(norm**2 - (vectors**2).sum(axis=1), 0))
         turned = np.column_stack([vectors, short]) @ self.turn
-        self.order = np.ascontiguousarray(turned.argsort(axis=0, kind="stable").T.astype(np.int32))
+        self.order = np.ascontiguousarray(turned.argsort(axis=0, kind="stable").T)
         self.values = np.ascontiguousarray(np.sort(turned, axis=0).T)
         self.spread = np.maximum(turned.std(axis=0), 1e-6 * norm)
 
@@ -73,7 +73,7 @@ class Block:
         wanted = max(VERIFIED_PER_RESULT * count, int(VERIFIED_SHARE * len(self.ids))) + own
         found = self.colliding(query, wanted)
         found = found[self.ids[found] != query_id]
-        scores = (self.vectors[found] * query).sum(axis=1)
+        scores = np.einsum("ij,j->i", self.vectors[found], query)
         best = np.lexsort((self.ids[found], -scores))[:count]
         return self.ids[found][best], scores[best]
 
