@@ -96,21 +96,25 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 def _thread_roots(replies: DataFrame) -> DataFrame:
     """`message`, `answered`, `root` and `depth` of every reply. Each round
-    doubles the steps taken towards the root."""
-    placed = replies.withColumn("root", F.col("answered")).withColumn("depth", F.lit(1))
-    before = None
-    while True:
-        placed = stored(placed, "threads")
-        steps = placed.agg(F.sum("depth")).first()[0]
-        if steps == before or steps is None:
-            return placed
-        before = steps
+    doubles the steps taken towards the root; replies that have reached it sit
+    out the rounds that longer threads need."""
+    placed = stored(
+        replies.withColumns({"root": F.col("answered"), "depth": F.lit(1), "open": F.lit(True)}),
+        "threads",
+    )
+    while placed.where("open").limit(1).count():
         further = placed.select(
-            F.col("message").alias("root"), F.col("root").alias("next_root"), F.col("depth").alias("more")
+            F.col("message").alias("root"),
+            F.col("root").alias("next_root"),
+            F.col("depth").alias("more"),
+            F.col("open").alias("goes_on"),
         )
-        placed = placed.join(further, "root", "left").select(
+        moved = placed.where("open").join(further, "root", "left").select(
             "message",
             "answered",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("goes_on", F.lit(False)).alias("open"),
         )
+        placed = stored(placed.where("not open").unionByName(moved), "threads")
+    return placed.drop("open")
