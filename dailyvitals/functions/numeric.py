@@ -6,12 +6,14 @@ product ``x * 10^n`` and go up. ``rnd`` fixes one rule for all callers:
 scale, add one half, floor, unscale, with the sign restored (half away
 from zero).
 
-Means of one- or two-decimal measures are computed from exact integer
+Means of measures with few decimals are computed from exact integer
 sums: each value is scaled by 10^4 and rounded to an integer, the integers
 are summed (a fixed-width long buffer, so the hash aggregate stays in
 codegen), and a single double division gives the correctly rounded mean.
 Three days of 7.4 hours of sleep therefore average exactly 7.4, which
-matters where a mean is compared with a threshold.
+matters where a mean is compared with a threshold. A group that holds any
+value this form cannot (more decimals, very large, not a number) takes the
+plain mean of all its values instead.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Inputs carry at most this many decimals; means are exact up to it.
+# Means are exact for values with at most this many decimals and below this
+# size, whose integer sums stay far from overflow.
 MEAN_DECIMALS = 4
+LARGEST_EXACT = 1e8
 
 # Means of means (weekly figures pooled per person) are summed at 1e-9.
 MEAN_OF_MEANS_SCALE = 1e9
@@ -36,8 +40,15 @@ def rnd(x: Column, digits: int = 0) -> Column:
 
 
 def scaled_units(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
-    """``x`` as an integer count of 10^-decimals units (NULL stays NULL)."""
-    return F.floor(x * float(10**decimals) + 0.5)
+    """``x`` as an integer count of 10^-decimals units; NULL for NULL and for
+    values too large to be summed that way."""
+    return F.when(F.abs(x) < LARGEST_EXACT, F.floor(x * float(10**decimals) + 0.5))
+
+
+def _is_exact(x: Column, decimals: int) -> Column:
+    """Whether the integer units of ``x`` hold its very value."""
+    back = scaled_units(x, decimals) / float(10**decimals)
+    return x.isNull() | F.coalesce(back == x, F.lit(False))
 
 
 def mean_of(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
@@ -46,20 +57,20 @@ def mean_of(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
     Usable as an aggregate or, with ``.over(window)``, a window function
     (use :func:`window_mean` for that).
     """
-    factor = 10**decimals
-    return F.try_divide(
+    exact = F.try_divide(
         F.sum(scaled_units(x, decimals)).cast("double"),
-        F.count(x) * factor,
+        F.count(x) * 10**decimals,
     )
+    return F.when(F.bool_and(_is_exact(x, decimals)), exact).otherwise(F.avg(x))
 
 
 def window_mean(x: Column, window, decimals: int = MEAN_DECIMALS) -> Column:
     """:func:`mean_of` evaluated over a window frame."""
-    factor = 10**decimals
-    return F.try_divide(
+    exact = F.try_divide(
         F.sum(scaled_units(x, decimals)).over(window).cast("double"),
-        F.count(x).over(window) * factor,
+        F.count(x).over(window) * 10**decimals,
     )
+    return F.when(F.bool_and(_is_exact(x, decimals)).over(window), exact).otherwise(F.avg(x).over(window))
 
 
 def mean_long(x: Column) -> Column:

@@ -83,8 +83,7 @@ def population_habit_buckets(weekly: DataFrame) -> DataFrame:
 def pearson_habit_correlations(weekly: DataFrame) -> DataFrame:
     """Sample Pearson r across a person's weeks for each habit/outcome pair.
 
-    Computed from centred sums in one aggregate (``corr`` is Spark's
-    numerically stable co-moment aggregate); NULL with fewer than two
+    Computed from centred sums in one aggregate; NULL with fewer than two
     complete weeks or a zero variance.
     """
     def entry(pair, x, y):
@@ -103,13 +102,13 @@ def pearson_habit_correlations(weekly: DataFrame) -> DataFrame:
     stacked = weekly.select("user_id", F.inline(rows))
     agg = stacked.groupBy("user_id", "correlation_pair").agg(
         F.count("x").alias("weeks"),
-        F.corr("x", "y").alias("_r"),
+        F.covar_samp("x", "y").alias("_cov"),
         F.var_samp("x").alias("_vx"),
         F.var_samp("y").alias("_vy"),
     )
+    scaled = F.try_divide(F.col("_cov"), F.sqrt("_vx") * F.sqrt("_vy"))
     r = F.when(
-        (F.col("weeks") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan(F.col("_r")),
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r"))),
+        (F.col("weeks") >= 2) & scaled.isNotNull() & ~F.isnan(scaled), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), scaled))
     )
     return agg.select("user_id", "correlation_pair", "weeks", r.alias("r"))
 

@@ -17,8 +17,10 @@ from dailyvitals.functions.calendar import strict_iso_date, weekday_name
 from dailyvitals.operators.curate import newest_version, normalize_workout_type
 from dailyvitals.sources.schemas import CURATED_COLUMNS, DAILY_LOG_COLUMNS, MEASURE_COLUMNS, MEASURE_TYPES
 
-# Split on commas outside double quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted to the next comma, or without a
+# comma. Nothing is given back once matched, so long lines take linear time.
+FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NO_OWNER = "no_owner"
 BAD_HEADER = "bad_header"
 BAD_LINE = "bad_line"
@@ -33,7 +35,7 @@ IMPORT_COLUMNS = (
 def split_fields(line: Column) -> Column:
     """Fields of one CSV line; a quoted field loses its quotes and ``""``
     inside it becomes ``"``."""
-    raw = F.split(line, FIELD_SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -73,7 +75,7 @@ def _typed(field: Column, dtype) -> tuple[Column, Column]:
     if isinstance(dtype, LongType):
         value = field.try_cast("long")
         return F.when(~empty, value), empty | value.isNotNull()
-    value = field.try_cast("double")
+    value = F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
     return F.when(~empty, value), empty | finite
 

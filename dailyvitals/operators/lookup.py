@@ -1,48 +1,20 @@
-"""Joins against small reference tables."""
+"""Joins against small reference tables and key sets."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it has at most this many rows.
-MAX_BROADCAST_ROWS = 200_000
 
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most that
-    many plus one)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_lookup(df: DataFrame, lookup: DataFrame, on: Column, how: str = "left") -> DataFrame:
     """Join ``df`` with a reference table.
 
-    The reference side is broadcast after its size is checked, so the big
-    side keeps its partitioning and a skewed join key (a handful of
-    workout kinds) never lands in one task. A reference table above the
-    bound goes through an ordinary shuffle join, where adaptive execution
-    splits skewed partitions.
+    Spark broadcasts the reference side when its measured size is below the
+    session's threshold; a larger one goes through a shuffle join, where
+    adaptive execution splits skewed partitions.
     """
-    side = F.broadcast(lookup) if is_small(lookup, max_rows) else lookup
-    return df.join(side, on=on, how=how)
-
+    return df.join(lookup, on=on, how=how)
 
-# A key set is inlined as a literal IN list when it has at most this many
-# values; Parquet then skips row groups whose min/max exclude them.
-MAX_INLINE_KEYS = 10_000
 
-
-def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_inline: int = MAX_INLINE_KEYS) -> DataFrame:
-    """Rows of ``df`` whose ``column`` value is among ``keys[column]``.
-
-    A small key set (checked: at most ``max_inline`` distinct values) is
-    pushed into the scan as an IN filter; a larger one is applied as a
-    left semi join.
-    """
-    distinct = keys.select(column).distinct()
-    values = [r[0] for r in distinct.limit(max_inline + 1).collect()]
-    if len(values) <= max_inline:
-        return df.where(F.col(column).isin(values))
-    return df.join(distinct, column, "left_semi")
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` value is among ``keys[column]``."""
+    return df.join(keys.select(column).distinct(), column, "left_semi")

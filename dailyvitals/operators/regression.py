@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 TERMS = ["intercept", "avg_sleep", "workouts_per_week", "avg_steps_thousands"]
+# Columns are taken as linearly dependent when the smallest eigenvalue of
+# their correlation matrix is below this.
+SINGULAR_BELOW = 1e-10
 FIT_SCHEMA = StructType(
     [
         StructField("term", StringType()),
@@ -32,33 +36,35 @@ def mood_drivers_regression(weekly: DataFrame) -> DataFrame:
     """Ordinary least squares of weekly mood on sleep, workouts and steps
     (in thousands), with R^2, pooled over everyone's weeks.
 
-    Spark ML's normal-equation solver aggregates the 4x4 Gram matrix in
-    one distributed pass; only that matrix reaches the driver. Fewer than
-    four weeks or a singular design give no rows.
+    One aggregate gives the means and covariances, which are all the fit
+    needs; only those thirteen numbers and the count reach the driver. Fewer
+    than four weeks or a singular design give no rows; R^2 is NULL when mood
+    never varies.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     spark = weekly.sparkSession
-    rows = training_weeks(weekly)
-    n = rows.count()
-    if n < 4:
-        return spark.createDataFrame([], FIT_SCHEMA)
-    features = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(rows)
-    lr = LinearRegression(
-        featuresCol="features", labelCol="label", solver="normal", regParam=0.0,
-        elasticNetParam=0.0, fitIntercept=True, standardization=False,
-    )
-    try:
-        model = lr.fit(features)
-    except Exception as err:  # singular Gram matrix
-        if "singular" in str(err).lower() or "Cholesky" in str(err):
-            return spark.createDataFrame([], FIT_SCHEMA)
-        raise
-    coefficients = [float(model.intercept)] + [float(c) for c in model.coefficients]
-    r2 = float(model.summary.r2)
-    if any(c != c for c in coefficients):
-        return spark.createDataFrame([], FIT_SCHEMA)
+    names = ["x1", "x2", "x3", "label"]
+    pairs = [(a, b) for at, a in enumerate(names) for b in names[at:]]
+    row = training_weeks(weekly).agg(
+        F.count("label").alias("weeks"),
+        *[F.avg(name).alias(name) for name in names],
+        *[F.covar_pop(a, b).alias(f"{a}_{b}") for a, b in pairs],
+    ).first()
+    nothing = spark.createDataFrame([], FIT_SCHEMA)
+    if row["weeks"] < len(TERMS):
+        return nothing
+    covariance = np.zeros((4, 4))
+    for a, b in pairs:
+        covariance[names.index(a), names.index(b)] = covariance[names.index(b), names.index(a)] = row[f"{a}_{b}"]
+    spread = np.sqrt(np.diag(covariance)[:3])
+    if not (np.isfinite(covariance).all() and (spread > 0).all()):
+        return nothing
+    correlation = covariance[:3, :3] / np.outer(spread, spread)
+    if np.linalg.eigvalsh(correlation)[0] < SINGULAR_BELOW:
+        return nothing
+    slopes = np.linalg.solve(correlation, covariance[:3, 3] / spread) / spread
+    intercept = row["label"] - sum(slope * row[name] for slope, name in zip(slopes, names))
+    r_squared = float(slopes @ covariance[:3, 3] / covariance[3, 3]) if covariance[3, 3] > 0 else None
     return spark.createDataFrame(
-        [(t, c, int(n), r2) for t, c in zip(TERMS, coefficients)], FIT_SCHEMA
+        [(term, float(value), row["weeks"], r_squared) for term, value in zip(TERMS, [intercept, *slopes])],
+        FIT_SCHEMA,
     )

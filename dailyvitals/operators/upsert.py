@@ -24,9 +24,6 @@ from dailyvitals.sources.schemas import CURATED_COLUMNS
 from dailyvitals.sources.versioned import VersionedStore
 
 MONTH = "metric_month"
-# Files written per stored month: a month's rewrite runs as this many
-# parallel tasks instead of one.
-FILES_PER_MONTH = 8
 CURATED_TABLE = "curated_days"
 QUARANTINE_TABLE = "quarantine_day_logs"
 
@@ -45,7 +42,7 @@ def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
 
 def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: int,
                       table: str = CURATED_TABLE, order=None,
-                      extra_entries: list | None = None, files_per_month: int = FILES_PER_MONTH) -> bool:
+                      extra_entries: list | None = None) -> bool:
     """Merge normalised candidate rows into ``table`` for one batch.
 
     Returns False, changing nothing, when the batch was committed before.
@@ -65,11 +62,10 @@ def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: in
             stored = current.where(F.col(MONTH).isin(months)).select(*columns, MONTH)
             merged = stored.unionByName(keyed)
         merged = newest_version(merged, order=order)
-        # Several hash buckets of people per month, each sorted by person
-        # and date, so a later read of a few people skips row groups by
-        # their user_id statistics.
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(files_per_month))
-        laid_out = merged.repartition(F.col(MONTH), bucket).sortWithinPartitions("user_id", "metric_date")
+        # Files per month follow its volume: adaptive execution splits what
+        # is larger than its advisory size. Rows are sorted by person and
+        # date, so a later read skips row groups by their statistics.
+        laid_out = merged.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "user_id", "metric_date")
         path = store.write(laid_out, table, partition_by=[MONTH])
         entries += [(table, f"{MONTH}={m}", path, batch_id) for m in months]
     else:

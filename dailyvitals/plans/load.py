@@ -23,6 +23,7 @@ from dailyvitals.operators.upsert import (
     upsert_day_records,
 )
 from dailyvitals.plans import inputs
+from dailyvitals.plans.stored import store_tables
 from dailyvitals.session import new_run_folder
 from dailyvitals.sources.csv_files import read_metrics_csv, write_metrics_csv
 from dailyvitals.sources.tables import read_table
@@ -52,20 +53,36 @@ def _counts(named: list[tuple[str, DataFrame]], label: str) -> DataFrame:
 
 # --- CSV files -------------------------------------------------------------
 
-def import_csv_exports(spark: SparkSession, root: str) -> DataFrame:
-    return csv_import.import_csv_exports(read_table(spark, root, "csv_exports"), inputs.workout_kinds(spark, root))
+def _parsed_exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    exports = read_table(spark, root, "csv_exports")
+    return {
+        "csv_days": csv_import.import_csv_exports(exports, inputs.workout_kinds(spark, root)),
+        "quarantine_csv_exports": csv_import.quarantine_csv_exports(exports),
+    }
 
 
-def quarantine_csv_exports(spark: SparkSession, root: str) -> DataFrame:
-    return csv_import.quarantine_csv_exports(read_table(spark, root, "csv_exports"))
+def import_csv_exports(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Store the accepted lines of uploaded files and the quarantine of
+    rejected files and lines; returns the accepted lines."""
+    return store_tables(spark, _parsed_exports(spark, root), store_dir)["csv_days"]
 
 
-def merged_curated(spark: SparkSession, root: str) -> DataFrame:
-    return csv_import.merge_csv_imports(inputs.curated(spark, root), import_csv_exports(spark, root))
+def quarantine_csv_exports(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Store the rejected files and lines with their reasons and return them."""
+    rejected = _parsed_exports(spark, root)
+    del rejected["csv_days"]
+    return store_tables(spark, rejected, store_dir)["quarantine_csv_exports"]
 
 
-def merge_csv_imports(spark: SparkSession, root: str) -> DataFrame:
-    return merged_curated(spark, root)
+def merge_csv_imports(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Store the curated days with the imported ones merged in, and the
+    quarantine of rejected files and lines; returns the merged days."""
+    parsed = _parsed_exports(spark, root)
+    tables = {
+        "curated_days": csv_import.merge_csv_imports(inputs.curated(spark, root), parsed["csv_days"]),
+        "quarantine_csv_exports": parsed["quarantine_csv_exports"],
+    }
+    return store_tables(spark, tables, store_dir)["curated_days"]
 
 
 def export_metrics_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -224,9 +241,8 @@ def nightly_refresh(spark: SparkSession, root: str, as_of=None, store_dir: str |
     curated = spark.read.parquet(written["merge_csv_imports"]).select(*merged.columns)
 
     models = build_models(curated.drop("origin", "export_id"), as_of_col)
-    model_names = {"stg_health_metrics": "stage_metrics"}
     for name, df in models.items():
-        written[model_names.get(name, name)] = store.write(df, name)
+        written[name] = store.write(df, name)
     for name, df in build_extracts(curated.drop("origin", "export_id"), as_of_col).items():
         if name == "health_correlations":
             continue
@@ -236,4 +252,8 @@ def nightly_refresh(spark: SparkSession, root: str, as_of=None, store_dir: str |
     store.commit(entries)
     for name, path in written.items():
         spark.read.parquet(path).createOrReplaceTempView(name)
-    return _counts([(name, spark.read.parquet(path)) for name, path in written.items()], "name")
+    # The report names the staging step; the table keeps its published name.
+    reported = {"stg_health_metrics": "stage_metrics"}
+    return _counts(
+        [(reported.get(name, name), spark.read.parquet(path)) for name, path in written.items()], "name"
+    )

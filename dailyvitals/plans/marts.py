@@ -3,21 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dailyvitals.operators import correlations, profiling, recommendations, records, weekly
 from dailyvitals.operators.curate import rejected_records
 from dailyvitals.operators.staging import workout_days as workout_days_op
 from dailyvitals.plans import inputs
+from dailyvitals.plans.stored import store_tables
+from dailyvitals.session import new_run_folder
 
 
-def ingest_day_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Curated days: newest valid version per person and day."""
-    return inputs.curated(spark, root)
+def ingest_day_logs(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the stored curated days and the quarantine, and return the
+    curated days: the newest valid version per person and day. The table
+    ``load_report`` beside them counts records read, rejected and loaded."""
+    logs = inputs.day_logs(spark, root)
+    store_dir = store_dir or new_run_folder(spark, "ingest")
+    tables = store_tables(
+        spark,
+        {"curated_days": inputs.curated(spark, root), "quarantine_day_logs": rejected_records(logs)},
+        store_dir,
+    )
+    counts = spark.range(1).select(
+        logs.select(F.count("*")).scalar().alias("records_read"),
+        tables["quarantine_day_logs"].select(F.count("*")).scalar().alias("records_rejected"),
+        tables["curated_days"].select(F.count("*")).scalar().alias("days_loaded"),
+    )
+    store_tables(spark, {"load_report": counts}, store_dir)
+    return tables["curated_days"]
 
 
-def quarantine_day_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected records with their reason, one row per log_id."""
-    return rejected_records(inputs.day_logs(spark, root))
+def quarantine_day_logs(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Replace the stored quarantine and return it: rejected records with
+    their reason, one row per log_id."""
+    rejected = {"quarantine_day_logs": rejected_records(inputs.day_logs(spark, root))}
+    return store_tables(spark, rejected, store_dir)["quarantine_day_logs"]
 
 
 def stage_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from dailyvitals.sources.schemas import DAILY_LOG, DAILY_LOG_COLUMNS, KEYED_DAILY_LOG
 
+# Fields keep their blanks; a quote inside a quoted field is doubled.
+CSV_FORM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+RECORDS_PER_FILE = 1_000_000
+
 
 def read_metrics_csv(spark: SparkSession, path: str, user_id: int | None = None) -> DataFrame:
     """Read headed daily-log CSV files; an empty field is NULL.
@@ -21,6 +25,7 @@ def read_metrics_csv(spark: SparkSession, path: str, user_id: int | None = None)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .options(**CSV_FORM, multiLine=True)
         .csv(path)
     )
     if user_id is not None:
@@ -39,4 +44,6 @@ def write_metrics_csv(staged: DataFrame, path: str) -> None:
         F.date_format("metric_date", "yyyy-MM-dd").alias("date"),
         *DAILY_LOG_COLUMNS[1:],
     )
-    out.write.mode("errorifexists").option("header", True).csv(path)
+    writer = out.write.mode("errorifexists").option("header", True).options(**CSV_FORM)
+    # Files with line breaks in fields are read whole, so their size is bounded.
+    writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(path)

@@ -25,6 +25,7 @@ COMMIT_SCHEMA = StructType(
         StructField("batch", LongType()),
         StructField("committed_at", TimestampType()),
         StructField("commit_id", StringType()),
+        StructField("number", LongType()),
     ]
 )
 
@@ -65,7 +66,9 @@ class VersionedStore:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         commit_id = uuid.uuid4().hex
-        rows = [(t, p, path, b, now, commit_id) for t, p, path, b in entries]
+        # Commits are ordered by number, whatever the clock says.
+        number = 1 + max((row.number or 0 for row in self.commits()), default=0)
+        rows = [(t, p, path, b, now, commit_id, number) for t, p, path, b in entries]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_log)
 
     def publish(self, df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
@@ -90,7 +93,7 @@ class VersionedStore:
             if row.table != table:
                 continue
             key = row.part
-            rank = (row.committed_at, row.commit_id)
+            rank = (row.number or 0, row.committed_at, row.commit_id)
             if key not in newest or rank > newest[key][0]:
                 newest[key] = (rank, row.path, row.batch)
         return {k: (v[1], v[2]) for k, v in newest.items()}

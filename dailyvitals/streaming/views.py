@@ -95,11 +95,11 @@ def _contributions(daily: DataFrame, sign: int) -> DataFrame:
         total(F.sum("steps")).alias("s_steps"),
         total(F.count("steps")).alias("c_steps"),
         total(F.sum(scaled_units(F.col("sleep_hours")))).alias("s_sleep"),
-        total(F.count("sleep_hours")).alias("c_sleep"),
+        total(F.count(scaled_units(F.col("sleep_hours")))).alias("c_sleep"),
         total(F.sum(scaled_units(F.col("mood_score")))).alias("s_mood"),
-        total(F.count("mood_score")).alias("c_mood"),
+        total(F.count(scaled_units(F.col("mood_score")))).alias("c_mood"),
         total(F.sum(scaled_units(F.col("daily_health_score")))).alias("s_score"),
-        total(F.count("daily_health_score")).alias("c_score"),
+        total(F.count(scaled_units(F.col("daily_health_score")))).alias("c_score"),
         total(F.sum("workout_completed")).alias("s_workout"),
     )
 

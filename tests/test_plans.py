@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from dailyvitals.plans import analysis, marts, reports
+from dailyvitals.plans import analysis, inputs, marts, reports
 
 
 def plan_of(df):
@@ -30,7 +30,7 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_lookup_is_broadcast(spark, small):
-    assert "BroadcastHashJoin" in plan_of(marts.ingest_day_logs(spark, small))
+    assert "BroadcastHashJoin" in plan_of(inputs.curated(spark, small))
 
 
 def _scans(plan, table):
@@ -45,7 +45,7 @@ def test_one_scan_of_the_records_per_mart(spark, small):
 
 
 def test_newest_version_is_limited_before_the_shuffle(spark, small):
-    plan = plan_of(marts.ingest_day_logs(spark, small))
+    plan = plan_of(inputs.curated(spark, small))
     limit_at = plan.find("WindowGroupLimit")
     assert plan.count("WindowGroupLimit") >= 2 and limit_at >= 0
 
