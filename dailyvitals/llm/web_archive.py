@@ -200,9 +200,10 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     `payload_bytes`, `payload_digest`, `record_type` and `refers_to`. Stored
     payloads are measured and hashed again, and a digest that differs from the
     record's own raises an error."""
-    # Index rows are small and frames are not, so the number of tasks is set.
+    # Index rows are small and frames are not, so the number of tasks is set;
+    # dealing them by another expression than distinct() keeps it.
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frames = index.select("path", "frame").distinct().repartition(tasks, "path", "frame")
+    frames = index.select("path", "frame").distinct().repartition(tasks, F.xxhash64("path", "frame"))
     return frames.mapInArrow(lambda batches: _read_rows(batches, folder), RECORDS)
 
 
