@@ -12,7 +12,6 @@ equal, so that the largest inner product is the smallest distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
