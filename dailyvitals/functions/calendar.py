@@ -47,3 +47,20 @@ def after_cutoff(d: Column, as_of, days: int) -> Column:
     """``d > as_of - days``, with no upper bound (later dates pass)."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
     return d > F.date_sub(as_of_col, days)
+
+
+def zone_date(ts: Column, zone: Column, session_time_zone: str) -> Column:
+    """Calendar date of a timestamp in the time zone that ``zone`` names."""
+    # The runtime knows this zone by its other name only.
+    name = F.when(zone == "ROC", F.lit("Asia/Taipei")).otherwise(zone)
+    return F.to_date(F.from_utc_timestamp(F.to_utc_timestamp(ts, session_time_zone), name))
+
+
+def month_start(d: Column) -> Column:
+    """The first day of the month of ``d``."""
+    return F.trunc(d, "month")
+
+
+def months_after(later: Column, earlier: Column) -> Column:
+    """Whole calendar months from the month of ``earlier`` to that of ``later``."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -96,7 +96,9 @@ def _patterns_ctes():
     from dailyvitals.operators.staging import STAGED_DAYS_CTES
 
     return STAGED_DAYS_CTES + f""",
-as_of AS (SELECT max(metric_date) AS d FROM valid),
+as_of AS (
+  SELECT max(metric_date) AS d FROM valid WHERE metric_date <= CAST(timezone('UTC', received_at) AS DATE)
+),
 recent AS (
   SELECT s.* FROM staged s, as_of WHERE s.metric_date > as_of.d - INTERVAL 90 DAY
 ),
@@ -143,7 +145,7 @@ FROM rated
 """
 
 
-# Equivalent SQL; the as-of date is the latest valid day in the records.
+# Equivalent SQL; the as-of date is the latest valid day that had come when its record arrived.
 WEEKDAY_PATTERNS_SQL = f"WITH {_patterns_ctes()} SELECT * FROM patterns"
 WORKOUT_RECOMMENDATIONS_SQL = _recommend_sql("patterns", "user_id, day_of_week")
 POPULATION_WEEKDAY_PATTERNS_SQL = _recommend_sql("pooled", "day_of_week", ", users")

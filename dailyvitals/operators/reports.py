@@ -111,7 +111,9 @@ def _reports_sql():
     from dailyvitals.operators.records import RECORDS_CTES
 
     base = DAILY_SUMMARY_CTES + """,
-as_of AS (SELECT max(metric_date) AS d FROM valid)
+as_of AS (
+  SELECT max(metric_date) AS d FROM valid WHERE metric_date <= CAST(timezone('UTC', received_at) AS DATE)
+)
 """
     recent = "FROM daily, as_of WHERE daily.metric_date > as_of.d - INTERVAL 90 DAY"
     return {

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dailyvitals.functions.calendar import utc_date
 from dailyvitals.operators.curate import curated_days, valid_records
 from dailyvitals.operators.daily import daily_health_summary
 from dailyvitals.operators.staging import stage_metrics
+from dailyvitals.session import session_time_zone
 from dailyvitals.sources.tables import read_table
 
 
@@ -34,12 +36,15 @@ def daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_logged_day(records: DataFrame) -> Column:
-    """Scalar subquery: the greatest valid date among received records.
+    """Scalar subquery: the greatest valid date that had come when its record
+    arrived, so that one date far ahead does not empty the recent-days reports.
 
-    It equals the latest curated day without the de-duplication, so it
-    costs one pruned scan of two columns.
+    It equals the latest such curated day without the de-duplication, so it
+    costs one pruned scan of three columns.
     """
-    return valid_records(records.select("user_id", "date")).select(F.max("metric_date")).scalar()
+    arrived = utc_date(F.col("received_at"), session_time_zone(records.sparkSession))
+    dated = valid_records(records.select("user_id", "date", "received_at"))
+    return dated.where(F.col("metric_date") <= arrived).select(F.max("metric_date")).scalar()
 
 
 def resolve_as_of(spark: SparkSession, root: str, as_of) -> Column:

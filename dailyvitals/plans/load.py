@@ -1,5 +1,4 @@
-"""Load and publish jobs: CSV import and export, incremental upsert,
-published models, report extracts and the nightly refresh.
+"""Load jobs: CSV import and export, and the incremental upsert.
 
 Jobs that write take an output folder; when it is omitted they use a
 fresh folder under the session's ``spark.checkpoint.dir``.
@@ -7,16 +6,11 @@ fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyvitals.operators import correlations, csv_import, quality, records, reports, weekly
-from dailyvitals.operators.curate import curated_days, rejected_records
-from dailyvitals.operators.daily import daily_health_summary
-from dailyvitals.operators.recommendations import recommendation_table, workout_recommendations
-from dailyvitals.operators.staging import stage_metrics
+from dailyvitals.operators import csv_import
+from dailyvitals.operators.curate import curated_days
 from dailyvitals.operators.upsert import (
     CURATED_TABLE,
     read_curated,
@@ -29,27 +23,6 @@ from dailyvitals.sources.csv_files import read_metrics_csv, write_metrics_csv
 from dailyvitals.sources.tables import read_table
 from dailyvitals.sources.versioned import VersionedStore
 
-# Names under which the staging model and the marts are published.
-MODEL_NAMES = [
-    "stg_health_metrics", "daily_health_summary", "health_correlations",
-    "workout_recommendations", "personal_records",
-]
-EXTRACT_NAMES = [
-    "today_snapshot", "steps_trend", "sleep_mood_trend", "weight_trend", "score_trend",
-    "health_correlations", "record_progress", "week_summary", "recommendation_table",
-]
-
-
-def _counts(named: list[tuple[str, DataFrame]], label: str) -> DataFrame:
-    """One row per (name, frame) with the frame's row count, each count a
-    scalar subquery, all evaluated in one job."""
-    spark = named[0][1].sparkSession
-    rows = [
-        spark.range(1).select(F.lit(name).alias(label), df.select(F.count(F.lit(1))).scalar().alias("rows"))
-        for name, df in named
-    ]
-    return reduce(DataFrame.unionByName, rows)
-
 
 # --- CSV files -------------------------------------------------------------
 
@@ -131,129 +104,3 @@ def upsert_day_logs(spark: SparkSession, root: str, cuts: list | None = None,
         previous = cut
     table = read_curated(store, CURATED_TABLE)
     return table if table is not None else curated_days(logs.where(F.lit(False)), kinds)
-
-
-# --- published models and extracts -----------------------------------------
-
-def build_models(curated: DataFrame, as_of) -> dict[str, DataFrame]:
-    """Staging and the four marts over one curated table."""
-    staged = stage_metrics(curated)
-    return {
-        "stg_health_metrics": staged,
-        "daily_health_summary": daily_health_summary(staged),
-        "health_correlations": correlations.health_correlations(weekly.weekly_aggregates(staged)),
-        "workout_recommendations": workout_recommendations(staged, as_of),
-        "personal_records": records.personal_records(staged),
-    }
-
-
-def build_extracts(curated: DataFrame, as_of) -> dict[str, DataFrame]:
-    """The report page's nine data sets over one curated table."""
-    staged = stage_metrics(curated)
-    daily = daily_health_summary(staged)
-    recs = workout_recommendations(staged, as_of)
-    return {
-        "today_snapshot": reports.today_snapshot(daily),
-        "steps_trend": reports.steps_trend(daily, as_of),
-        "sleep_mood_trend": reports.sleep_mood_trend(staged, as_of),
-        "weight_trend": reports.weight_trend(daily, as_of),
-        "score_trend": reports.score_trend(daily, as_of),
-        "health_correlations": correlations.health_correlations(weekly.weekly_aggregates(staged)),
-        "record_progress": reports.record_progress(records.personal_records(staged)),
-        "week_summary": reports.week_summary(staged, as_of),
-        "recommendation_table": recommendation_table(recs),
-    }
-
-
-def _as_of_literal(spark: SparkSession, root: str, as_of):
-    """Resolve the as-of date once, so every output of a run uses the
-    same day."""
-    col = inputs.resolve_as_of(spark, root, as_of)
-    value = spark.range(1).select(col.alias("d")).first().d
-    return F.lit(value).cast("date")
-
-
-def _materialize(curated: DataFrame) -> DataFrame:
-    """Cut the lineage of the curated table: it is computed once and read
-    back from the checkpoint folder by every model and extract."""
-    return curated.checkpoint(eager=True)
-
-
-def publish_models(spark: SparkSession, root: str, as_of=None, store_dir: str | None = None) -> DataFrame:
-    """Publish staging and the four marts as temporary views under their
-    names (replacing earlier ones) and as committed table versions."""
-    as_of_col = _as_of_literal(spark, root, as_of)
-    curated = _materialize(inputs.curated(spark, root))
-    store = VersionedStore(spark, store_dir or new_run_folder(spark, "models"))
-    return _publish(store, build_models(curated, as_of_col), "model")
-
-
-def _publish(store: VersionedStore, frames: dict[str, DataFrame], label: str) -> DataFrame:
-    entries = []
-    for name, df in frames.items():
-        entries.append((name, "", store.write(df, name), None))
-    store.commit(entries)
-    published = []
-    for name, _, path, _ in entries:
-        table = store.spark.read.parquet(path)
-        table.createOrReplaceTempView(name)
-        published.append((name, table))
-    return _counts(published, label)
-
-
-def dashboard_extracts(spark: SparkSession, root: str, as_of=None, store_dir: str | None = None) -> DataFrame:
-    """Write the nine report extracts and return their row counts."""
-    as_of_col = _as_of_literal(spark, root, as_of)
-    curated = _materialize(inputs.curated(spark, root))
-    store = VersionedStore(spark, store_dir or new_run_folder(spark, "extracts"))
-    return _publish(store, build_extracts(curated, as_of_col), "extract")
-
-
-def nightly_refresh(spark: SparkSession, root: str, as_of=None, store_dir: str | None = None) -> DataFrame:
-    """Load, validate, import, merge, reconcile, publish and extract.
-
-    Every table is first written as a new version; all of them are
-    committed together at the end, so a failure at any step leaves the
-    previously published tables current and readable, and a rerun with
-    the same inputs commits identical tables.
-    """
-    store = VersionedStore(spark, store_dir or new_run_folder(spark, "nightly"))
-    logs = inputs.day_logs(spark, root)
-    kinds = inputs.workout_kinds(spark, root)
-    exports = read_table(spark, root, "csv_exports")
-    as_of_col = _as_of_literal(spark, root, as_of)
-
-    staged_tables: dict[str, DataFrame] = {
-        "ingest_day_logs": curated_days(logs, kinds),
-        "quarantine_day_logs": rejected_records(logs),
-        "import_csv_exports": csv_import.import_csv_exports(exports, kinds),
-        "quarantine_csv_exports": csv_import.quarantine_csv_exports(exports),
-        "reconcile_uploads": quality.reconcile_uploads(read_table(spark, root, "uploads"), logs),
-    }
-    entries = []
-    written: dict[str, str] = {}
-    for name, df in staged_tables.items():
-        written[name] = store.write(df, name)
-    imported = spark.read.parquet(written["import_csv_exports"])
-    curated_records = spark.read.parquet(written["ingest_day_logs"])
-    merged = csv_import.merge_csv_imports(curated_records, imported)
-    written["merge_csv_imports"] = store.write(merged, "merge_csv_imports")
-    curated = spark.read.parquet(written["merge_csv_imports"]).select(*merged.columns)
-
-    models = build_models(curated.drop("origin", "export_id"), as_of_col)
-    for name, df in models.items():
-        written[name] = store.write(df, name)
-    for name, df in build_extracts(curated.drop("origin", "export_id"), as_of_col).items():
-        if name == "health_correlations":
-            continue
-        written[name] = store.write(df, f"extract_{name}")
-    for name, path in written.items():
-        entries.append((name, "", path, None))
-    store.commit(entries)
-    for name, path in written.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-    # The report names the staging step; the table keeps its published name.
-    reported = {"stg_health_metrics": "stage_metrics"}
-    return _counts(
-        [(reported.get(name, name), spark.read.parquet(path)) for name, path in written.items()], "name"
-    )

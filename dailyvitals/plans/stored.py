@@ -2,19 +2,51 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dailyvitals.session import new_run_folder
 from dailyvitals.sources.versioned import VersionedStore
 
 
+class Run:
+    """The tables that one run of a job writes. Each is computed once and can
+    be read at once by later steps of the run; others see them all from the
+    commit on."""
+
+    def __init__(self, store: VersionedStore):
+        self.store = store
+        self.tables: dict[str, DataFrame] = {}
+        self._paths: dict[str, str] = {}
+
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
+        self._paths[name] = self.store.write(frame, name)
+        self.tables[name] = self.store.spark.read.schema(frame.schema).parquet(self._paths[name])
+        return self.tables[name]
+
+    def commit(self) -> None:
+        self.store.commit([(name, "", path, None) for name, path in self._paths.items()])
+
+
 def store_tables(
     spark: SparkSession, frames: dict[str, DataFrame], store_dir: str | None
 ) -> dict[str, DataFrame]:
     """Write every frame as a new version of its table, make all of them
     current in one commit, and return the stored tables. Without a
     ``store_dir`` they go to a fresh folder under the checkpoint folder."""
-    store = VersionedStore(spark, store_dir or new_run_folder(spark, "load"))
-    paths = {name: store.write(frame, name) for name, frame in frames.items()}
-    store.commit([(name, "", path, None) for name, path in paths.items()])
-    return {name: spark.read.schema(frames[name].schema).parquet(path) for name, path in paths.items()}
+    run = Run(VersionedStore(spark, store_dir or new_run_folder(spark, "load")))
+    for name, frame in frames.items():
+        run.write(name, frame)
+    run.commit()
+    return run.tables
+
+
+def row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per table with its name and its row count."""
+    rows = [
+        table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)

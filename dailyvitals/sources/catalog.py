@@ -29,6 +29,20 @@ def replace_table(store: VersionedStore, df: DataFrame, name: str) -> DataFrame:
     return current
 
 
+def name_tables(store: VersionedStore, names: list[str]) -> None:
+    """Name the current versions of stored tables in the session's catalog,
+    in place of the versions they named before.
+
+    Unlike temporary views the names are seen by every session of the catalog;
+    with a shared metastore they outlive the application. Without one, a later
+    application calls this on the same store folder to get the names back.
+    A name that is taken by a table of someone else's is an error.
+    """
+    for name in names:
+        (path, _), = store.current_parts(name).values()
+        store.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+
 def read_model(spark: SparkSession, name: str) -> DataFrame:
     """Scan a published model, view or catalog table by name."""
     return spark.table(name)

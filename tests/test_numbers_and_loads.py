@@ -7,7 +7,7 @@ from dailyvitals.functions.numeric import mean_of
 from dailyvitals.operators import csv_import
 from dailyvitals.operators.correlations import pearson_habit_correlations
 from dailyvitals.operators.regression import mood_drivers_regression
-from dailyvitals.plans import load, marts
+from dailyvitals.plans import load, marts, publish
 from dailyvitals.sources import versioned
 from dailyvitals.sources.csv_files import read_metrics_csv, write_metrics_csv
 from dailyvitals.sources.versioned import VersionedStore
@@ -112,6 +112,6 @@ def test_a_slow_clock_brings_back_no_old_version(spark, scratch, monkeypatch):
 
 
 def test_nightly_publishes_the_staging_model_by_name(spark, small, scratch):
-    names = {r["name"] for r in load.nightly_refresh(spark, small, store_dir=scratch).collect()}
+    names = {r["name"] for r in publish.nightly_refresh(spark, small, store_dir=scratch).collect()}
     assert "stage_metrics" in names
     assert VersionedStore(spark, scratch).read("stg_health_metrics").count() > 0
