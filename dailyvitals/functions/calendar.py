@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zoneinfo import available_timezones
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,12 @@ def after_cutoff(d: Column, as_of, days: int) -> Column:
     return d > F.date_sub(as_of_col, days)
 
 
+def zone_names() -> list[str]:
+    """Names of the time zones of the world, in their exact spelling. Two
+    entries of the database name no zone."""
+    return sorted(available_timezones() - {"Factory", "localtime"})
+
+
 def zone_date(ts: Column, zone: Column, session_time_zone: str) -> Column:
     """Calendar date of a timestamp in the time zone that ``zone`` names."""
     # The runtime knows this zone by its other name only.

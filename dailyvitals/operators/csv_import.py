@@ -20,6 +20,11 @@ from dailyvitals.sources.schemas import CURATED_COLUMNS, DAILY_LOG_COLUMNS, MEAS
 # A comma and the field after it: quoted to the next comma, or without a
 # comma. Nothing is given back once matched, so long lines take linear time.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+# A field within a whole file, where quotes also protect line breaks; a quote
+# that never closes takes the rest of the file.
+CLOSED_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\n]*+|(?!")[^,\n]*+)'
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+\z'
+LINE = rf"((?:{CLOSED_FIELD},)*+(?:{CLOSED_FIELD}|{OPEN_FIELD})(?:\n|\z))"
 DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 NO_OWNER = "no_owner"
 BAD_HEADER = "bad_header"
@@ -39,26 +44,32 @@ def split_fields(line: Column) -> Column:
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^".*"$'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+            f.rlike(r'(?s)\A".*"\z'), F.regexp_replace(F.regexp_extract(f, r'(?s)\A"(.*)"\z', 1), '""', '"')
         ).otherwise(f),
     )
 
 
-def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+def _breaks_within(lines: Column) -> Column:
+    """(position, number) of the line breaks inside quoted fields, for the few
+    lines that have any."""
+    counted = F.transform(lines, lambda line, at: F.named_struct(
+        F.lit("at"), at, F.lit("breaks"), F.length(line) - F.length(F.replace(line, F.lit("\n"), F.lit("")))
+    ))
+    return F.filter(counted, lambda line: line["breaks"] > 0)
 
 
 def file_lines(exports: DataFrame) -> DataFrame:
-    """One row per line of each file with ``line_no`` from 1 (the header),
-    the file's header fields and whether the file is accepted."""
+    """One row per file with its lines, its header fields and the reason why
+    it is rejected, if it is. A quoted field may run over several lines."""
     body = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
     expected = F.array_sort(F.array(*[F.lit(c) for c in DAILY_LOG_COLUMNS]))
+    lines = F.regexp_extract_all(body, F.lit(LINE), 1)
     with_header = exports.select(
         "export_id",
         "user_id",
         "received_at",
-        F.split(body, "\n", -1).alias("_lines"),
-    ).withColumn("_header_line", _strip_cr(F.col("_lines")[0]))
+        F.transform(lines, lambda line: F.regexp_replace(line, r"\r?\n\z", "")).alias("_lines"),
+    ).withColumn("_header_line", F.col("_lines")[0])
     with_header = with_header.withColumn("_header", split_fields(F.col("_header_line")))
     header_ok = (F.size("_header") == len(DAILY_LOG_COLUMNS)) & (F.array_sort("_header") == expected)
     reason = (
@@ -86,10 +97,10 @@ def parsed_lines(exports: DataFrame) -> DataFrame:
     files = file_lines(exports).where(F.col("_file_reason").isNull())
     lines = files.select(
         "export_id", "user_id", "received_at", "_header", "_header_line",
-        F.posexplode("_lines").alias("_pos", "_raw"),
-    ).where(F.col("_pos") > 0)
-    lines = lines.withColumn("line", _strip_cr(F.col("_raw"))).where(
-        (F.trim(F.col("line")) != "") & (F.col("line") != F.col("_header_line"))
+        _breaks_within(F.col("_lines")).alias("_breaks"), F.posexplode("_lines").alias("_pos", "line"),
+    ).where(F.col("_pos") > 0).where((F.trim(F.col("line")) != "") & (F.col("line") != F.col("_header_line")))
+    earlier_breaks = F.aggregate(
+        "_breaks", F.lit(0), lambda total, line: total + F.when(line["at"] < F.col("_pos"), line["breaks"]).otherwise(0)
     )
     lines = lines.withColumn("_fields", split_fields(F.col("line")))
 
@@ -97,7 +108,8 @@ def parsed_lines(exports: DataFrame) -> DataFrame:
         return F.try_element_at(F.col("_fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int"))
 
     date = strict_iso_date(field("date"))
-    values, oks = {}, [F.size("_fields") == len(DAILY_LOG_COLUMNS), date.isNotNull()]
+    closed = ~F.col("line").rlike(rf"\A(?:{CLOSED_FIELD},)*+{OPEN_FIELD}")
+    values, oks = {}, [F.size("_fields") == len(DAILY_LOG_COLUMNS), closed, date.isNotNull()]
     for name in MEASURE_COLUMNS:
         if name == "workout_type":
             values[name] = field(name)
@@ -110,7 +122,7 @@ def parsed_lines(exports: DataFrame) -> DataFrame:
         line_ok = line_ok & ok
     return lines.select(
         "export_id",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
+        (F.col("_pos") + 1 + earlier_breaks).cast("int").alias("line_no"),
         "user_id",
         date.alias("metric_date"),
         *[v.alias(k) for k, v in values.items()],

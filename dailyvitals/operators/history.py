@@ -3,12 +3,10 @@ calendar date on which they arrived."""
 
 from __future__ import annotations
 
-from zoneinfo import available_timezones
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailyvitals.functions.calendar import utc_date, weekday_name, zone_date
+from dailyvitals.functions.calendar import utc_date, weekday_name, zone_date, zone_names
 from dailyvitals.operators.curate import CURATED_DAYS_CTES, normalize_workout_type, valid_records
 from dailyvitals.sources.schemas import CURATED_COLUMNS, MEASURE_COLUMNS
 
@@ -47,7 +45,7 @@ def member_time_zone_days(curated: DataFrame, members: DataFrame, session_time_z
     """Curated days moved to the member's own calendar: a day shifts by one
     when its record arrived on another date in the member's zone than in UTC.
     People without an account or a known zone name count as UTC."""
-    known = F.col("time_zone").isin(sorted(available_timezones()))
+    known = F.col("time_zone").isin(zone_names())
     zones = members.select("user_id", F.when(known, F.col("time_zone")).alias("_zone"))
     placed = curated.join(zones, "user_id", "left").withColumn("zone", F.coalesce("_zone", F.lit("UTC")))
     local = zone_date(F.col("received_at"), F.col("zone"), session_time_zone)

@@ -139,3 +139,36 @@ def test_merge_prefers_newer_and_app_records_on_ties(spark):
     merged = {r.metric_date.day: (r.steps, r.origin) for r in merge_csv_imports(
         curated_days(records, kinds(spark)), import_csv_exports(exports, kinds(spark))).collect()}
     assert merged == {4: (111, "day_logs"), 5: (222, "day_logs"), 6: (777, "csv_exports")}
+
+
+def test_quoted_line_breaks(spark):
+    """An invented file whose quoted fields hold line breaks and commas, and
+    one quote that never closes."""
+    header = ",".join(DAILY_LOG_COLUMNS)
+
+    def line(date, kind="", weekday="Monday"):
+        return ",".join([date, "100"] + [""] * 5 + [kind] + [""] * 7 + [weekday])
+
+    body = "\r\n".join([
+        header, line("2024-01-01", '"Trail\nrun, long"'), line("2024-01-02", '"say ""hi"""'), "", header,
+        line("2024-01-03", '"a\n\nb"'), line("2024-01-04", weekday='"never\nclosed'), line("2024-01-05"),
+    ])
+    received = dt.datetime(2024, 6, 1)
+    exports = spark.createDataFrame([(1, 7, "f.csv", received, body)], CSV_EXPORTS)
+    days = import_csv_exports(exports, kinds(spark)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["metric_date"].day, r["steps"], r["workout_type"]) for r in days] == [
+        (2, 1, 100, "Trail\nrun, long"), (4, 2, 100, 'say "hi"'), (7, 3, 100, "a\n\nb")]
+    (bad,) = quarantine_csv_exports(exports).collect()
+    assert (bad["line_no"], bad["reason"], bad["line"]) == (10, "bad_line", body[body.index("2024-01-04"):])
+
+
+def test_a_file_of_quotes(spark):
+    """Long runs of quotes neither overflow the parser nor slow it down."""
+    header = ",".join(DAILY_LOG_COLUMNS)
+    bodies = [f"{header}\n{'\"' * 14000}", f"{header}\n{'\"' * 14001}", "\n" * 14000, "," * 14000, ""]
+    exports = spark.createDataFrame(
+        [(n, 7, "f.csv", dt.datetime(2024, 6, 1), body) for n, body in enumerate(bodies)], CSV_EXPORTS)
+    got = sorted((r["export_id"], r["line_no"], r["reason"]) for r in quarantine_csv_exports(exports).collect()
+                 if r["line_no"])
+    assert got == [(0, 2, "bad_line"), (1, 2, "bad_line")]
+    assert import_csv_exports(exports, kinds(spark)).count() == 0
