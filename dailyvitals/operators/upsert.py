@@ -1,11 +1,12 @@
 """Merge batches of newer day versions into a stored curated table.
 
-The curated table is stored by calendar month of ``metric_date``. A batch
-rewrites only the months it touches: their stored rows and the batch's
-candidates go through the same newest-version rule as the full load, so
-a record older than the stored version of its day never replaces it,
-whatever order the batches arrive in, and replaying a batch changes
-nothing.
+A batch is appended as it is, so its cost follows its own size and not that of
+the table. Readers take the newest version of each day, by the same rule as
+the full load, so a record older than the stored version of its day never
+replaces it, whatever order the batches arrive in. Every few batches the
+changes are folded into the table proper, which is stored by calendar month of
+``metric_date``; only the months they touch are written anew. Replaying a batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from dailyvitals.sources.versioned import VersionedStore
 MONTH = "metric_month"
 CURATED_TABLE = "curated_days"
 QUARANTINE_TABLE = "quarantine_day_logs"
+# Prefix of the parts that hold one batch each.
+CHANGES = "changes-"
+# More batches between folds mean less rewriting and more to resolve on read.
+FOLD_EVERY = 8
 
 
 def month_of(d: Column) -> Column:
@@ -40,41 +45,55 @@ def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
     return normalised.withColumn("day_of_week", weekday_name(F.col("metric_date"))).select(*CURATED_COLUMNS)
 
 
+def _changes(store: VersionedStore, table: str) -> dict[str, str]:
+    """Part name -> path of the batches that are not folded in yet."""
+    parts = store.current_parts(table)
+    return {part: path for part, (path, _) in parts.items() if part.startswith(CHANGES) and path}
+
+
 def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: int,
                       table: str = CURATED_TABLE, order=None,
-                      extra_entries: list | None = None) -> bool:
-    """Merge normalised candidate rows into ``table`` for one batch.
+                      extra_entries: list | None = None, fold_every: int = FOLD_EVERY) -> bool:
+    """Add normalised candidate rows to ``table`` as one batch of changes.
 
     Returns False, changing nothing, when the batch was committed before.
-    Only the months present in the batch are read and rewritten; the new
-    month versions and ``extra_entries`` are committed together.
+    Every ``fold_every`` batches the changes since the last time are merged
+    into the months they touch. All of it and ``extra_entries`` are committed
+    together.
     """
     if batch_id in store.committed_batches(table):
         return False
-    columns = candidates.columns
     keyed = candidates.withColumn(MONTH, month_of(F.col("metric_date")))
-    months = sorted(r[0] for r in keyed.select(MONTH).distinct().collect())
-    entries = list(extra_entries or [])
-    if months:
-        current = store.read(table)
-        merged = keyed
-        if current is not None:
-            stored = current.where(F.col(MONTH).isin(months)).select(*columns, MONTH)
-            merged = stored.unionByName(keyed)
-        merged = newest_version(merged, order=order)
-        # Files per month follow its volume: adaptive execution splits what
-        # is larger than its advisory size. Rows are sorted by person and
-        # date, so a later read skips row groups by their statistics.
-        laid_out = merged.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "user_id", "metric_date")
-        path = store.write(laid_out, table, partition_by=[MONTH])
-        entries += [(table, f"{MONTH}={m}", path, batch_id) for m in months]
-    else:
-        # An empty batch still records its number, so it is not replayed.
-        entries.append((table, f"empty-batch-{batch_id}", "", batch_id))
+    path = store.write(keyed.sortWithinPartitions("user_id", "metric_date"), table)
+    part = f"{CHANGES}{batch_id}"
+    entries = [*(extra_entries or []), (table, part, path, batch_id)]
+    pending = {**_changes(store, table), part: path}
+    if len(pending) >= fold_every:
+        entries = [entry for entry in entries if entry[:2] != (table, part)]
+        entries += [(table, folded, "", batch_id) for folded in pending]
+        entries += _fold(store, table, list(pending.values()), batch_id, order)
     store.commit(entries)
     return True
 
 
+def _fold(store: VersionedStore, table: str, paths: list[str], batch_id: int, order) -> list[tuple]:
+    """Write the months that the changes touch anew; returns their entries."""
+    changes = store.spark.read.parquet(*paths)
+    months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
+    if not months:
+        return []
+    base = store.read(table, only=lambda part: part.split("=")[-1] in months)
+    merged = changes if base is None else base.select(*changes.columns).unionByName(changes)
+    # Files per month follow its volume: adaptive execution splits what is
+    # larger than its advisory size. Rows are sorted by person and date, so a
+    # later read skips row groups by their statistics.
+    laid_out = newest_version(merged, order=order).hint("rebalance", MONTH)
+    path = store.write(
+        laid_out.sortWithinPartitions(MONTH, "user_id", "metric_date"), table, partition_by=[MONTH]
+    )
+    return [(table, f"{MONTH}={month}", path, batch_id) for month in months]
+
+
 def upsert_day_records(store: VersionedStore, records: DataFrame, workout_kinds: DataFrame, batch_id: int) -> bool:
     """Merge one batch of received day records and quarantine its rejects."""
     if batch_id in store.committed_batches(CURATED_TABLE):
@@ -86,9 +105,14 @@ def upsert_day_records(store: VersionedStore, records: DataFrame, workout_kinds:
     )
 
 
-def read_curated(store: VersionedStore, table: str = CURATED_TABLE, columns=CURATED_COLUMNS) -> DataFrame | None:
+def read_curated(store: VersionedStore, table: str = CURATED_TABLE, columns=CURATED_COLUMNS,
+                 order=None) -> DataFrame | None:
+    """The newest version of every day. Without changes that wait to be folded
+    in, the stored months are just that."""
     current = store.read(table)
-    return None if current is None else current.select(*columns)
+    if current is None:
+        return None
+    return (newest_version(current, order=order) if _changes(store, table) else current).select(*columns)
 
 
 def read_quarantine(store: VersionedStore) -> DataFrame | None:

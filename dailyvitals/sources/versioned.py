@@ -12,6 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +48,8 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commit_log = f"{self.root}/_commits"
+        self._log_files: set[str] = set()
+        self._log_rows: list = []
 
     def new_path(self, table: str) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -77,14 +82,19 @@ class VersionedStore:
         return path
 
     def commits(self) -> list:
-        """The commit log rows (small: one per committed version)."""
+        """The commit log rows, one per committed version. Log files never
+        change, so each is read once and a call costs what was added since."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
         except Exception as err:  # no commit yet
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return []
             raise
-        return log.collect()
+        new = sorted({unquote(file) for file in log.inputFiles()} - self._log_files)
+        if new:
+            self._log_rows += self.spark.read.schema(COMMIT_SCHEMA).parquet(*new).collect()
+            self._log_files.update(new)
+        return self._log_rows
 
     def current_parts(self, table: str) -> dict[str, tuple[str, int | None]]:
         """``part -> (path, batch)`` of the newest commit of each part."""
@@ -101,31 +111,29 @@ class VersionedStore:
     def committed_batches(self, table: str) -> set[int]:
         return {row.batch for row in self.commits() if row.table == table and row.batch is not None}
 
-    def read(self, table: str, schema=None, fmt: str = "parquet", **options) -> DataFrame | None:
-        """The current content of ``table``, or None when never committed."""
-        parts = self.current_parts(table)
-        if not parts:
-            return None
-        frames = []
-        for part, (path, _) in sorted(parts.items()):
-            if not path:
+    def read(self, table: str, schema=None, fmt: str = "parquet",
+             only: Callable[[str], bool] = lambda part: True, **options) -> DataFrame | None:
+        """The current content of ``table``, or None when never committed;
+        ``only`` picks parts by name. Parts of one version folder, and all
+        whole folders, are read by one scan each."""
+        whole: list[str] = []
+        partitions: dict[str, list[str]] = {}
+        for part, (path, _) in sorted(self.current_parts(table).items()):
+            if not path or not only(part):
                 continue
-            reader = self.spark.read.format(fmt).options(**options)
-            if schema is not None:
-                reader = reader.schema(schema)
             if "=" in part:
-                column, value = part.split("=", 1)
-                frame = reader.option("basePath", path).load(f"{path}/{part}")
-                frame = frame.withColumn(column, F.lit(value)) if column not in frame.columns else frame
+                partitions.setdefault(path, []).append(f"{path}/{part}")
             else:
-                frame = reader.load(path)
-            frames.append(frame)
-        if not frames:
-            return None
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+                whole.append(path)
+
+        def load(paths: list[str], **extra) -> DataFrame:
+            reader = self.spark.read.format(fmt).options(**options, **extra)
+            return (reader if schema is None else reader.schema(schema)).load(paths)
+
+        frames = [load(paths, basePath=version) for version, paths in partitions.items()]
+        if whole:
+            frames.append(load(whole))
+        return reduce(DataFrame.unionByName, frames) if frames else None
 
 
 def newest_per_key(deltas: DataFrame, keys: list[str], version: str = "batch") -> DataFrame:

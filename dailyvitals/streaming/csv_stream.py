@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dailyvitals.operators import csv_import
 from dailyvitals.operators.curate import newest_version, valid_records
-from dailyvitals.operators.upsert import upsert_candidates
+from dailyvitals.operators.upsert import read_curated, upsert_candidates
 from dailyvitals.sources.schemas import CSV_EXPORTS
 from dailyvitals.sources.versioned import VersionedStore
 
@@ -25,6 +25,8 @@ MERGED_TABLE = "merged_days"
 CSV_QUARANTINE_TABLE = "quarantine_csv_exports"
 # Batch number under which the app records seed the merged table.
 SEED_BATCH = -1
+# Most files that one micro-batch takes up.
+FILES_PER_BATCH = 1000
 
 
 def seed_with_day_records(store: VersionedStore, day_logs: DataFrame, workout_kinds: DataFrame) -> None:
@@ -64,7 +66,7 @@ class CsvExportSink:
 
 
 def start_csv_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-                     day_logs: DataFrame, workout_kinds: DataFrame, files_per_batch: int = 1,
+                     day_logs: DataFrame, workout_kinds: DataFrame, files_per_batch: int = FILES_PER_BATCH,
                      available_now: bool = True) -> StreamingQuery:
     store = VersionedStore(spark, store_dir)
     seed_with_day_records(store, day_logs, workout_kinds)
@@ -77,8 +79,8 @@ def start_csv_stream(spark: SparkSession, source_dir: str, store_dir: str, check
 
 
 def merged_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    current = VersionedStore(spark, store_dir).read(MERGED_TABLE)
-    return None if current is None else current.select(*csv_import.MERGED_COLUMNS)
+    store = VersionedStore(spark, store_dir)
+    return read_curated(store, MERGED_TABLE, csv_import.MERGED_COLUMNS, csv_import.merge_order())
 
 
 def csv_quarantine(spark: SparkSession, store_dir: str) -> DataFrame | None:
@@ -86,7 +88,7 @@ def csv_quarantine(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 
 def import_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str, day_logs: DataFrame,
-                           workout_kinds: DataFrame, files_per_batch: int = 1) -> VersionedStore:
+                           workout_kinds: DataFrame, files_per_batch: int = FILES_PER_BATCH) -> VersionedStore:
     """Process every CSV export file now in ``source_dir`` and stop."""
     query = start_csv_stream(
         spark, source_dir, f"{work_dir}/store", f"{work_dir}/checkpoint", day_logs, workout_kinds,

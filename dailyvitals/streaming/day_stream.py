@@ -37,9 +37,11 @@ from dailyvitals.streaming import views as maintained
 # Maintained views fold their deltas into a new base every this many
 # micro-batches, so reads and storage stay proportional to the view.
 COMPACT_EVERY = 4
+# Most files that one micro-batch takes up.
+FILES_PER_BATCH = 1000
 
 
-def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """``day_logs`` Parquet files arriving in ``source_dir`` as a stream."""
     return (
         spark.readStream.schema(DAY_LOGS)
@@ -105,7 +107,7 @@ class DayLogSink:
                     entry = maintained.compact(store, maintained.POPULATION_DAILY_TABLE, ["metric_date"], batch_id - 1)
                     if entry:
                         entries.append(entry)
-            # The curated months and every delta of this batch become
+            # The curated changes and every delta of this batch become
             # current in one commit.
             upsert_candidates(store, candidates, batch_id, extra_entries=entries)
         finally:
@@ -116,16 +118,16 @@ def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFram
     """The touched people's days as they will be after merging
     ``candidates``, without writing them: stored rows plus candidates,
     newest version per day, cut from their lineage."""
-    current = read_curated(store)
+    current = store.read(CURATED_TABLE)
     if current is None:
         return newest_version(candidates).checkpoint(eager=True)
-    stored_touched = restrict_to_keys(current, touched, "user_id")
+    stored_touched = restrict_to_keys(current.select(*candidates.columns), touched, "user_id")
     return newest_version(stored_touched.unionByName(candidates)).checkpoint(eager=True)
 
 
 def start_day_log_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                          workout_kinds: DataFrame, views=(), uploads: DataFrame | None = None,
-                         population: bool = False, files_per_batch: int = 1,
+                         population: bool = False, files_per_batch: int = FILES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it processes every
     file present and stops."""
@@ -151,7 +153,7 @@ def curated_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 def ingest_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str, workout_kinds: DataFrame,
                            views=(), uploads: DataFrame | None = None, population: bool = False,
-                           files_per_batch: int = 1) -> VersionedStore:
+                           files_per_batch: int = FILES_PER_BATCH) -> VersionedStore:
     """Process every file now in ``source_dir`` and stop. Calling it again
     with the same ``work_dir`` resumes from the stream checkpoint."""
     query = start_day_log_stream(

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dailyvitals.operators import upsert
 from dailyvitals.operators.upsert import read_curated
 from dailyvitals.plans import inputs, load, marts
 from dailyvitals.sources.tables import read_table
@@ -61,12 +62,12 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
     for s in slices[:2]:
         spark.read.parquet(s).coalesce(1).write.parquet(f"{source}/{os.path.basename(s)}")
     day_stream.ingest_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, kinds,
-                                      views=["daily_health_summary"])
+                                      views=["daily_health_summary"], files_per_batch=1)
     # The rest arrives; a restart with the same folders picks up from there.
     for s in slices[2:]:
         spark.read.parquet(s).coalesce(1).write.parquet(f"{source}/{os.path.basename(s)}")
     store = day_stream.ingest_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, kinds,
-                                              views=["daily_health_summary"])
+                                              views=["daily_health_summary"], files_per_batch=1)
     assert rows_of_spark(read_curated(store)) == rows_of_spark(marts.ingest_day_logs(spark, small))
     assert rows_of_spark(maintained.DAILY_SUMMARY.read(store)) == rows_of_spark(
         marts.daily_health_summary(spark, small))
@@ -76,7 +77,7 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
         rows_of_spark(marts.quarantine_day_logs(spark, small)))
     # Running again with nothing new changes nothing.
     store = day_stream.ingest_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, kinds,
-                                              views=["daily_health_summary"])
+                                              views=["daily_health_summary"], files_per_batch=1)
     assert rows_of_spark(read_curated(store)) == rows_of_spark(marts.ingest_day_logs(spark, small))
 
 
@@ -103,12 +104,36 @@ def test_csv_stream_processes_each_file_once_across_restarts(spark, small, scrat
     source = f"{scratch}/input"
     exports.where(F.col("export_id") == ids[0]).coalesce(1).write.parquet(f"{source}/slice-0000")
     work = f"{scratch}/work"
-    csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
+    csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds, files_per_batch=1)
     exports.where(F.col("export_id") != ids[0]).coalesce(1).write.parquet(f"{source}/slice-0001")
-    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
-    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds)
+    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds, files_per_batch=1)
+    store = csv_stream.import_until_caught_up(spark, f"{source}/slice-*/*.parquet", work, logs, kinds, files_per_batch=1)
     expected = merge_csv_imports(curated_days(logs, kinds), import_csv_exports(exports, kinds))
     assert rows_of_spark(csv_stream.merged_table(spark, store.root)) == rows_of_spark(expected)
     quarantined = csv_stream.csv_quarantine(spark, store.root)
     from dailyvitals.operators.csv_import import quarantine_csv_exports
     assert rows_of_spark(quarantined) == rows_of_spark(quarantine_csv_exports(exports))
+
+
+def test_folded_changes_give_the_same_days(spark, small, scratch):
+    logs, kinds = inputs.day_logs(spark, small), inputs.workout_kinds(spark, small)
+    store = VersionedStore(spark, scratch)
+    previous = F.lit("1970-01-01").cast("timestamp")
+    waiting = []
+    for batch_id, cut in enumerate(load.default_cuts(logs, batches=5), start=1):
+        batch = logs.where((F.col("received_at") > previous) & (F.col("received_at") <= F.lit(cut)))
+        upsert.upsert_candidates(store, upsert.batch_candidates(batch, kinds), batch_id, fold_every=2)
+        waiting.append(sum(bool(path) and "=" not in part for part, (path, _) in store.current_parts("curated_days").items()))
+        previous = F.lit(cut)
+    assert waiting == [1, 0, 1, 0, 1]
+    assert rows_of_spark(read_curated(store)) == rows_of_spark(inputs.curated(spark, small))
+
+
+def test_a_batch_reads_only_new_log_files(spark, scratch):
+    store = VersionedStore(spark, f"{scratch}/a store")
+    for rows in range(1, 4):
+        store.publish(spark.range(rows), "t")
+        assert store.read("t").count() == rows
+    seen = len(store._log_files)
+    VersionedStore(spark, store.root).publish(spark.range(9), "t")
+    assert store.read("t").count() == 9 and len(store._log_files) > seen
