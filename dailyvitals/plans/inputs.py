@@ -11,8 +11,10 @@ from dailyvitals.functions.calendar import utc_date
 from dailyvitals.operators.curate import curated_days, valid_records
 from dailyvitals.operators.daily import daily_health_summary
 from dailyvitals.operators.staging import stage_metrics
+from dailyvitals.operators.upsert import read_curated
 from dailyvitals.session import session_time_zone
 from dailyvitals.sources.tables import read_table
+from dailyvitals.sources.versioned import VersionedStore
 
 
 def day_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -23,8 +25,16 @@ def workout_kinds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "workout_kinds")
 
 
+def stored_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """The curated days that an earlier load stored under ``root``, if any."""
+    return read_curated(VersionedStore(spark, root))
+
+
 def curated(spark: SparkSession, root: str) -> DataFrame:
-    return curated_days(day_logs(spark, root), workout_kinds(spark, root))
+    """The curated days: the stored ones when ``root`` is the folder of an
+    earlier load, else cleaned from the raw records in it."""
+    stored = stored_days(spark, root)
+    return curated_days(day_logs(spark, root), workout_kinds(spark, root)) if stored is None else stored
 
 
 def staged(spark: SparkSession, root: str) -> DataFrame:
@@ -42,15 +52,19 @@ def latest_logged_day(records: DataFrame) -> Column:
     It equals the latest such curated day without the de-duplication, so it
     costs one pruned scan of three columns.
     """
-    arrived = utc_date(F.col("received_at"), session_time_zone(records.sparkSession))
-    dated = valid_records(records.select("user_id", "date", "received_at"))
+    return _latest_arrived(valid_records(records.select("user_id", "date", "received_at")))
+
+
+def _latest_arrived(dated: DataFrame) -> Column:
+    arrived = utc_date(F.col("received_at"), session_time_zone(dated.sparkSession))
     return dated.where(F.col("metric_date") <= arrived).select(F.max("metric_date")).scalar()
 
 
 def resolve_as_of(spark: SparkSession, root: str, as_of) -> Column:
     """``as_of`` as a date Column; the latest logged day when omitted."""
     if as_of is None:
-        return latest_logged_day(day_logs(spark, root))
+        stored = stored_days(spark, root)
+        return latest_logged_day(day_logs(spark, root)) if stored is None else _latest_arrived(stored)
     if isinstance(as_of, Column):
         return as_of
     if isinstance(as_of, (dt.date, dt.datetime)):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import correlations, profiling, recommendations, records, weekly
-from dailyvitals.operators.curate import rejected_records
+from dailyvitals.operators.curate import curated_days, rejected_records
 from dailyvitals.operators.staging import workout_days as workout_days_op
 from dailyvitals.plans import inputs
 from dailyvitals.plans.stored import store_tables
@@ -16,12 +16,20 @@ from dailyvitals.session import new_run_folder
 def ingest_day_logs(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Replace the stored curated days and the quarantine, and return the
     curated days: the newest valid version per person and day. The table
-    ``load_report`` beside them counts records read, rejected and loaded."""
+    ``load_report`` beside them counts records read, rejected and loaded.
+
+    The days are stored in order of date, so that a report on recent days
+    skips the files of all others."""
     logs = inputs.day_logs(spark, root)
+    days = curated_days(logs, inputs.workout_kinds(spark, root))
+    by_date = ["metric_date", "user_id"]
     store_dir = store_dir or new_run_folder(spark, "ingest")
     tables = store_tables(
         spark,
-        {"curated_days": inputs.curated(spark, root), "quarantine_day_logs": rejected_records(logs)},
+        {
+            "curated_days": days.repartitionByRange(*by_date).sortWithinPartitions(*by_date),
+            "quarantine_day_logs": rejected_records(logs),
+        },
         store_dir,
     )
     counts = spark.range(1).select(

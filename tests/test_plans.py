@@ -60,3 +60,13 @@ def test_no_single_partition_exchange(spark, small):
                 reports.today_snapshot, analysis.calendar_features, analysis.workout_streaks):
         plan = plan_of(job(spark, small))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_reports_read_the_stored_days(spark, small, scratch):
+    marts.ingest_day_logs(spark, small, scratch)
+    for job in (marts.workout_recommendations, marts.personal_records):
+        stored, raw = (sorted(map(repr, job(spark, folder).collect())) for folder in (scratch, small))
+        assert stored == raw
+    report = marts.workout_recommendations(spark, scratch, as_of="2024-12-01")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(metric_date,2024-09-02)" in plan and "steps" not in plan
