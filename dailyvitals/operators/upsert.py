@@ -46,9 +46,10 @@ def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
 
 
 def _changes(store: VersionedStore, table: str) -> dict[str, str]:
-    """Part name -> path of the batches that are not folded in yet."""
+    """Part name -> path of what is not stored by month yet: batches, and a
+    table that a full load wrote."""
     parts = store.current_parts(table)
-    return {part: path for part, (path, _) in parts.items() if part.startswith(CHANGES) and path}
+    return {part: path for part, (path, _) in parts.items() if "=" not in part and path}
 
 
 def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: int,
@@ -63,8 +64,7 @@ def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: in
     """
     if batch_id in store.committed_batches(table):
         return False
-    keyed = candidates.withColumn(MONTH, month_of(F.col("metric_date")))
-    path = store.write(keyed.sortWithinPartitions("user_id", "metric_date"), table)
+    path = store.write(candidates.sortWithinPartitions("user_id", "metric_date"), table)
     part = f"{CHANGES}{batch_id}"
     entries = [*(extra_entries or []), (table, part, path, batch_id)]
     pending = {**_changes(store, table), part: path}
@@ -78,7 +78,7 @@ def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: in
 
 def _fold(store: VersionedStore, table: str, paths: list[str], batch_id: int, order) -> list[tuple]:
     """Write the months that the changes touch anew; returns their entries."""
-    changes = store.spark.read.parquet(*paths)
+    changes = store.spark.read.parquet(*paths).withColumn(MONTH, month_of(F.col("metric_date")))
     months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
     if not months:
         return []
@@ -107,12 +107,14 @@ def upsert_day_records(store: VersionedStore, records: DataFrame, workout_kinds:
 
 def read_curated(store: VersionedStore, table: str = CURATED_TABLE, columns=CURATED_COLUMNS,
                  order=None) -> DataFrame | None:
-    """The newest version of every day. Without changes that wait to be folded
-    in, the stored months are just that."""
+    """The newest version of every day. One batch alone, a full load and the
+    stored months hold no other; several of them together may."""
     current = store.read(table)
     if current is None:
         return None
-    return (newest_version(current, order=order) if _changes(store, table) else current).select(*columns)
+    live = [part for part, (path, _) in store.current_parts(table).items() if path]
+    several = len(live) > 1 and _changes(store, table)
+    return (newest_version(current, order=order) if several else current).select(*columns)
 
 
 def read_quarantine(store: VersionedStore) -> DataFrame | None:

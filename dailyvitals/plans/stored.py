@@ -27,7 +27,7 @@ class Run:
         return self.tables[name]
 
     def commit(self) -> None:
-        self.store.commit([(name, "", path, None) for name, path in self._paths.items()])
+        self.store.replace(self._paths)
 
 
 def store_tables(

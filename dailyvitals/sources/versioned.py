@@ -78,9 +78,17 @@ class VersionedStore:
 
     def publish(self, df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
         path = self.write(df, table, fmt, **options)
-        self.commit([(table, "", path, None)])
+        self.replace({table: path})
         return path
 
+    def replace(self, paths: dict[str, str]) -> None:
+        """Make each path the whole content of its table, in one commit."""
+        pieces = [
+            (table, part, "", None) for table in paths
+            for part, (path, _) in self.current_parts(table).items() if part and path
+        ]
+        self.commit([(table, "", path, None) for table, path in paths.items()] + pieces)
+
     def commits(self) -> list:
         """The commit log rows, one per committed version. Log files never
         change, so each is read once and a call costs what was added since."""
@@ -133,7 +141,7 @@ class VersionedStore:
         frames = [load(paths, basePath=version) for version, paths in partitions.items()]
         if whole:
             frames.append(load(whole))
-        return reduce(DataFrame.unionByName, frames) if frames else None
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames) if frames else None
 
 
 def newest_per_key(deltas: DataFrame, keys: list[str], version: str = "batch") -> DataFrame:

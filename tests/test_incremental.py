@@ -137,3 +137,18 @@ def test_a_batch_reads_only_new_log_files(spark, scratch):
     seen = len(store._log_files)
     VersionedStore(spark, store.root).publish(spark.range(9), "t")
     assert store.read("t").count() == 9 and len(store._log_files) > seen
+
+
+@pytest.mark.parametrize("fold_every", [2, 8])
+def test_full_and_incremental_loads_share_a_table(spark, small, scratch, fold_every):
+    """A batch adds to a full load, and a full load replaces all batches."""
+    logs, kinds = inputs.day_logs(spark, small), inputs.workout_kinds(spark, small)
+    store = VersionedStore(spark, scratch)
+    cut = F.lit(load.default_cuts(logs, batches=2)[0])
+    store.publish(upsert.batch_candidates(logs.where(F.col("received_at") <= cut), kinds), "curated_days")
+    later = upsert.batch_candidates(logs.where(F.col("received_at") > cut), kinds)
+    upsert.upsert_candidates(store, later, 1, fold_every=fold_every)
+    expected = rows_of_spark(inputs.curated(spark, small))
+    assert rows_of_spark(read_curated(store)) == expected
+    marts.ingest_day_logs(spark, small, scratch)
+    assert rows_of_spark(read_curated(VersionedStore(spark, scratch))) == expected
