@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from dailyvitals.llm.vocabulary import (
     BYTE_BPE_PATTERN,
     byte_encoder,
+    encode_text,
     small_batches,
     vocabulary_path,
 )
@@ -177,7 +178,7 @@ def _scan_chunks(
 
 
 def _encode(text: str, ranks_path: str) -> bytes:
-    return np.asarray(byte_encoder(ranks_path).encode_ordinary(text), "<u4").tobytes()
+    return np.asarray(encode_text(text, ranks_path), "<u4").tobytes()
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:

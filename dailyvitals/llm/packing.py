@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from dailyvitals.llm.vocabulary import byte_encoder, small_batches, vocabulary_path
+from dailyvitals.llm.vocabulary import encode_text, small_batches, vocabulary_path
 from dailyvitals.session import new_run_folder
 
 SEQUENCE_TOKENS = 1024
@@ -203,13 +203,12 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 def _cut_rows(
     batches: Iterator[pa.RecordBatch], ranks_path: str, capacity: int, separator: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = byte_encoder(ranks_path, SPECIALS)
     seen = [0] * (capacity + 1)
     for batch in small_batches(batches):
         rows = []
         columns = (batch.column(name).to_pylist() for name in ("doc_id", "text", "task"))
         for doc_id, text, task in zip(*columns):
-            ids = np.array([*encoder.encode(text, allowed_special="all"), separator], "<u4")
+            ids = np.array([*encode_text(text, ranks_path, SPECIALS), separator], "<u4")
             start = 0
             end = len(ids) % capacity or capacity
             piece = 0

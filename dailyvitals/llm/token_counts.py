@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from dailyvitals.llm.vocabulary import small_batches, vocabulary_path
+from dailyvitals.llm.vocabulary import WHITE_SPACE, small_batches, vocabulary_path
 
 TOKEN_LIMIT = 2048
 # Words and token pairs remembered per Python worker; beyond that the oldest
@@ -95,7 +95,7 @@ class PrefixCounter:
         """Ends of all prefixes that add a character to a word, and the exact
         token count of the text cut there. Between two ends the count stays.
         Positions are those of the normalised text."""
-        text = re.sub(r"\s", " ", "".join(map(str.lower, unicodedata.normalize("NFC", text))))
+        text = re.sub(f"[{WHITE_SPACE}]", " ", "".join(map(str.lower, unicodedata.normalize("NFC", text))))
         ends, counts, before = [], [], 0
         for match in self.words.finditer(text):
             word = match[0]
@@ -196,15 +196,14 @@ _BEYOND_LATIN = re.compile("[^\\x00-\\u024f]")
 
 
 def _latin_pattern() -> str:
-    """WORD_PATTERN with its letter and number classes as character ranges.
+    """WORD_PATTERN with its letter, number and space classes as character ranges.
     The dot that lower-casing U+0130 leaves behind is a mark, not a letter."""
-    classes = {}
+    pattern = WORD_PATTERN.replace(r"\s", WHITE_SPACE)
     for name in ("L", "N"):
         members = regex.compile(rf"\p{{{name}}}")
-        classes[name] = "".join(
-            f"\\u{code:04x}" for code in range(0x250) if members.match(chr(code))
-        )
-    return WORD_PATTERN.replace(r"\p{L}", classes["L"]).replace(r"\p{N}", classes["N"])
+        found = "".join(f"\\u{code:04x}" for code in range(0x250) if members.match(chr(code)))
+        pattern = pattern.replace(rf"\p{{{name}}}", found)
+    return pattern
 
 
 @lru_cache(maxsize=2)

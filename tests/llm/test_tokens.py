@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from dailyvitals.llm import byte_bpe, packing, token_counts
-from dailyvitals.llm.vocabulary import byte_encoder, vocabulary_path
+from dailyvitals.llm.vocabulary import LONG_SPACE, byte_encoder, encode_text, vocabulary_path
 
 RANKS = vocabulary_path("byte_bpe_50k.tiktoken")
 WORDS = vocabulary_path("word_bpe_49k.json")
@@ -48,6 +48,19 @@ def test_decoding_returns_the_text(texts):
     assert all(got[n] == (text or "") for n, text in enumerate(TEXTS))
 
 
+@pytest.mark.parametrize("after", ["", "x", "!", "<|endoftext|>", "\x1c"])
+@pytest.mark.parametrize("specials", [(), packing.SPECIALS])
+def test_long_white_space_is_encoded_like_any_other(after, specials):
+    text = "It's" + " \n" * LONG_SPACE + after + " and\u3000" + "\t" * LONG_SPACE + "end"
+    encoder = byte_encoder(RANKS, specials)
+    assert encode_text(text, RANKS, specials) == encoder.encode(text, allowed_special="all", disallowed_special=())
+
+
+def test_white_space_of_any_length_is_encoded():
+    text = " " * 3_000_000 + "end"
+    assert byte_encoder(RANKS).decode(encode_text(text, RANKS)) == text
+
+
 def test_token_counts_equal_the_library(texts):
     library = Tokenizer.from_file(WORDS)
     for row in token_counts.count_tokens(texts, WORDS, limit=100).collect():
@@ -69,7 +82,7 @@ def test_prefix_table_gives_every_truncation(spark):
 def test_counts_of_random_texts():
     random.seed(3)
     counter, library = token_counts.PrefixCounter(WORDS), Tokenizer.from_file(WORDS)
-    signs = "abcdeinrstéÉİß's't \t\n12½ΣςÅ日🎉!?Ǆकि"
+    signs = "abcdeinrstéÉİß's't \t\n\x1c\x1f\x8512½ΣςÅ日🎉!?Ǆकि"
     for _ in range(3000):
         text = "".join(random.choices(signs, k=random.randint(0, 20)))
         assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
