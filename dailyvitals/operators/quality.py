@@ -149,24 +149,27 @@ def workout_type_mix(staged: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_uploads(uploads: DataFrame, day_logs: DataFrame) -> DataFrame:
-    """Per sync session: records declared, arrived, repeated and rejected.
-
-    Two aggregates instead of distinct counts: first one row per upload
-    and record (copies collapse map-side), then one row per upload.
-    """
-    per_record = with_metric_date(day_logs.select("upload_id", "log_id", "user_id", "date")).groupBy(
+def record_deliveries(day_logs: DataFrame) -> DataFrame:
+    """One row per upload and record: how many copies came (they collapse
+    map-side) and whether the load rejects it."""
+    return with_metric_date(day_logs.select("upload_id", "log_id", "user_id", "date")).groupBy(
         "upload_id", "log_id"
-    ).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first(~is_valid()).alias("_rejected"),
-    )
-    per_upload = per_record.groupBy("upload_id").agg(
+    ).agg(F.count(F.lit(1)).alias("copies"), F.first(~is_valid()).alias("rejected"))
+
+
+def count_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per upload: records received, repeated and rejected."""
+    return deliveries.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows_received"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_deliveries"),
-        F.count_if("_rejected").alias("rows_rejected"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_deliveries"),
+        F.count_if("rejected").alias("rows_rejected"),
     )
-    joined = uploads.select("upload_id", "user_id", "status", "rows_sent").join(per_upload, "upload_id", "left")
+
+
+def reconcile_counts(uploads: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every sync session with the counts of what it delivered, zeros if none,
+    and whether it declared another number of records."""
+    joined = uploads.select("upload_id", "user_id", "status", "rows_sent").join(counts, "upload_id", "left")
     received = F.coalesce(F.col("rows_received"), F.lit(0)).cast("long")
     return joined.select(
         "upload_id",
@@ -180,6 +183,11 @@ def reconcile_uploads(uploads: DataFrame, day_logs: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_uploads(uploads: DataFrame, day_logs: DataFrame) -> DataFrame:
+    """Per sync session: records declared, arrived, repeated and rejected."""
+    return reconcile_counts(uploads, count_deliveries(record_deliveries(day_logs)))
+
+
 def _quality_sql():
     from dailyvitals.functions.sql_text import sql_mean_long
     from dailyvitals.operators.staging import STAGED_DAYS_CTES

@@ -54,7 +54,7 @@ class DayLogSink:
     """``foreachBatch`` target: merge the batch, quarantine its rejects,
     and refresh the requested maintained views, all committed together."""
 
-    def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), uploads: DataFrame | None = None,
+    def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), upload_counts: bool = False,
                  population: bool = False, compact_every: int = COMPACT_EVERY):
         self.store = store
         self.compact_every = compact_every
@@ -64,7 +64,7 @@ class DayLogSink:
             # Population sums are updated from the old and new summary rows
             # of the touched people, so the summary is maintained as well.
             self.views.append(maintained.DAILY_SUMMARY)
-        self.uploads = uploads
+        self.upload_counts = upload_counts
         self.population = population
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -75,8 +75,8 @@ class DayLogSink:
         try:
             rejected_path = store.write(rejected_records(batch), QUARANTINE_TABLE)
             entries = [(QUARANTINE_TABLE, f"batch-{batch_id}", rejected_path, batch_id)]
-            if self.uploads is not None:
-                entries += maintained.refresh_upload_counts(store, self.uploads, batch, batch_id)
+            if self.upload_counts:
+                entries += maintained.refresh_upload_counts(store, batch, batch_id)
             candidates = batch_candidates(batch, self.workout_kinds).checkpoint(eager=True)
             if self.views:
                 touched = candidates.select("user_id").distinct()
@@ -126,12 +126,12 @@ def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFram
 
 
 def start_day_log_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-                         workout_kinds: DataFrame, views=(), uploads: DataFrame | None = None,
+                         workout_kinds: DataFrame, views=(), upload_counts: bool = False,
                          population: bool = False, files_per_batch: int = FILES_PER_BATCH,
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it processes every
     file present and stops."""
-    sink = DayLogSink(VersionedStore(spark, store_dir), workout_kinds, views, uploads, population)
+    sink = DayLogSink(VersionedStore(spark, store_dir), workout_kinds, views, upload_counts, population)
     writer = (
         day_log_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(sink)
@@ -152,13 +152,13 @@ def curated_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 
 def ingest_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str, workout_kinds: DataFrame,
-                           views=(), uploads: DataFrame | None = None, population: bool = False,
+                           views=(), upload_counts: bool = False, population: bool = False,
                            files_per_batch: int = FILES_PER_BATCH) -> VersionedStore:
     """Process every file now in ``source_dir`` and stop. Calling it again
     with the same ``work_dir`` resumes from the stream checkpoint."""
     query = start_day_log_stream(
         spark, source_dir, f"{work_dir}/store", f"{work_dir}/checkpoint", workout_kinds,
-        views=views, uploads=uploads, population=population, files_per_batch=files_per_batch,
+        views=views, upload_counts=upload_counts, population=population, files_per_batch=files_per_batch,
     )
     run_to_end(query)
     return VersionedStore(spark, f"{work_dir}/store")

@@ -15,14 +15,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import daily_health_summary
 from dailyvitals.functions.numeric import MEAN_DECIMALS, scaled_units
 from dailyvitals.operators.lookup import restrict_to_keys
-from dailyvitals.operators.quality import reconcile_uploads
+from dailyvitals.operators.quality import count_deliveries, reconcile_counts, record_deliveries
 from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.sources.versioned import VersionedStore, newest_per_key
 
@@ -140,41 +140,43 @@ def population_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-RECONCILE_TABLE = "upload_counts"
+SESSIONS_TABLE = "upload_sessions"
+COUNTS_TABLE = "upload_counts"
 RECEIVED_TABLE = "received_records"
 
 
-def refresh_upload_counts(store: VersionedStore, uploads: DataFrame, batch: DataFrame, batch_id: int):
-    """Append the raw batch to the received-records log and recompute the
-    counts of the uploads it touched from every delivery so far."""
-    received_path = store.write(batch.sortWithinPartitions("upload_id"), RECEIVED_TABLE)
-    entry = (RECEIVED_TABLE, f"batch-{batch_id}", received_path, batch_id)
-    received = store.read(RECEIVED_TABLE)
-    current = batch.sparkSession.read.parquet(received_path)
-    if received is None:
-        received = current
-    else:
-        received = received.unionByName(current)
-    touched = batch.select("upload_id").distinct()
-    counts = reconcile_uploads(
-        restrict_to_keys(uploads, touched, "upload_id"),
-        restrict_to_keys(received, touched, "upload_id"),
-    ).withColumn("batch", F.lit(batch_id).cast("long"))
-    path = store.write(counts, RECONCILE_TABLE)
-    return [entry, (RECONCILE_TABLE, f"batch-{batch_id}", path, batch_id)]
-
-
-def read_upload_reconcile(store: VersionedStore, uploads: DataFrame) -> DataFrame:
-    """Every upload, with the latest counts of those that received records
-    and zeros for the others."""
-    deltas = store.read(RECONCILE_TABLE)
-    base = reconcile_uploads(uploads, uploads.sparkSession.createDataFrame(
-        [], "upload_id bigint, log_id bigint, user_id bigint, date string"))
+def refresh_upload_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> list[tuple]:
+    """Add what the batch delivered to the log of received records, which has
+    a short row per upload and record, and count the uploads it touched from
+    every delivery so far. Their sessions need not be known yet."""
+    path = store.write(record_deliveries(batch).sortWithinPartitions("upload_id"), RECEIVED_TABLE)
+    deliveries = store.spark.read.parquet(path)
+    earlier = store.read(RECEIVED_TABLE)
+    if earlier is not None:
+        touched = deliveries.select("upload_id").distinct()
+        deliveries = (
+            restrict_to_keys(earlier, touched, "upload_id")
+            .unionByName(deliveries)
+            .groupBy("upload_id", "log_id")
+            .agg(F.sum("copies").alias("copies"), F.max("rejected").alias("rejected"))
+        )
+    counts = count_deliveries(deliveries).withColumn("batch", F.lit(batch_id).cast("long"))
+    return [
+        (RECEIVED_TABLE, f"batch-{batch_id}", path, batch_id),
+        (COUNTS_TABLE, f"batch-{batch_id}", store.write(counts, COUNTS_TABLE), batch_id),
+    ]
+
+
+def read_upload_reconcile(store: VersionedStore) -> DataFrame | None:
+    """Every session that has come, with the latest counts of its records."""
+    sessions, deltas = store.read(SESSIONS_TABLE), store.read(COUNTS_TABLE)
+    if sessions is None:
+        return None
     if deltas is None:
-        return base
-    latest = newest_per_key(deltas, ["upload_id"])
-    untouched = base.join(latest.select("upload_id"), "upload_id", "left_anti")
-    return latest.select(*base.columns).unionByName(untouched)
+        deltas = store.spark.createDataFrame(
+            [], "upload_id long, rows_received long, repeated_deliveries long, rows_rejected long, batch long"
+        )
+    return reconcile_counts(sessions, newest_per_key(deltas, ["upload_id"]))
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
@@ -218,11 +220,8 @@ def compact(store: VersionedStore, name: str, keys: list[str], batch_id: int):
     rows = read_with_versions(store, name)
     if rows is None:
         return None
-    w_keys = keys
-    from pyspark.sql import Window
-
     latest = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*w_keys).orderBy(F.col("batch").desc()))
+        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch").desc()))
     ).where("_rank = 1").drop("_rank")
     path = store.write(latest, name)
     return (name, BASE_PART, path, batch_id)

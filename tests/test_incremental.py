@@ -1,6 +1,7 @@
 """Incremental and streaming loads: resume after a stop, replay safely,
 and end equal to the full load."""
 
+import datetime as dt
 import glob
 import os
 
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 from dailyvitals.operators import upsert
 from dailyvitals.operators.upsert import read_curated
 from dailyvitals.plans import inputs, load, marts
+from dailyvitals.sources.schemas import DAY_LOGS, UPLOADS, WORKOUT_KINDS
 from dailyvitals.sources.tables import read_table
 from dailyvitals.sources.versioned import VersionedStore
-from dailyvitals.streaming import day_stream
+from dailyvitals.streaming import day_stream, upload_stream
 from dailyvitals.streaming import views as maintained
 from tests.compare import rows_of_spark
 
+AT = dt.datetime(2024, 1, 2)
+
 
 def test_upsert_resumes_and_replays(spark, small, scratch):
     logs = inputs.day_logs(spark, small)
@@ -81,6 +85,32 @@ def test_stream_restarts_without_loss_or_double_counting(spark, small, scratch):
     assert rows_of_spark(read_curated(store)) == rows_of_spark(marts.ingest_day_logs(spark, small))
 
 
+def test_sessions_and_their_records_may_come_in_any_order(spark, scratch):
+    """Made-up sessions: one before its records, one after, one without any."""
+    def session(upload_id, sent):
+        return (upload_id, 7, "app", AT, None, "complete", sent)
+
+    def record(log_id, upload_id, user_id=7, date="2024-01-01"):
+        values = {"log_id": log_id, "upload_id": upload_id, "user_id": user_id, "date": date, "received_at": AT}
+        return tuple(values.get(name) for name in DAY_LOGS.names)
+
+    def arrive(sessions, records):
+        number = len(glob.glob(f"{scratch}/in/*"))
+        spark.createDataFrame(sessions, UPLOADS).write.parquet(f"{scratch}/in/uploads-{number}")
+        spark.createDataFrame(records, DAY_LOGS).write.parquet(f"{scratch}/in/logs-{number}")
+        day_stream.ingest_until_caught_up(
+            spark, f"{scratch}/in/logs-*/*.parquet", f"{scratch}/work", kinds, upload_counts=True)
+        store = upload_stream.ingest_until_caught_up(spark, f"{scratch}/in/uploads-*/*.parquet", f"{scratch}/work")
+        return {r[0]: tuple(r)[3:] for r in maintained.read_upload_reconcile(store).collect()}
+
+    kinds = spark.createDataFrame([], WORKOUT_KINDS)
+    first = arrive([session(1, 3), session(3, 0)], [record(10, 1), record(20, 2), record(20, 2)])
+    assert first == {1: (3, 1, 0, 0, True), 3: (0, 0, 0, 0, False)}
+    # A copy of a record from before, a rejected record, and the late session.
+    second = arrive([session(2, 1)], [record(10, 1), record(11, 1, user_id=None), record(12, 1, date="soon")])
+    assert second == {1: (3, 3, 1, 2, False), 2: (1, 1, 1, 0, False), 3: (0, 0, 0, 0, False)}
+
+
 def test_replayed_batch_is_skipped(spark, small, scratch):
     logs = read_table(spark, small, "day_logs")
     kinds = read_table(spark, small, "workout_kinds")
