@@ -26,8 +26,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group.
-    Documents without an id cannot be told apart and all stay."""
+    """The document with the smallest id of each near-duplicate group. Rows
+    that repeat an id stay or go together, as one document. Documents without
+    an id cannot be told apart and all stay."""
     groups = simhash.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.where("doc_id is null").unionByName(
