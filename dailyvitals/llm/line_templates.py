@@ -1,8 +1,10 @@
 """Recurring lines across documents, found as log templates.
 
 Lines go down a tree of fixed depth: the number of tokens, then the leading
-tokens, with any token that has a digit taken as a variable field. In a leaf, a
-long line generalises further: what follows the leading tokens is read as four
+tokens, with any token that has a digit taken as a variable field. Where fewer
+than half of the tokens are words, as in rows of a number table, the digits are
+the content, and only the same line counts as recurring. In a leaf, a long line
+of words generalises further: what follows the leading tokens is read as four
 segments, and lines that agree on three of them share a template whose fourth
 is variable. Every line thus has a fixed number of template keys, which Spark
 counts; no task ever compares the lines of a leaf with each other. A template
@@ -29,19 +31,26 @@ LEAST_TOKENS = 3
 LONG_DOCUMENTS = 2
 SHORT_DOCUMENTS = 5
 
+FIXED_SHARE = 0.5
+
 _DIGIT = re.compile(rb"[0-9]")
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def template_keys(line: bytes) -> list[int]:
     """Signed 64-bit keys of the templates a line belongs to. Keys of long
     lines are odd, those of short ones even; very short lines have none."""
-    if _DIGIT.search(line):
-        line = b" ".join(b"<*>" if _DIGIT.search(token) else token for token in line.split())
     tokens = line.split()
     size = len(tokens)
     if size < LEAST_TOKENS:
         return []
     digest = xxhash.xxh3_64_intdigest
+    if _DIGIT.search(line):
+        general = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
+        words = sum(token != b"<*>" and bool(_LETTER.search(token.decode())) for token in general)
+        if words < FIXED_SHARE * size:
+            return [_signed(digest(b" ".join(tokens)) & ~1 | (size >= LONG_LINE))]
+        tokens = general
     if size < LONG_LINE:
         return [_signed(digest(b" ".join(tokens)) & ~1)]
     rest = size - LEADING_TOKENS

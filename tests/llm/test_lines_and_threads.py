@@ -36,6 +36,16 @@ def test_recurring_lines(spark):
     assert line_templates.drop_recurring_lines(frame.limit(0)).count() == 0
 
 
+def test_rows_of_numbers_stay(spark):
+    rows = [
+        (n, f"{n} 45.{n} {n * 7}\n| {n} | - | {n + 3} |\n" + " ".join(["0"] * 12 + [str(n)]) + f"\nPage {n} of our report")
+        for n in range(1, 9)
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame).collect()}
+    assert got == {n: text if n == 1 else text.rsplit("\n", 1)[0] for n, text in rows}
+
+
 def test_threads(spark):
     rows = [
         (1, 0, "user", "How do I bake bread?\nI have flour."),
