@@ -1,15 +1,17 @@
 """Recurring lines across documents, found as log templates.
 
-Lines go down a tree of fixed depth: the number of tokens, then the leading
-tokens, with any token that has a digit taken as a variable field. Where fewer
-than half of the tokens are words, as in rows of a number table, the digits are
-the content, and only the same line counts as recurring. In a leaf, a long line
-of words generalises further: what follows the leading tokens is read as four
-segments, and lines that agree on three of them share a template whose fourth
-is variable. Every line thus has a fixed number of template keys, which Spark
-counts; no task ever compares the lines of a leaf with each other. A template
-found in enough documents stays in the one with the smallest id and is dropped
-from all others.
+A line is told by its tokens: words, or characters in scripts without spaces.
+Tokens with a digit are variable fields, unless fewer than half of the tokens
+are words, as in rows of a number table: there the digits are the content, and
+only the same line counts as recurring.
+
+Other variable words are found among similar lines. Lines of one length that
+agree in a quarter of their tokens meet in a leaf. The leaf counts in how many
+documents each token stands at its position; each line keeps its most frequent
+tokens, and the rest become variable. Long lines are read as a fixed number of
+segments instead of single tokens. All of this is counted by Spark; no task ever
+compares the lines of a leaf with each other. A template found in enough
+documents stays in the one with the smallest id and is dropped from all others.
 """
 
 from __future__ import annotations
@@ -21,67 +23,132 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from dailyvitals.llm.components import stored
 from dailyvitals.llm.vocabulary import small_batches
 
-LEADING_TOKENS = 3
-SEGMENTS = 4
-# Shorter lines have no variable segment and must recur in more documents.
-LONG_LINE = 12
-LEAST_TOKENS = 3
-LONG_DOCUMENTS = 2
-SHORT_DOCUMENTS = 5
-
-FIXED_SHARE = 0.5
-
-_DIGIT = re.compile(rb"[0-9]")
+SEGMENTS = 16
+QUARTERS = 4
+# Least share of words among the tokens, and of words that may not vary.
+WORD_SHARE = 0.5
+FIXED_SHARE = 0.75
+# A line recurs if its tokens times its documents reach this; with variable
+# words, chance likeness is more common, so it takes more.
+SAME_EVIDENCE = 15
+VARIED_EVIDENCE = 24
+
+_DIGIT = re.compile("[0-9]")
 _LETTER = re.compile(r"[^\W\d_]")
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_TOKEN = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
+LINES = "doc_id long, line int, template long, size int, needed int, segments array<int>"
 
-def template_keys(line: bytes) -> list[int]:
-    """Signed 64-bit keys of the templates a line belongs to. Keys of long
-    lines are odd, those of short ones even; very short lines have none."""
-    tokens = line.split()
+
+def line_template(line: str) -> tuple[int, int, int, list[int]] | None:
+    """Hash of a line with its digits as variable fields, its number of tokens,
+    how many of its segments may not vary, and the hashes of the segments: none
+    if no word may vary. One or two marks or numbers are no line to compare."""
+    tokens = line.split() if line.isascii() or not _HAS_UNSPACED.search(line) else _TOKEN.findall(line)
     size = len(tokens)
-    if size < LEAST_TOKENS:
-        return []
-    digest = xxhash.xxh3_64_intdigest
+    if size < 3 and (_DIGIT.search(line) or not _LETTER.search(line)):
+        return None
+    words = size
     if _DIGIT.search(line):
-        general = [b"<*>" if _DIGIT.search(token) else token for token in tokens]
-        words = sum(token != b"<*>" and bool(_LETTER.search(token.decode())) for token in general)
-        if words < FIXED_SHARE * size:
-            return [_signed(digest(b" ".join(tokens)) & ~1 | (size >= LONG_LINE))]
+        general = ["<*>" if _DIGIT.search(token) else token for token in tokens]
+        words = sum(token != "<*>" and bool(_LETTER.search(token)) for token in general)
+        if words < WORD_SHARE * size:
+            return _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64), size, 0, []
         tokens = general
-    if size < LONG_LINE:
-        return [_signed(digest(b" ".join(tokens)) & ~1)]
-    rest = size - LEADING_TOKENS
-    cuts = [LEADING_TOKENS + rest * part // SEGMENTS for part in range(SEGMENTS + 1)]
-    parts = [b" ".join(tokens[a:b]) for a, b in zip([0, *cuts], cuts)]
-    keys = []
-    for variable in range(1, SEGMENTS + 1):
-        fixed = b"\n".join([*parts[:variable], b"<*>", *parts[variable + 1 :]])
-        keys.append(_signed(digest(fixed, size) | 1))
-    return keys
+    template = _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64)
+    needed = size - words + max(-int(-FIXED_SHARE * words // 1), -int(-WORD_SHARE * size // 1))
+    if size > SEGMENTS:
+        # A variable passage may begin and end within a segment.
+        needed = SEGMENTS * needed // size - (needed < size)
+        cuts = [size * at // SEGMENTS for at in range(SEGMENTS + 1)]
+        tokens = [" ".join(tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
+    if needed >= len(tokens):
+        return template, size, 0, []
+    return template, size, needed, [_signed(xxhash.xxh32_intdigest(token.encode()), 32) for token in tokens]
 
 
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
+def _signed(value: int, bits: int) -> int:
+    return value - (1 << bits) if value >> (bits - 1) else value
 
 
-def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32())]
     for batch in small_batches(batches):
-        documents, numbers, keys = [], [], []
-        for doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text"))):
-            for number, line in enumerate(text.encode().split(b"\n")):
-                own = template_keys(line)
-                keys += own
-                documents += [doc_id] * len(own)
-                numbers += [number] * len(own)
+        rows = [
+            (doc_id, number, *found)
+            for doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text")))
+            for number, line in enumerate(text.split("\n"))
+            if (found := line_template(line))
+        ]
+        columns = zip(*rows) if rows else [[]] * len(types)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(documents, pa.int64()), pa.array(numbers, pa.int32()), pa.array(keys, pa.int64())],
-            ["doc_id", "line", "key"],
+            [pa.array(column, kind) for column, kind in zip(columns, types)],
+            ["doc_id", "line", "template", "size", "needed", "segments"],
         )
 
 
+def _repeats(lines: DataFrame, evidence: int) -> DataFrame:
+    """`doc_id` and `line` of the lines whose template recurs and stands in a
+    document with a smaller id."""
+    recurring = (
+        lines.groupBy("template", "size", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("template", "size").agg(F.min("doc_id").alias("first"), F.count("one").alias("documents"))
+        .where((F.col("documents") > 1) & (F.col("documents") * F.col("size") >= evidence))
+        .select("template", "first")
+    )
+    return lines.join(recurring, "template").where("doc_id > first").select("doc_id", "line")
+
+
+def _varied(lines: DataFrame) -> DataFrame:
+    """Lines that are like others of their length, with the template that
+    leaves out their variable words."""
+    count = F.size("segments")
+    quarters = []
+    for at in range(QUARTERS):
+        start, end = (F.floor(count * n / QUARTERS).cast("int") for n in (at, at + 1))
+        quarters.append(F.xxhash64("size", F.lit(at), F.slice("segments", start + 1, end - start)))
+    leaves = lines.where(count > 0).select("template", F.explode(F.array(*quarters)).alias("leaf"))
+    # Most leaves hold a single line; a short hash is enough to tell.
+    mark = F.hash("template")
+    shared = (
+        leaves.groupBy("leaf").agg(F.min(mark).alias("least"), F.max(mark).alias("most"))
+        .where("least < most")
+        .select("leaf")
+    )
+    met = stored(leaves.join(shared, "leaf").distinct(), "leaves")
+    line = ["template", "size", "needed", "segments"]
+    known = (
+        lines.join(met.select("template").distinct(), "template", "left_semi")
+        .select(*line, "doc_id").distinct()
+        .groupBy(*line).agg(F.count("*").alias("documents"))
+    )
+    line = ["leaf", "template", "size", "needed"]
+    tokens = met.join(known, "template").select(
+        *line, "documents", F.posexplode("segments").alias("at", "segment")
+    )
+    place = ["leaf", "at", "segment"]
+    seen = tokens.groupBy(*place).agg(F.sum("documents").alias("seen"))
+    least = F.element_at(F.sort_array(F.transform("tokens", lambda t: t["seen"]), asc=False), F.col("needed"))
+    general = (
+        tokens.join(seen, place)
+        .groupBy(*line).agg(F.sort_array(F.collect_list(F.struct("at", "segment", "seen"))).alias("tokens"))
+        .withColumn("least", least)
+        .where(F.exists("tokens", lambda t: t["seen"] < F.col("least")))
+        .withColumn("fixed", F.filter("tokens", lambda t: t["seen"] >= F.col("least")))
+        .select(
+            "template",
+            F.xxhash64("size", F.transform("fixed", lambda t: F.struct(t["at"], t["segment"]))).alias("general"),
+        )
+        .distinct()
+    )
+    return lines.join(general, "template").select("doc_id", "line", F.col("general").alias("template"), "size")
+
+
 def recurring_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -91,20 +158,10 @@ def recurring_lines(
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
     ).where("doc_id is not null and text is not null")
-    keys = texts.mapInArrow(_key_rows, "doc_id long, line int, key long")
-    needed = F.when(F.col("key") % 2 == 0, SHORT_DOCUMENTS).otherwise(LONG_DOCUMENTS)
-    recurring = (
-        keys.groupBy("key", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("key").agg(F.min("doc_id").alias("first"), F.count("one").alias("documents"))
-        .where(F.col("documents") >= needed)
-        .select("key", "first")
-    )
-    return (
-        keys.join(recurring, "key")
-        .where(F.col("doc_id") > F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("dropped"))
-    )
+    lines = stored(texts.mapInArrow(_line_rows, LINES), "lines")
+    same = _repeats(lines.select("doc_id", "line", "template", "size"), SAME_EVIDENCE)
+    varied = _repeats(stored(_varied(lines), "varied-lines"), VARIED_EVIDENCE)
+    return same.unionByName(varied).groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
 
 def drop_recurring_lines(

@@ -46,6 +46,27 @@ def test_rows_of_numbers_stay(spark):
     assert got == {n: text if n == 1 else text.rsplit("\n", 1)[0] for n, text in rows}
 
 
+def test_variable_words_and_short_lines(spark):
+    names = ["Ada", "Grace", "Alan", "Edsger", "Barbara", "Donald"]
+    notice = "Dear {}, this page is kept by the club and all of its members, please write to {} if you find a mistake in it"
+    words = PASSAGE.split()
+    rows = [
+        (n, "\n".join([
+            f"Posted by {name} in News",
+            notice.format(name, names[n - 1]),
+            "版权所有未经许可不得转载" if n < 4 else "",
+            *([" ".join(words[at : at + 8]) for at in range(0, 60, 8)] if n < 5 else []),
+            f"{name} wrote this",
+        ]))
+        for n, name in enumerate(names)
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame).collect()}
+    assert got == {
+        n: text if n == 0 else ("\n" if n > 3 else "") + f"{names[n]} wrote this" for n, text in rows
+    }
+
+
 def test_threads(spark):
     rows = [
         (1, 0, "user", "How do I bake bread?\nI have flour."),
