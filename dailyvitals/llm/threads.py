@@ -1,20 +1,24 @@
 """Conversations rebuilt from quoted replies.
 
-Messages quote what they answer with `>` marks, once per level. The passage at
-each level is told by its longest line; its hash is joined to the lines that
-messages wrote themselves, which finds the message answered even if only part
-of it is quoted. Replies then form threads, read in order without the quotes.
-Only DataFrame functions are used.
+Messages quote what they answer with `>` marks, once per level. The hash of the
+whole passage at a level, whatever its line breaks, and those of its lines are
+joined to what messages wrote themselves. The message that has most of the
+passage is the one answered, so a part of it is enough. Lines that many messages
+have, such as signatures, only decide between messages that are otherwise alike.
+Replies then form threads, read in order without the quotes. Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dailyvitals.llm.components import stored
 
 QUOTE = r"^(\s?>)+\s?"
 ATTRIBUTION = r"(?i)^\s*on .{1,300} wrote:\s*$"
+# A text that more messages have does not tell which one is quoted.
+TELLING_WRITERS = 8
 
 
 def _marks(line: Column) -> Column:
@@ -22,10 +26,63 @@ def _marks(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE, 0), r"\s", ""))
 
 
-def _line_hash(line: Column) -> Column:
-    """Hash of a line without quote marks, case and extra white space."""
-    plain = F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " ")
-    return F.xxhash64(F.trim(plain))
+def _plain(line: Column) -> Column:
+    """A line without quote marks, case and extra white space."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE, "")), r"\s+", " "))
+
+
+def _texts(lines: Column) -> Column:
+    """Hashes of plain lines, one each, and of the whole passage they make,
+    with the number of lines that each stands for."""
+    single = F.transform(
+        F.array_distinct(lines),
+        lambda line: F.struct(F.xxhash64(line).alias("hash"), F.lit(1).alias("lines"), F.lit(False).alias("whole")),
+    )
+    whole = F.struct(
+        F.xxhash64(F.lit("whole"), F.array_join(lines, " ")).alias("hash"),
+        F.size(F.array_distinct(lines)).alias("lines"),
+        F.lit(True).alias("whole"),
+    )
+    return F.when(F.size(lines) > 0, F.concat(single, F.array(whole)))
+
+
+def _first_writers(written: DataFrame, by: list[str]) -> DataFrame:
+    """The first messages that wrote each text, one more than can tell."""
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("writer"))
+    return written.withColumn("place", place).where(F.col("place") <= TELLING_WRITERS + 1).drop("place")
+
+
+def _writers(first: DataFrame, by: list[str]) -> DataFrame:
+    """`writers` of each text; only the first if there are too many to tell."""
+    telling = F.size("writers") <= TELLING_WRITERS
+    return (
+        first.groupBy(*by).agg(F.sort_array(F.collect_list("writer")).alias("writers"))
+        .withColumn("telling", telling)
+        .withColumn("writers", F.when(F.col("telling"), F.col("writers")).otherwise(F.slice("writers", 1, 1)))
+    )
+
+
+def _answered(quotes: DataFrame, written: DataFrame) -> DataFrame:
+    """`message` and `answered`, the earlier message it quotes."""
+    nearby = _first_writers(written.distinct(), ["hash", "conv_id"])
+    anywhere = _first_writers(nearby, ["hash"])
+    columns = ["message", "level", "lines", "whole", "telling", F.explode("writers").alias("writer")]
+    near = quotes.join(_writers(nearby, ["hash", "conv_id"]), ["hash", "conv_id"]).select(*columns)
+    far = quotes.join(_writers(anywhere, ["hash"]), "hash").select(*columns)
+    elsewhere = F.col("writer.conv_id") != F.col("message.conv_id")
+
+    def found(counted: Column) -> Column:
+        parts = F.sum(F.when(counted & ~F.col("whole"), 1).otherwise(0))
+        return F.greatest(parts, F.max(F.when(counted & F.col("whole"), F.col("lines")).otherwise(0)))
+
+    return (
+        near.unionByName(far.where(elsewhere))
+        .where("writer < message")
+        .groupBy("message", "level", "writer")
+        .agg(found(F.col("telling")).alias("told"), found(F.lit(True)).alias("shared"))
+        .groupBy("message")
+        .agg(F.min_by("writer", F.struct("level", -F.col("told"), elsewhere, -F.col("shared"), "writer")).alias("answered"))
+    )
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
@@ -35,9 +92,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     `reply_to_turn`, and leaves in `text` only what the message itself says.
     Sorting a thread by depth, `conv_id` and `turn` gives reply order.
 
-    A message answers the one quoted at the lowest level that can be found: in
-    its own conversation if possible, and always an earlier one by `conv_id`
-    and `turn`; of several with the same line, the first. Messages without a
+    A message answers the one quoted at the lowest level that can be found:
+    the one with most of the quoted lines, of equals one in its own
+    conversation, and then the first; always an earlier one by `conv_id` and
+    `turn`. Messages without a
     known quote, without an id or without a turn begin a thread. Null texts
     stay null; repeated rows stay and are placed alike. Other columns are
     ignored.
@@ -49,32 +107,25 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     known = read.where("conv_id is not null and turn is not null").withColumn(
         "message", F.struct("conv_id", "turn")
     )
-    originals = (
-        known.select("message", "conv_id", F.explode(own).alias("line"))
-        .where(F.trim("line") != "")
-        .select("message", "conv_id", _line_hash(F.col("line")).alias("line"))
+    spoken = F.filter(F.transform(own, _plain), lambda line: line != "")
+    written = known.select(
+        "conv_id", F.col("message").alias("writer"), F.explode(_texts(spoken)).alias("text")
+    ).select("conv_id", "writer", "text.hash")
+    quoted = F.filter(
+        F.transform("lines", lambda line: F.struct(_marks(line).alias("level"), _plain(line).alias("plain"))),
+        lambda line: (line["level"] > 0) & (line["plain"] != "") & ~line["plain"].rlike(ATTRIBUTION),
     )
-    quotes = (
-        known.where(F.exists("lines", lambda line: _marks(line) > 0))
-        .select("message", F.explode("lines").alias("line"))
-        .withColumn("level", _marks(F.col("line")))
-        .where("level > 0")
-        .groupBy("message", "level")
-        .agg(F.max_by(_line_hash(F.col("line")), F.struct(F.length("line"), "line")).alias("line"))
-        .withColumn("conv_id", F.col("message.conv_id"))
+    passage = F.transform(
+        F.filter("quoted", lambda line: line["level"] == F.col("level")), lambda line: line["plain"]
     )
-    nearby = originals.groupBy("line", "conv_id").agg(F.min("message").alias("near"))
-    anywhere = nearby.groupBy("line").agg(F.min("near").alias("far"))
-    near = F.when(F.col("near") < F.col("message"), F.col("near"))
-    far = F.when(F.col("far") < F.col("message"), F.col("far"))
-    replies = (
-        quotes.join(nearby, ["line", "conv_id"], "left")
-        .join(anywhere, "line", "left")
-        .select("message", "level", F.coalesce(near, far).alias("answered"))
-        .where("answered is not null")
-        .groupBy("message")
-        .agg(F.min_by("answered", "level").alias("answered"))
+    quotes = (
+        known.select("conv_id", "message", quoted.alias("quoted"))
+        .withColumn("level", F.explode(F.array_distinct("quoted.level")))
+        .select("conv_id", "message", "level", F.explode(_texts(passage)).alias("text"))
+        .select("conv_id", "message", "level", "text.*")
+        .distinct()
     )
+    replies = _answered(quotes, written)
     placed = _thread_roots(stored(replies, "replies"))
     return (
         read.withColumn("text", said)

@@ -94,6 +94,26 @@ def test_threads(spark):
     assert threads.link_quotes(frame.limit(0)).count() == 0
 
 
+def test_altered_quotes(spark):
+    """Made-up mail: wrapped, shortened and signed passages."""
+    sign = "This message is meant only for the person it was sent to, and nobody else"
+    rows = [
+        (1, 0, f"Lunch on Friday?\n{sign}"),
+        (1, 1, f"The meeting moves to the large room on the second floor\nBring the plans\nAnd coffee\n{sign}"),
+        (1, 2, f"> Bring the plans\n> And coffee\n> {sign}\n>> Lunch on Friday?\nI will"),
+        (1, 3, "> The meeting moves to the large\n> room on the second floor Bring\n> the plans And coffee This message is meant only for\n"
+               "> the person it was sent to, and nobody else\n>> Lunch on Friday?\nWhen?"),
+        (1, 4, "> The meeting moves to the large room on the [...]\n> And coffee\n>> Lunch on Friday?\nTea too"),
+        *((n, 0, f"Report {n}\n{sign}") for n in range(2, 14)),
+        (14, 0, f"> Report 9\n> {sign}\nRead it"),
+    ]
+    frame = spark.createDataFrame([(c, t, "user", text) for c, t, text in rows], "conv_id long, turn long, role string, text string")
+    got = {(r["conv_id"], r["turn"]): (r["reply_to_conv_id"], r["reply_to_turn"]) for r in threads.link_quotes(frame).collect()}
+    assert {k: v for k, v in got.items() if v != (None, None)} == {
+        (1, 2): (1, 1), (1, 3): (1, 1), (1, 4): (1, 1), (14, 0): (9, 0)
+    }
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
