@@ -26,6 +26,7 @@ SEQUENCE_TOKENS = 1024
 SEPARATOR = 2
 SPECIALS = (("<|endoftext|>", 50256),)
 FIT_SWEEPS = 30
+FREQUENT_LENGTHS = 8
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
@@ -76,22 +77,29 @@ def plan_runs(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> lis
 
 def _full_patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
     """Patterns of one to three present lengths that add up to the capacity.
-    Triples take their longest length from every eighth present one, which
-    keeps them to a few thousand."""
+    Triples take their longest length from every eighth present one and from
+    the most frequent ones, which keeps them to a few thousand."""
     present = np.flatnonzero(counts)
+    frequent = present[np.argsort(-counts[present], kind="stable")[:FREQUENT_LENGTHS]]
     there = counts > 0
     patterns = [(capacity,)] if there[capacity] else []
     patterns += [(int(a), int(capacity - a)) for a in present if 2 * a >= capacity > a and there[capacity - a]]
-    for a in present[::-8]:
+    for a in np.union1d(present[::-8], frequent)[::-1]:
         rest = capacity - a
+        fitting = _second(present, a, rest)
         patterns += [
             (int(a), int(b), int(rest - b))
-            for b in present[(2 * present >= rest) & (present <= a) & (present < rest)][::4]
+            for b in np.union1d(fitting[::4], np.intersect1d(fitting, frequent))
             if there[rest - b]
         ]
     return patterns
 
 
+def _second(present: np.ndarray, longest: int, rest: int) -> np.ndarray:
+    """Present lengths that can be the second longest of three."""
+    return present[(2 * present >= rest) & (present <= longest) & (present < rest)]
+
+
 def _fit_repeats(patterns: list[tuple[int, ...]], counts: np.ndarray) -> np.ndarray:
     """Non-negative least squares by coordinate descent: repeat counts whose
     patterns come closest to the histogram."""
@@ -127,11 +135,12 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], in
         for free in sorted(f for f in open_groups if f >= length):
             while count and open_groups.get(free):
                 pattern, times = open_groups[free].pop()
-                here = min(times, count)
-                count -= here
+                each = min(free // length, count)
+                here = min(times, count // each)
+                count -= here * each
                 if times > here:
                     open_groups[free].append((pattern, times - here))
-                keep((*pattern, length), here)
+                keep(pattern + (length,) * each, here)
             if not count:
                 break
         while count:
