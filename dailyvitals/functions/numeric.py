@@ -26,17 +26,24 @@ from pyspark.sql import functions as F
 MEAN_DECIMALS = 4
 LARGEST_EXACT = 1e8
 
-# Means of means (weekly figures pooled per person) are summed at 1e-9.
+# Means of means (weekly figures pooled per person) are summed at 1e-9, if all
+# are below this size.
 MEAN_OF_MEANS_SCALE = 1e9
+LARGEST_POOLED = 1e6
+
+# Doubles from here on are whole numbers, so rounding has nothing to do.
+WHOLE_NUMBERS = float(2**53)
 
 
 def rnd(x: Column, digits: int = 0) -> Column:
-    """Round half away from zero to ``digits`` decimals; NULL stays NULL.
+    """Round half away from zero to ``digits`` decimals; NULL stays NULL, and
+    so do NaN and values too large to have that many decimals.
 
     The trailing ``+ 0.0`` turns a negative zero into a positive one.
     """
     scale = float(10**digits)
-    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale + 0.0
+    rounded = F.signum(x) * F.floor(F.abs(x) * scale + 0.5) / scale + 0.0
+    return F.when(F.abs(x) * scale < WHOLE_NUMBERS, rounded).otherwise(x.cast("double"))
 
 
 def scaled_units(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
@@ -89,12 +96,15 @@ def mean_of_means(x: Column, pooled: bool = False) -> Column:
     Summing integers keeps the result independent of row order, so
     repartitioning never changes the last digit. ``pooled`` sums in a
     38-digit decimal, for means over everyone's weeks whose integer
-    total could exceed a long.
+    total could exceed a long. A group with a value that is not a number or
+    too large for this takes the plain mean.
     """
-    units = F.floor(x * MEAN_OF_MEANS_SCALE + 0.5)
+    fits = F.abs(x) < LARGEST_POOLED
+    units = F.when(fits, F.floor(x * MEAN_OF_MEANS_SCALE + 0.5))
     if pooled:
         units = units.cast("decimal(38,0)")
-    return F.try_divide(F.sum(units).cast("double"), F.count(x)) / MEAN_OF_MEANS_SCALE
+    exact = F.try_divide(F.sum(units).cast("double"), F.count(x)) / MEAN_OF_MEANS_SCALE
+    return F.when(F.bool_and(x.isNull() | fits), exact).otherwise(F.avg(x))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -20,13 +20,15 @@ def register_view(spark: SparkSession, df, name: str) -> DataFrame:
 
 
 def replace_table(store: VersionedStore, df: DataFrame, name: str) -> DataFrame:
-    """Full refresh: write ``df`` as a new committed version of ``name``
-    and point the view ``name`` at it. Readers see the old version until
-    the commit, and the old version stays readable if the write fails."""
+    """Full refresh: write ``df`` as a new committed version of ``name`` and
+    give it that name in the catalog, where later sessions find it too. Readers
+    see the old version until the commit, and the old version stays readable if
+    the write fails."""
     store.publish(df, name)
-    current = store.read(name)
-    current.createOrReplaceTempView(name)
-    return current
+    name_tables(store, [name])
+    # A view of this session would hide the table from it.
+    store.spark.catalog.dropTempView(name)
+    return store.spark.table(name)
 
 
 def name_tables(store: VersionedStore, names: list[str]) -> None:
@@ -39,7 +41,8 @@ def name_tables(store: VersionedStore, names: list[str]) -> None:
     A name that is taken by a table of someone else's is an error.
     """
     for name in names:
-        (path, _), = store.current_parts(name).values()
+        # Parts without a path were replaced.
+        (path,) = [path for path, _ in store.current_parts(name).values() if path]
         store.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 

@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from dailyvitals.functions.numeric import mean_of
+from dailyvitals.functions.numeric import mean_of, mean_of_means, rnd
 from dailyvitals.operators import csv_import
-from dailyvitals.operators.correlations import pearson_habit_correlations
+from dailyvitals.operators.correlations import health_correlations, pearson_habit_correlations, population_habit_buckets
 from dailyvitals.operators.regression import mood_drivers_regression
 from dailyvitals.plans import load, marts, publish
 from dailyvitals.sources import versioned
+from dailyvitals.sources.catalog import replace_table
 from dailyvitals.sources.csv_files import read_metrics_csv, write_metrics_csv
 from dailyvitals.sources.versioned import VersionedStore
 
@@ -28,6 +29,43 @@ def test_mean_with_a_missing_number(spark):
     assert frame.select(F.isnan(mean_of(F.col("x")))).first()[0]
 
 
+@pytest.mark.parametrize("pooled", [False, True])
+@pytest.mark.parametrize("values,want", [
+    ([float("nan"), 8.0], "nan"), ([1e10], "10000000000.0"), ([1e300, 1e300, None], "1e+300"), ([0.1, 0.2, None], "0.15"),
+    ([None], "None"), ([float("inf"), 1.0], "inf"),
+])
+def test_means_of_means_keep_any_value(spark, values, want, pooled):
+    frame = spark.createDataFrame([(v,) for v in values], "x double")
+    assert str(frame.select(mean_of_means(F.col("x"), pooled)).first()[0]) == want
+
+
+@pytest.mark.parametrize("value,want", [(1e300, 1e300), (-1e17, -1e17), (2.25, 2.3), (-0.04, 0.0), (None, None)])
+def test_rounding_leaves_large_values(spark, value, want):
+    assert spark.createDataFrame([(value,)], "x double").select(rnd(F.col("x"), 1)).first()[0] == want
+
+
+def test_wild_weeks_do_not_stop_the_habit_bands(spark):
+    weeks = spark.createDataFrame([(1, 7.0, 0, 1.0, 1e300, 5.0), (1, 7.0, 0, 1.0, 1e300, float("nan"))], WEEKLY)
+    got = {r["correlation_pair"]: str(r["avg_outcome"]) for r in health_correlations(weeks).collect()}
+    assert got == {"Sleep vs Mood": "1e+300", "Exercise vs Energy": "nan", "Steps vs Mood": "1e+300"}
+    assert {str(r["avg_outcome"]) for r in population_habit_buckets(weeks).collect()} == {"1e+300", "nan"}
+
+
+def test_models_are_published_into_a_store_with_batches(spark, small, scratch):
+    load.upsert_day_logs(spark, small, store_dir=scratch)
+    publish.publish_models(spark, small, store_dir=scratch)
+    later = spark.newSession()
+    assert later.table("curated_days").count() == marts.ingest_day_logs(spark, small).count()
+    assert later.table("personal_records").count() == marts.personal_records(spark, small).count()
+
+
+def test_a_later_session_reads_a_replaced_table(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    for rows in (3, 5):
+        assert replace_table(store, spark.range(rows), "replaced_for_all").count() == rows
+        assert spark.newSession().table("replaced_for_all").count() == rows
+
+
 def test_correlation_of_constant_habits(spark):
     rows = [(1, 7.0, n, 1000.0 * n, 5.0 + n, 6.0) for n in range(3)] + [(2, 7.0, 1, 5000.0, 5.0, 6.0)]
     got = {(r["user_id"], r["correlation_pair"]): (r["weeks"], r["r"])
