@@ -1,17 +1,18 @@
-"""Recurring lines across documents, found as log templates.
+"""Recurring lines across documents, found with a tree of log templates.
 
 A line is told by its tokens: words, or characters in scripts without spaces.
-Tokens with a digit are variable fields, unless fewer than half of the tokens
-are words, as in rows of a number table: there the digits are the content, and
-only the same line counts as recurring.
-
-Other variable words are found among similar lines. Lines of one length that
-agree in a quarter of their tokens meet in a leaf. The leaf counts in how many
-documents each token stands at its position; each line keeps its most frequent
-tokens, and the rest become variable. Long lines are read as a fixed number of
-segments instead of single tokens. All of this is counted by Spark; no task ever
-compares the lines of a leaf with each other. A template found in enough
-documents stays in the one with the smallest id and is dropped from all others.
+The same line recurs if it stands in several documents. Lines that differ in
+some fields are parsed by a tree of fixed depth: the number of tokens, then the
+leading tokens, of which any with a digit counts as a variable field. In a leaf,
+a token is fixed if enough lines have it at its place, and the rest are variable.
+The fixed tokens are the line's template.
+
+Lines that only differ in a number or a name are often facts, so templates need
+far more documents than repeated lines do, and most if nearly every document has
+fields of its own. A long passage with few changes is a copy, so two documents are
+enough there. Rows of numbers have no template. A recurring line stays in
+the document with the smallest id. Everything is counted by Spark; no task ever
+compares the lines of a leaf with each other.
 """
 
 from __future__ import annotations
@@ -19,57 +20,67 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StringType
 
 from dailyvitals.llm.components import stored
 from dailyvitals.llm.vocabulary import small_batches
 
-SEGMENTS = 16
-QUARTERS = 4
-# Least share of words among the tokens, and of words that may not vary.
+# Lines of so many tokens are passages.
+PASSAGE_TOKENS = 50
+# Depth of the tree below the number of tokens.
+LEADING_TOKENS = 2
+PASSAGE_LEADING_TOKENS = 6
+# The same line recurs if its tokens times its documents reach this. Lines too
+# short for two documents to do, such as headings, must also be frequent.
+SAME_EVIDENCE = 15
+# Least share of words among the tokens, and of words that are fixed.
 WORD_SHARE = 0.5
 FIXED_SHARE = 0.75
-# A line recurs if its tokens times its documents reach this; with variable
-# words, chance likeness is more common, so it takes more.
-SAME_EVIDENCE = 15
-VARIED_EVIDENCE = 24
+PASSAGE_FIXED_SHARE = 0.9
+# Documents that a template takes, also for a token of it to be fixed.
+TEMPLATE_DOCUMENTS = 10
+PASSAGE_DOCUMENTS = 2
+# If more than this share of its documents have fields of their own, a template
+# below a passage must be frequent: so many documents, and a share of all.
+OWN_FIELDS = 0.5
+FREQUENT_DOCUMENTS = 20
+FREQUENT_SHARE = 0.001
 
 _DIGIT = re.compile("[0-9]")
 _LETTER = re.compile(r"[^\W\d_]")
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
 _TOKEN = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+VARIABLE = 0
+
+LINES = "doc_id long, line int, same long, size int, words int, tokens array<int>"
 
-LINES = "doc_id long, line int, template long, size int, needed int, segments array<int>"
 
+def line_tokens(line: str) -> list[str]:
+    return line.split() if line.isascii() or not _HAS_UNSPACED.search(line) else _TOKEN.findall(line)
 
-def line_template(line: str) -> tuple[int, int, int, list[int]] | None:
-    """Hash of a line with its digits as variable fields, its number of tokens,
-    how many of its segments may not vary, and the hashes of the segments: none
-    if no word may vary. One or two marks or numbers are no line to compare."""
-    tokens = line.split() if line.isascii() or not _HAS_UNSPACED.search(line) else _TOKEN.findall(line)
+
+def parse_line(line: str) -> tuple[int, int, int, list[int] | None] | None:
+    """Hash of a line, its number of tokens and of words without digits, and
+    the hashes of its tokens, variable where there is a digit. Rows with fewer
+    words than numbers have no hashes of tokens. One or two marks or numbers are
+    no line to compare."""
+    tokens = line_tokens(line)
     size = len(tokens)
-    if size < 3 and (_DIGIT.search(line) or not _LETTER.search(line)):
+    has_digit = _DIGIT.search(line)
+    if size < 3 and (has_digit or not _LETTER.search(line)):
         return None
-    words = size
-    if _DIGIT.search(line):
-        general = ["<*>" if _DIGIT.search(token) else token for token in tokens]
-        words = sum(token != "<*>" and bool(_LETTER.search(token)) for token in general)
-        if words < WORD_SHARE * size:
-            return _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64), size, 0, []
-        tokens = general
-    template = _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64)
-    needed = size - words + max(-int(-FIXED_SHARE * words // 1), -int(-WORD_SHARE * size // 1))
-    if size > SEGMENTS:
-        # A variable passage may begin and end within a segment.
-        needed = SEGMENTS * needed // size - (needed < size)
-        cuts = [size * at // SEGMENTS for at in range(SEGMENTS + 1)]
-        tokens = [" ".join(tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
-    if needed >= len(tokens):
-        return template, size, 0, []
-    return template, size, needed, [_signed(xxhash.xxh32_intdigest(token.encode()), 32) for token in tokens]
+    same = _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64)
+    hashes = [
+        VARIABLE if has_digit and _DIGIT.search(token) else _signed(xxhash.xxh32_intdigest(token.encode()) or 1, 32)
+        for token in tokens
+    ]
+    words = sum(hashed != VARIABLE and bool(_LETTER.search(token)) for hashed, token in zip(hashes, tokens))
+    return same, size, words, hashes if size > LEADING_TOKENS and words >= WORD_SHARE * size else None
 
 
 def _signed(value: int, bits: int) -> int:
@@ -83,85 +94,117 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (doc_id, number, *found)
             for doc_id, text in zip(*(batch.column(name).to_pylist() for name in ("doc_id", "text")))
             for number, line in enumerate(text.split("\n"))
-            if (found := line_template(line))
+            if (found := parse_line(line))
         ]
         columns = zip(*rows) if rows else [[]] * len(types)
         yield pa.RecordBatch.from_arrays(
             [pa.array(column, kind) for column, kind in zip(columns, types)],
-            ["doc_id", "line", "template", "size", "needed", "segments"],
+            [part.split()[0] for part in LINES.split(", ")],
         )
 
 
-def _repeats(lines: DataFrame, evidence: int) -> DataFrame:
-    """`doc_id` and `line` of the lines whose template recurs and stands in a
+def _same_lines(lines: DataFrame, n_documents: Column) -> DataFrame:
+    """`doc_id` and `line` of lines that recur as they are and stand in a
     document with a smaller id."""
+    short = 2 * F.col("size") < SAME_EVIDENCE
+    least = F.greatest(F.lit(SAME_EVIDENCE), F.when(short, n_documents * FREQUENT_SHARE))
     recurring = (
-        lines.groupBy("template", "size", "doc_id").agg(F.lit(1).alias("one"))
-        .groupBy("template", "size").agg(F.min("doc_id").alias("first"), F.count("one").alias("documents"))
-        .where((F.col("documents") > 1) & (F.col("documents") * F.col("size") >= evidence))
-        .select("template", "first")
+        lines.groupBy("same", "size", "doc_id").agg(F.lit(1).alias("one"))
+        .groupBy("same", "size").agg(F.min("doc_id").alias("first"), F.count("one").alias("documents"))
+        .where((F.col("documents") > 1) & (F.col("documents") * F.col("size") >= least))
+        .select("same", "first")
+    )
+    return lines.join(recurring, "same").where("doc_id > first").select("doc_id", "line")
+
+
+def _by_length(passage: float, shorter: float) -> Column:
+    return F.when(F.col("size") >= PASSAGE_TOKENS, passage).otherwise(shorter)
+
+
+def _line_templates(lines: DataFrame) -> DataFrame:
+    """`doc_id`, `line`, `same`, `size` and `template` of lines with enough
+    fixed words."""
+    least = _by_length(PASSAGE_DOCUMENTS, TEMPLATE_DOCUMENTS)
+    leading = F.slice("tokens", 1, _by_length(PASSAGE_LEADING_TOKENS, LEADING_TOKENS))
+    parsed = (
+        lines.where("tokens is not null")
+        .withColumn("leaf", F.xxhash64("size", leading))
+        .withColumn("kind", F.xxhash64("tokens"))
     )
-    return lines.join(recurring, "template").where("doc_id > first").select("doc_id", "line")
-
-
-def _varied(lines: DataFrame) -> DataFrame:
-    """Lines that are like others of their length, with the template that
-    leaves out their variable words."""
-    count = F.size("segments")
-    quarters = []
-    for at in range(QUARTERS):
-        start, end = (F.floor(count * n / QUARTERS).cast("int") for n in (at, at + 1))
-        quarters.append(F.xxhash64("size", F.lit(at), F.slice("segments", start + 1, end - start)))
-    leaves = lines.where(count > 0).select("template", F.explode(F.array(*quarters)).alias("leaf"))
-    # Most leaves hold a single line; a short hash is enough to tell.
-    mark = F.hash("template")
-    shared = (
-        leaves.groupBy("leaf").agg(F.min(mark).alias("least"), F.max(mark).alias("most"))
-        .where("least < most")
+    # Leaves with enough lines that are not all the same.
+    mixed = (
+        parsed.groupBy("leaf", "size")
+        .agg(F.count("*").alias("lines"), F.min("same").alias("least"), F.max("same").alias("most"))
+        .where((F.col("lines") >= least) & (F.col("least") < F.col("most")))
         .select("leaf")
     )
-    met = stored(leaves.join(shared, "leaf").distinct(), "leaves")
-    line = ["template", "size", "needed", "segments"]
-    known = (
-        lines.join(met.select("template").distinct(), "template", "left_semi")
-        .select(*line, "doc_id").distinct()
-        .groupBy(*line).agg(F.count("*").alias("documents"))
+    parsed = stored(parsed.join(mixed, "leaf", "left_semi"), "parsed-lines")
+    # Lines that only differ in numbers are one kind, and counted before their
+    # tokens are: once per document.
+    kind = ["leaf", "kind", "size", "words"]
+    kinds = parsed.groupBy(*kind, "doc_id").agg(F.lit(1).alias("one")).groupBy(*kind).agg(F.count("one").alias("lines"))
+    texts = parsed.select("leaf", "kind", "tokens").distinct()
+    tokens = (
+        kinds.join(texts, ["leaf", "kind"])
+        .select(*kind, "lines", F.posexplode("tokens").alias("at", "token"))
+        .where(F.col("token") != VARIABLE)
     )
-    line = ["leaf", "template", "size", "needed"]
-    tokens = met.join(known, "template").select(
-        *line, "documents", F.posexplode("segments").alias("at", "segment")
+    place = ["leaf", "size", "at", "token"]
+    fixed = tokens.groupBy(*place).agg(F.sum("lines").alias("lines")).where(F.col("lines") >= least).select(*place)
+    templates = (
+        tokens.join(fixed, place)
+        .groupBy(*kind).agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fixed"))
+        .where(F.size("fixed") >= _by_length(PASSAGE_FIXED_SHARE, FIXED_SHARE) * F.col("words"))
+        .select("leaf", "kind", F.xxhash64("leaf", "fixed").alias("template"))
     )
-    place = ["leaf", "at", "segment"]
-    seen = tokens.groupBy(*place).agg(F.sum("documents").alias("seen"))
-    least = F.element_at(F.sort_array(F.transform("tokens", lambda t: t["seen"]), asc=False), F.col("needed"))
-    general = (
-        tokens.join(seen, place)
-        .groupBy(*line).agg(F.sort_array(F.collect_list(F.struct("at", "segment", "seen"))).alias("tokens"))
-        .withColumn("least", least)
-        .where(F.exists("tokens", lambda t: t["seen"] < F.col("least")))
-        .withColumn("fixed", F.filter("tokens", lambda t: t["seen"] >= F.col("least")))
-        .select(
-            "template",
-            F.xxhash64("size", F.transform("fixed", lambda t: F.struct(t["at"], t["segment"]))).alias("general"),
-        )
-        .distinct()
+    return parsed.join(templates, ["leaf", "kind"]).select("doc_id", "line", "same", "size", "template")
+
+
+def _templated_lines(lines: DataFrame, n_documents: Column) -> DataFrame:
+    """`doc_id` and `line` of lines whose template recurs and stands in a
+    document with a smaller id."""
+    templated = stored(_line_templates(lines), "templated-lines")
+    template = ["template", "size"]
+    recurring = (
+        templated.groupBy(*template, "doc_id").agg(F.min("same").alias("fields"))
+        .groupBy(*template, "fields").agg(F.min("doc_id").alias("first"), F.count("*").alias("documents"))
+        .groupBy(*template)
+        .agg(F.min("first").alias("first"), F.sum("documents").alias("documents"), F.count("*").alias("fields"))
     )
-    return lines.join(general, "template").select("doc_id", "line", F.col("general").alias("template"), "size")
+    frequent = F.greatest(F.lit(FREQUENT_DOCUMENTS), n_documents * FREQUENT_SHARE)
+    own_fields = (F.col("size") < PASSAGE_TOKENS) & (F.col("fields") > OWN_FIELDS * F.col("documents"))
+    least = F.when(own_fields, frequent).otherwise(_by_length(PASSAGE_DOCUMENTS, TEMPLATE_DOCUMENTS))
+    recurring = recurring.where(F.col("documents") >= least).select("template", "first")
+    return templated.join(recurring, "template").where("doc_id > first").select("doc_id", "line")
 
 
 def recurring_lines(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """`doc_id` and `dropped`, the numbers (from 0) of the lines whose template
-    already stands in a document with a smaller id. Documents without such
-    lines, without text or without an id have no row."""
+    """`doc_id` and `dropped`, the numbers (from 0) of the lines that already
+    stand in a document with a smaller id, as they are or by their template.
+    Documents without such lines, without text or without an id have no row."""
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
     ).where("doc_id is not null and text is not null")
     lines = stored(texts.mapInArrow(_line_rows, LINES), "lines")
-    same = _repeats(lines.select("doc_id", "line", "template", "size"), SAME_EVIDENCE)
-    varied = _repeats(stored(_varied(lines), "varied-lines"), VARIED_EVIDENCE)
-    return same.unionByName(varied).groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    n_documents = texts.select(F.count("*")).scalar()
+    return (
+        _same_lines(lines, n_documents).unionByName(_templated_lines(lines, n_documents))
+        .groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    )
+
+
+@F.pandas_udf(StringType())
+def _other_lines(texts: pd.Series, dropped: pd.Series) -> pd.Series:
+    """Each text without the lines of these numbers."""
+    return pd.Series([
+        text if numbers is None else _without(text, set(numbers.tolist())) for text, numbers in zip(texts, dropped)
+    ], dtype=object)
+
+
+def _without(text: str, numbers: set[int]) -> str:
+    return "\n".join([line for number, line in enumerate(text.split("\n")) if number not in numbers])
 
 
 def drop_recurring_lines(
@@ -173,12 +216,11 @@ def drop_recurring_lines(
     found = recurring_lines(documents, id_column, text_column).select(
         F.col("doc_id").alias("__line_document"), F.col("dropped").alias("__dropped_lines")
     )
-    lines = F.split(F.col(text_column), "\n", -1)
-    kept = F.array_join(
-        F.filter(lines, lambda line, at: ~F.array_contains("__dropped_lines", at)), "\n"
-    )
-    text = F.when(F.col("__dropped_lines").isNull(), F.col(text_column)).otherwise(kept)
     joined = documents.join(found, F.col(id_column) == F.col("__line_document"), "left")
+    shortened = F.col("__dropped_lines").isNotNull() & F.col(text_column).isNotNull()
+    # Texts that stay whole are not sent to Python.
+    others = _other_lines(F.when(shortened, F.col(text_column)), F.col("__dropped_lines"))
+    text = F.when(shortened, others).otherwise(F.col(text_column))
     return joined.withColumn(text_column, text).select(*documents.columns)
 
 

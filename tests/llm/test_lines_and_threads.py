@@ -1,11 +1,20 @@
 """Recurring lines, reply threads and the pipeline on small made-up texts."""
 
+import random
+from collections import defaultdict
+
 import corpus_pipeline
 from dailyvitals.llm import line_templates, threads
 
 PASSAGE = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
 
 
+def _shortened(spark, rows):
+    """`doc_id` to text after recurring lines are gone."""
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame).collect()}
+
+
 def test_recurring_lines(spark):
     notice = "Page {} of our site was last changed by the team and may be used by anyone named {} for free today"
     rows = [
@@ -13,7 +22,7 @@ def test_recurring_lines(spark):
         (2, f"own three\n{PASSAGE}", "x"),
         (2, f"own three\n{PASSAGE}", None),
         (3, notice.format(17, "Ada") + "\nclean line that is only here, with enough words to be long", "x"),
-        (4, notice.format(9123, "Grace") + "\n\nend", "x"),
+        *((n, notice.format(9123 + n, "Grace") + "\n\n" + "e" * n, "x") for n in range(40, 60)),
         (5, PASSAGE, "x"), (6, None, "x"), (7, "", "x"), (None, PASSAGE, "x"),
         *((n, "All rights reserved.\nmine " + "z" * n, "x") for n in range(10, 16)),
         *((n, "Only in four.\nOf.", "x") for n in range(20, 24)),
@@ -27,8 +36,8 @@ def test_recurring_lines(spark):
     for doc_id, text, _ in rows:
         if doc_id in (2, 5, 30):
             text = "\n".join(line for line in text.split("\n") if line != PASSAGE)
-        elif doc_id == 4:
-            text = "\nend"
+        elif doc_id and doc_id > 40:
+            text = "\n" + "e" * doc_id
         elif doc_id and 10 < doc_id < 16:
             text = text.split("\n")[1]
         want.append((doc_id, text))
@@ -36,37 +45,104 @@ def test_recurring_lines(spark):
     assert line_templates.drop_recurring_lines(frame.limit(0)).count() == 0
 
 
+def test_facts_that_differ_in_a_number_or_a_name_stay(spark):
+    """Made-up facts, each in its own document."""
+    facts = [
+        "Take 20 mg of the drug twice a day", "Take 500 mg of the drug twice a day",
+        *(f"The population of the town was {n}00 in 19{n}" for n in (12, 31, 50)),
+        *(f"The chemical symbol of the element {name} in every table" for name in ("gold is Au", "iron is Fe", "lead is Pb")),
+    ]
+    facts += [f"The river Avon{'abcdefghijklmnop'[n]} is {n + 20} miles long from its source to the sea" for n in range(15)]
+    rows = list(enumerate(facts))
+    assert _shortened(spark, rows) == dict(rows)
+
+
 def test_rows_of_numbers_stay(spark):
     rows = [
         (n, f"{n} 45.{n} {n * 7}\n| {n} | - | {n + 3} |\n" + " ".join(["0"] * 12 + [str(n)]) + f"\nPage {n} of our report")
-        for n in range(1, 9)
+        for n in range(1, 31)
     ]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame).collect()}
-    assert got == {n: text if n == 1 else text.rsplit("\n", 1)[0] for n, text in rows}
+    assert _shortened(spark, rows) == {n: text if n == 1 else text.rsplit("\n", 1)[0] for n, text in rows}
 
 
 def test_variable_words_and_short_lines(spark):
     names = ["Ada", "Grace", "Alan", "Edsger", "Barbara", "Donald"]
-    notice = "Dear {}, this page is kept by the club and all of its members, please write to {} if you find a mistake in it"
+    notice = "This page is kept by {} and all of the members, please write to {} if you find a mistake in it"
     words = PASSAGE.split()
     rows = [
         (n, "\n".join([
-            f"Posted by {name} in News",
-            notice.format(name, names[n - 1]),
+            f"Posted by {names[n % 6]} in News",
+            notice.format(names[n % 6], names[-n % 6]),
             "版权所有未经许可不得转载" if n < 4 else "",
             *([" ".join(words[at : at + 8]) for at in range(0, 60, 8)] if n < 5 else []),
-            f"{name} wrote this",
+            f"{names[n % 6]} wrote this {'x' * n}",
         ]))
-        for n, name in enumerate(names)
+        for n in range(30)
     ]
-    frame = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(frame).collect()}
-    assert got == {
-        n: text if n == 0 else ("\n" if n > 3 else "") + f"{names[n]} wrote this" for n, text in rows
+    assert _shortened(spark, rows) == {
+        n: text if n == 0 else ("\n" if n > 3 else "") + text.split("\n")[-1] for n, text in rows
     }
 
 
+def test_altered_passages(spark):
+    words = PASSAGE.split()
+    altered = " ".join([*words[:30], "changed", *words[31:]])
+    other = " ".join([*words[:30], *(f"other{w}" for w in words[30:])])
+    rows = [(1, PASSAGE), (2, f"a\n{altered}"), (3, other)]
+    # The word that differs is variable, so the second passage is a copy.
+    assert _shortened(spark, rows) == {1: PASSAGE, 2: "a", 3: other}
+
+
+def _plain_dropped(rows):
+    """Recurring lines by the same rules, in plain Python on whole tokens."""
+    lines = [(doc, n, line.split()) for doc, text in rows for n, line in enumerate(text.split("\n")) if len(line.split()) > 2]
+    wild = [(doc, n, t, tuple("*" if any(map(str.isdigit, w)) else w for w in t)) for doc, n, t in lines]
+    dropped = set()
+    for key, least in ((lambda x: tuple(x[2]), lambda docs, key, own: max(2, 15 / len(key))), (None, None)):
+        if key is None:
+            leaves = defaultdict(set)
+            for doc, _, _, masked in wild:
+                if 2 * sum(w != "*" for w in masked) >= len(masked):
+                    leaves[len(masked), masked[:2]].add((doc, masked))
+
+            def key(x):
+                masked = x[3]
+                leaf = leaves[len(masked), masked[:2]]
+                if 2 * sum(w != "*" for w in masked) < len(masked):
+                    return None
+                fixed = [w != "*" and sum(m[at] == w for _, m in leaf) >= 10 for at, w in enumerate(masked)]
+                enough = sum(fixed) >= 0.75 * sum(w != "*" for w in masked)
+                return tuple(w if f else "*" for w, f in zip(masked, fixed)) if enough else None
+
+            def least(docs, key, own):
+                return 20 if own > 0.5 * docs else 10
+        groups = defaultdict(list)
+        for x in wild:
+            if (k := key(x)) is not None:
+                groups[k].append(x)
+        for k, members in groups.items():
+            docs = {x[0] for x in members}
+            # One line speaks for each document; here no document has two of a template.
+            if len(docs) >= least(len(docs), k, len({tuple(x[2]) for x in members})):
+                dropped |= {x[:2] for x in members if x[0] > min(docs)}
+    return dropped
+
+
+def test_recurring_lines_equal_a_plain_version(spark):
+    random.seed(7)
+    forms = ["the {} page of {} was read", "see {} for more on {}", "a {} b {} c {} d", "{} {} 7 8", "not the same as {} at all"]
+    values = ["12", "3", "x9", "red", "blue", "green", *(f"w{chr(97 + n)}" for n in range(20))]
+    rows = []
+    for doc in range(150):
+        text = [form.format(*random.choices(values, weights=[9, 9, 9, 9, 5, 5] + [1] * 20, k=3))
+                for form in random.sample(forms, 3)]
+        rows.append((doc, "\n".join(text)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], n) for r in line_templates.recurring_lines(frame).collect() for n in r["dropped"]}
+    want = _plain_dropped(rows)
+    assert got == want and 50 < len(want) < 400
+
+
 def test_threads(spark):
     rows = [
         (1, 0, "user", "How do I bake bread?\nI have flour."),
