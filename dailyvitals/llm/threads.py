@@ -2,11 +2,10 @@
 
 Messages quote what they answer with `>` marks, once per level. The hash of the
 whole passage at a level, whatever its line breaks, and those of its lines are
-joined to what messages wrote themselves. The message that has most of the
-passage is the one answered, so a part of it is enough. Lines that many messages
-have, such as signatures, only decide between messages that are otherwise alike.
-Replies then form threads, read in order without the quotes. Only DataFrame
-functions are used.
+joined to what messages wrote themselves. Each points to one earlier message,
+and the fewer messages have that text, the more it counts, so that signatures
+hardly do. A part of a message is thus enough to find it. Replies then form
+threads, read in order without the quotes. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -15,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from dailyvitals.llm.components import stored
 
-QUOTE = r"^(\s?>)+\s?"
-ATTRIBUTION = r"(?i)^\s*on .{1,300} wrote:\s*$"
-# A text that more messages have does not tell which one is quoted.
-TELLING_WRITERS = 8
+# Possessive, so that any number of marks is read without going back.
+QUOTE = r"^(?:\s?>)++\s?"
+ATTRIBUTION = r"(?i)^\s*+on .{1,300} wrote:\s*+$"
+BLANKS = " \t\n\x0b\f\r"
+# What a text counts that only one message wrote, per line.
+UNIT = 1_000_000
 
 
 def _marks(line: Column) -> Column:
@@ -34,54 +35,38 @@ def _plain(line: Column) -> Column:
 def _texts(lines: Column) -> Column:
     """Hashes of plain lines, one each, and of the whole passage they make,
     with the number of lines that each stands for."""
-    single = F.transform(
-        F.array_distinct(lines),
-        lambda line: F.struct(F.xxhash64(line).alias("hash"), F.lit(1).alias("lines"), F.lit(False).alias("whole")),
-    )
+    distinct = F.array_distinct(lines)
+    single = F.transform(distinct, lambda line: F.struct(F.xxhash64(line).alias("hash"), F.lit(1).alias("lines")))
     whole = F.struct(
-        F.xxhash64(F.lit("whole"), F.array_join(lines, " ")).alias("hash"),
-        F.size(F.array_distinct(lines)).alias("lines"),
-        F.lit(True).alias("whole"),
+        F.xxhash64(F.lit("whole"), F.array_join(lines, " ")).alias("hash"), F.size(distinct).alias("lines")
     )
     return F.when(F.size(lines) > 0, F.concat(single, F.array(whole)))
 
 
-def _first_writers(written: DataFrame, by: list[str]) -> DataFrame:
-    """The first messages that wrote each text, one more than can tell."""
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("writer"))
-    return written.withColumn("place", place).where(F.col("place") <= TELLING_WRITERS + 1).drop("place")
-
-
-def _writers(first: DataFrame, by: list[str]) -> DataFrame:
-    """`writers` of each text; only the first if there are too many to tell."""
-    telling = F.size("writers") <= TELLING_WRITERS
-    return (
-        first.groupBy(*by).agg(F.sort_array(F.collect_list("writer")).alias("writers"))
-        .withColumn("telling", telling)
-        .withColumn("writers", F.when(F.col("telling"), F.col("writers")).otherwise(F.slice("writers", 1, 1)))
-    )
-
-
 def _answered(quotes: DataFrame, written: DataFrame) -> DataFrame:
     """`message` and `answered`, the earlier message it quotes."""
-    nearby = _first_writers(written.distinct(), ["hash", "conv_id"])
-    anywhere = _first_writers(nearby, ["hash"])
-    columns = ["message", "level", "lines", "whole", "telling", F.explode("writers").alias("writer")]
-    near = quotes.join(_writers(nearby, ["hash", "conv_id"]), ["hash", "conv_id"]).select(*columns)
-    far = quotes.join(_writers(anywhere, ["hash"]), "hash").select(*columns)
-    elsewhere = F.col("writer.conv_id") != F.col("message.conv_id")
-
-    def found(counted: Column) -> Column:
-        parts = F.sum(F.when(counted & ~F.col("whole"), 1).otherwise(0))
-        return F.greatest(parts, F.max(F.when(counted & F.col("whole"), F.col("lines")).otherwise(0)))
-
-    return (
-        near.unionByName(far.where(elsewhere))
-        .where("writer < message")
-        .groupBy("message", "level", "writer")
-        .agg(found(F.col("telling")).alias("told"), found(F.lit(True)).alias("shared"))
-        .groupBy("message")
-        .agg(F.min_by("writer", F.struct("level", -F.col("told"), elsewhere, -F.col("shared"), "writer")).alias("answered"))
+    written = written.distinct()
+    # The nearest message before the quote in the same conversation, by one pass
+    # over what was written and quoted there. A message doesn't quote itself.
+    said = written.select("conv_id", "hash", F.col("writer").alias("message"), F.lit(1).alias("said"))
+    in_order = Window.partitionBy("conv_id", "hash").orderBy("message.turn", "said")
+    nearest = F.last(F.when(F.col("said") == 1, F.col("message")), ignorenulls=True)
+    near = (
+        quotes.withColumn("said", F.lit(0)).unionByName(said, allowMissingColumns=True)
+        .withColumn("nearest", nearest.over(in_order))
+        .where("said = 0")
+    )
+    texts = written.groupBy("hash").agg(F.min("writer").alias("origin"), F.count("*").alias("writers"))
+    writer = F.coalesce("nearest", F.when(F.col("origin") < F.col("message"), F.col("origin")))
+    votes = (
+        near.join(texts, "hash")
+        .select("message", "level", writer.alias("writer"), F.floor(F.col("lines") * UNIT / F.col("writers")).alias("votes"))
+        .where("writer is not null")
+        .groupBy("message", "level", "writer").agg(F.sum("votes").alias("votes"))
+    )
+    here = F.col("writer.conv_id") == F.col("message.conv_id")
+    return votes.groupBy("message").agg(
+        F.max_by("writer", F.struct(-F.col("level"), "votes", here, "writer")).alias("answered")
     )
 
 
@@ -92,18 +77,20 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     `reply_to_turn`, and leaves in `text` only what the message itself says.
     Sorting a thread by depth, `conv_id` and `turn` gives reply order.
 
-    A message answers the one quoted at the lowest level that can be found:
-    the one with most of the quoted lines, of equals one in its own
-    conversation, and then the first; always an earlier one by `conv_id` and
-    `turn`. Messages without a
-    known quote, without an id or without a turn begin a thread. Null texts
-    stay null; repeated rows stay and are placed alike. Other columns are
-    ignored.
+    A message answers an earlier one, by `conv_id` and `turn`, that is quoted at
+    the lowest level at which any can be found. There, the whole passage and
+    each of its lines point to the nearest message before in the same
+    conversation that has them, or else to the first anywhere. Each counts its
+    lines divided by the messages that have it; the message with the highest
+    sum is answered, of equals one in the same conversation, then the latest.
+    Messages without a known quote, without an id or without a turn begin a
+    thread. Null texts stay null; repeated rows stay and are placed alike.
+    Other columns are ignored.
     """
     lines = F.split("text", "\n", -1)
     read = messages.select("conv_id", "turn", "role", "text").withColumn("lines", lines)
     own = F.filter("lines", lambda line: (_marks(line) == 0) & ~line.rlike(ATTRIBUTION))
-    said = F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
+    said = F.trim(F.array_join(own, "\n"), F.lit(BLANKS))
     known = read.where("conv_id is not null and turn is not null").withColumn(
         "message", F.struct("conv_id", "turn")
     )
@@ -122,7 +109,7 @@ def link_quotes(messages: DataFrame) -> DataFrame:
         known.select("conv_id", "message", quoted.alias("quoted"))
         .withColumn("level", F.explode(F.array_distinct("quoted.level")))
         .select("conv_id", "message", "level", F.explode(_texts(passage)).alias("text"))
-        .select("conv_id", "message", "level", "text.*")
+        .select("conv_id", "message", "level", "text.hash", "text.lines")
         .distinct()
     )
     replies = _answered(quotes, written)

@@ -1,6 +1,7 @@
 """Recurring lines, reply threads and the pipeline on small made-up texts."""
 
 import random
+import time
 from collections import defaultdict
 
 import corpus_pipeline
@@ -190,6 +191,60 @@ def test_altered_quotes(spark):
     }
 
 
+def _plain_answer(message, texts):
+    """The answered message by the same rules, all messages compared. Texts are
+    lists of own lines and of lines quoted at the first level."""
+    own, quoted = texts[message]
+    votes = defaultdict(float)
+    passages = [((line,), 1) for line in dict.fromkeys(quoted)] + [(("whole", *quoted), len(set(quoted)))]
+    for passage, lines in passages if quoted else []:
+        writers = sorted(m for m, (said, _) in texts.items() if said and (passage == ("whole", *said) or len(passage) == 1 and passage[0] in said))
+        here = [m for m in writers if m[0] == message[0] and m < message]
+        found = here[-1:] or [m for m in writers[:1] if m < message]
+        if found:
+            votes[found[0]] += lines * 1_000_000 // len(writers)
+    return max(votes, key=lambda m: (votes[m], m[0] == message[0], m), default=(None, None))
+
+
+def test_answers_equal_a_plain_search(spark):
+    """Made-up chat in which many messages say the same lines."""
+    random.seed(9)
+    common = ["thanks", "best wishes", "see below"]
+    texts = {}
+    for conv in range(12):
+        for turn in range(12):
+            own = random.sample([f"idea {random.randint(0, 60)}", *common], random.randint(0, 3))
+            earlier = [m for m in texts if m[0] == conv or random.random() < 0.1]
+            quoted = list(texts[random.choice(earlier)][0]) if earlier else []
+            if random.random() < 0.4:
+                quoted = quoted[:1]
+            texts[conv, turn] = own, quoted
+    rows = [(*m, "user", "\n".join([*(f"> {line}" for line in quoted), *own])) for m, (own, quoted) in texts.items()]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r["conv_id"], r["turn"]): (r["reply_to_conv_id"], r["reply_to_turn"]) for r in threads.link_quotes(frame).collect()}
+    assert got == {m: _plain_answer(m, texts) for m in texts}
+
+
+def test_the_nearest_of_equal_messages_is_answered(spark):
+    rows = [(1, n, "user", "Sounds good") for n in range(20)] + [(1, 20, "user", "> Sounds good\nThen let us go")]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert threads.link_quotes(frame).where("turn = 20").first()["reply_to_turn"] == 19
+
+
+def test_very_long_messages(spark):
+    rows = [
+        (1, 0, "user", "a" + " " * 1_000_000 + "b"), (1, 1, "user", ">" * 20_000 + " deep"), (1, 2, "user", " >" * 20_000),
+        (1, 3, "user", "> a b\n" + "\n" * 200_000 + "yes" + "\t " * 200_000),
+        (1, 4, "user", "on " + " " * 300_000 + "wrote"),
+    ]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    started = time.monotonic()
+    got = {r["turn"]: r for r in threads.link_quotes(frame).collect()}
+    assert time.monotonic() - started < 60
+    assert got[3]["reply_to_turn"] == 0 and got[3]["text"] == "yes"
+    assert got[1]["text"] == got[2]["text"] == ""
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
