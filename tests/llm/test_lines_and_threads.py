@@ -245,6 +245,15 @@ def test_very_long_messages(spark):
     assert got[1]["text"] == got[2]["text"] == ""
 
 
+def test_nothing_is_left_of_a_copy(spark, small):
+    extra = "One more line that only the copy has"
+    text = f"{PASSAGE}\n{PASSAGE[::-1]}"
+    rows = [(1, text), (2, f"{text}\n{extra}"), (3, f"{PASSAGE}\n" + "own words here " * 20), (4, extra[:20]), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.line_dedup(spark, docs, small).collect()}
+    assert got == {1: text, 2: "", 3: "own words here " * 20, 4: extra[:20], 5: None}
+
+
 def test_pipeline(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
