@@ -7,7 +7,7 @@ most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from dailyvitals.llm import line_templates, packing, personal_data, quality, simhash
 from dailyvitals.llm.components import stored
@@ -20,9 +20,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality.keep_good_documents(docs, quality.fit_quality_model(docs, labels))
 
 
+def _n_words(text: str) -> Column:
+    return F.size(F.filter(F.split(text, r"\s+"), lambda word: word != ""))
+
+
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines they share with earlier ones."""
-    return line_templates.drop_recurring_lines(docs)
+    """All documents, without the lines they share with earlier ones. What is
+    left of a copy, too little for the quality rules and less than a fifth of
+    it, goes as well; its text is then empty."""
+    counted = docs.withColumn("__words_before", _n_words("text"))
+    left = line_templates.drop_recurring_lines(counted)
+    is_rest = (_n_words("text") < quality.LEAST_WORDS) & (_n_words("text") * 5 < F.col("__words_before"))
+    return left.withColumn("text", F.when(is_rest, "").otherwise(F.col("text"))).select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
