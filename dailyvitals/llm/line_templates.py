@@ -10,16 +10,19 @@ The fixed tokens are the line's template.
 Lines that only differ in a number or a name are often facts, so templates need
 far more documents than repeated lines do, and most if nearly every document has
 fields of its own. A long passage with few changes is a copy, so two documents are
-enough there. Rows of numbers have no template. A recurring line stays in
+enough there; it is parsed by sixteenths instead of tokens. Rows of numbers have no
+template. A recurring line stays in
 the document with the smallest id. Everything is counted by Spark; no task ever
 compares the lines of a leaf with each other.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -29,18 +32,18 @@ from pyspark.sql.types import StringType
 from dailyvitals.llm.components import stored
 from dailyvitals.llm.vocabulary import small_batches
 
-# Lines of so many tokens are passages.
-PASSAGE_TOKENS = 50
 # Depth of the tree below the number of tokens.
-LEADING_TOKENS = 2
-PASSAGE_LEADING_TOKENS = 6
+LEADING_PARTS = 2
+# Lines of so many tokens are passages, read in so many parts.
+PASSAGE_TOKENS = 50
+PASSAGE_PARTS = 16
 # The same line recurs if its tokens times its documents reach this. Lines too
 # short for two documents to do, such as headings, must also be frequent.
 SAME_EVIDENCE = 15
-# Least share of words among the tokens, and of words that are fixed.
+# Least share of words among the tokens, and of words, or of a passage's parts,
+# that are fixed.
 WORD_SHARE = 0.5
 FIXED_SHARE = 0.75
-PASSAGE_FIXED_SHARE = 0.9
 # Documents that a template takes, also for a token of it to be fixed.
 TEMPLATE_DOCUMENTS = 10
 PASSAGE_DOCUMENTS = 2
@@ -56,31 +59,53 @@ _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\u
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
 _TOKEN = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 VARIABLE = 0
+# Odd weights by place, so that a part's hash tells the order of its tokens.
+_WEIGHTS = np.arange(PASSAGE_TOKENS, dtype=np.int64) * 0x9E3779B1 | 1
+# Distinct tokens remembered per Python worker before it starts anew.
+REMEMBERED = 1_000_000
+
+LINES = "doc_id long, line int, same long, size int, needed int, parts array<int>"
+
 
-LINES = "doc_id long, line int, same long, size int, words int, tokens array<int>"
+class TokenHashes(dict):
+    """Hash of every token asked for: odd for words, even for marks, and
+    variable if there is a digit."""
+
+    def __missing__(self, token: str) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        hashed = VARIABLE
+        if not _DIGIT.search(token):
+            hashed = _signed(xxhash.xxh32_intdigest(token.encode()) & ~1 or 2, 32) | bool(_LETTER.search(token))
+        self[token] = hashed
+        return hashed
+
+
+_HASHES = TokenHashes()
 
 
 def line_tokens(line: str) -> list[str]:
     return line.split() if line.isascii() or not _HAS_UNSPACED.search(line) else _TOKEN.findall(line)
 
 
-def parse_line(line: str) -> tuple[int, int, int, list[int] | None] | None:
-    """Hash of a line, its number of tokens and of words without digits, and
-    the hashes of its tokens, variable where there is a digit. Rows with fewer
-    words than numbers have no hashes of tokens. One or two marks or numbers are
-    no line to compare."""
+def parse_line(line: str) -> tuple[int, int, int, np.ndarray | None] | None:
+    """Hash of a line, its number of tokens, how many of its parts must be fixed
+    in a template, and the hashes of the parts: none for rows with more numbers
+    than words. One or two marks or numbers are no line to compare."""
     tokens = line_tokens(line)
     size = len(tokens)
-    has_digit = _DIGIT.search(line)
-    if size < 3 and (has_digit or not _LETTER.search(line)):
+    if size < 3 and (_DIGIT.search(line) or not _LETTER.search(line)):
         return None
     same = _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64)
-    hashes = [
-        VARIABLE if has_digit and _DIGIT.search(token) else _signed(xxhash.xxh32_intdigest(token.encode()) or 1, 32)
-        for token in tokens
-    ]
-    words = sum(hashed != VARIABLE and bool(_LETTER.search(token)) for hashed, token in zip(hashes, tokens))
-    return same, size, words, hashes if size > LEADING_TOKENS and words >= WORD_SHARE * size else None
+    parts = np.fromiter(map(_HASHES.__getitem__, tokens), np.int32, size)
+    words = int(np.count_nonzero(parts & 1))
+    if size <= LEADING_PARTS or words < WORD_SHARE * size:
+        return same, size, 0, None
+    if size >= PASSAGE_TOKENS:
+        weights = np.resize(_WEIGHTS, size)
+        parts = np.add.reduceat(parts * weights, np.arange(PASSAGE_PARTS) * size // PASSAGE_PARTS).astype(np.int32)
+        words = PASSAGE_PARTS
+    return same, size, math.ceil(FIXED_SHARE * words), parts
 
 
 def _signed(value: int, bits: int) -> int:
@@ -117,44 +142,44 @@ def _same_lines(lines: DataFrame, n_documents: Column) -> DataFrame:
     return lines.join(recurring, "same").where("doc_id > first").select("doc_id", "line")
 
 
-def _by_length(passage: float, shorter: float) -> Column:
-    return F.when(F.col("size") >= PASSAGE_TOKENS, passage).otherwise(shorter)
+def _least_documents() -> Column:
+    return F.when(F.col("size") >= PASSAGE_TOKENS, PASSAGE_DOCUMENTS).otherwise(TEMPLATE_DOCUMENTS)
 
 
 def _line_templates(lines: DataFrame) -> DataFrame:
     """`doc_id`, `line`, `same`, `size` and `template` of lines with enough
-    fixed words."""
-    least = _by_length(PASSAGE_DOCUMENTS, TEMPLATE_DOCUMENTS)
-    leading = F.slice("tokens", 1, _by_length(PASSAGE_LEADING_TOKENS, LEADING_TOKENS))
+    fixed parts."""
     parsed = (
-        lines.where("tokens is not null")
-        .withColumn("leaf", F.xxhash64("size", leading))
-        .withColumn("kind", F.xxhash64("tokens"))
+        lines.where("parts is not null")
+        .withColumn("leaf", F.xxhash64("size", F.slice("parts", 1, LEADING_PARTS)))
+        .withColumn("kind", F.xxhash64("parts"))
     )
     # Leaves with enough lines that are not all the same.
     mixed = (
         parsed.groupBy("leaf", "size")
         .agg(F.count("*").alias("lines"), F.min("same").alias("least"), F.max("same").alias("most"))
-        .where((F.col("lines") >= least) & (F.col("least") < F.col("most")))
+        .where((F.col("lines") >= _least_documents()) & (F.col("least") < F.col("most")))
         .select("leaf")
     )
     parsed = stored(parsed.join(mixed, "leaf", "left_semi"), "parsed-lines")
     # Lines that only differ in numbers are one kind, and counted before their
-    # tokens are: once per document.
-    kind = ["leaf", "kind", "size", "words"]
+    # parts are: once per document.
+    kind = ["leaf", "kind", "size", "needed"]
     kinds = parsed.groupBy(*kind, "doc_id").agg(F.lit(1).alias("one")).groupBy(*kind).agg(F.count("one").alias("lines"))
-    texts = parsed.select("leaf", "kind", "tokens").distinct()
-    tokens = (
+    texts = parsed.select("leaf", "kind", "parts").distinct()
+    parts = (
         kinds.join(texts, ["leaf", "kind"])
-        .select(*kind, "lines", F.posexplode("tokens").alias("at", "token"))
-        .where(F.col("token") != VARIABLE)
+        .select(*kind, "lines", F.posexplode("parts").alias("at", "part"))
+        .where(F.col("part") != VARIABLE)
+    )
+    place = ["leaf", "size", "at", "part"]
+    fixed = (
+        parts.groupBy(*place).agg(F.sum("lines").alias("lines")).where(F.col("lines") >= _least_documents()).select(*place)
     )
-    place = ["leaf", "size", "at", "token"]
-    fixed = tokens.groupBy(*place).agg(F.sum("lines").alias("lines")).where(F.col("lines") >= least).select(*place)
     templates = (
-        tokens.join(fixed, place)
-        .groupBy(*kind).agg(F.sort_array(F.collect_list(F.struct("at", "token"))).alias("fixed"))
-        .where(F.size("fixed") >= _by_length(PASSAGE_FIXED_SHARE, FIXED_SHARE) * F.col("words"))
+        parts.join(fixed, place)
+        .groupBy(*kind).agg(F.sort_array(F.collect_list(F.struct("at", "part"))).alias("fixed"))
+        .where(F.size("fixed") >= F.col("needed"))
         .select("leaf", "kind", F.xxhash64("leaf", "fixed").alias("template"))
     )
     return parsed.join(templates, ["leaf", "kind"]).select("doc_id", "line", "same", "size", "template")
@@ -173,7 +198,7 @@ def _templated_lines(lines: DataFrame, n_documents: Column) -> DataFrame:
     )
     frequent = F.greatest(F.lit(FREQUENT_DOCUMENTS), n_documents * FREQUENT_SHARE)
     own_fields = (F.col("size") < PASSAGE_TOKENS) & (F.col("fields") > OWN_FIELDS * F.col("documents"))
-    least = F.when(own_fields, frequent).otherwise(_by_length(PASSAGE_DOCUMENTS, TEMPLATE_DOCUMENTS))
+    least = F.when(own_fields, frequent).otherwise(_least_documents())
     recurring = recurring.where(F.col("documents") >= least).select("template", "first")
     return templated.join(recurring, "template").where("doc_id > first").select("doc_id", "line")
 
