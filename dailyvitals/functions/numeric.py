@@ -52,7 +52,7 @@ def scaled_units(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
     return F.when(F.abs(x) < LARGEST_EXACT, F.floor(x * float(10**decimals) + 0.5))
 
 
-def _is_exact(x: Column, decimals: int) -> Column:
+def is_exact(x: Column, decimals: int) -> Column:
     """Whether the integer units of ``x`` hold its very value."""
     back = scaled_units(x, decimals) / float(10**decimals)
     return x.isNull() | F.coalesce(back == x, F.lit(False))
@@ -68,7 +68,7 @@ def mean_of(x: Column, decimals: int = MEAN_DECIMALS) -> Column:
         F.sum(scaled_units(x, decimals)).cast("double"),
         F.count(x) * 10**decimals,
     )
-    return F.when(F.bool_and(_is_exact(x, decimals)), exact).otherwise(F.avg(x))
+    return F.when(F.bool_and(is_exact(x, decimals)), exact).otherwise(F.avg(x))
 
 
 def window_mean(x: Column, window, decimals: int = MEAN_DECIMALS) -> Column:
@@ -77,7 +77,7 @@ def window_mean(x: Column, window, decimals: int = MEAN_DECIMALS) -> Column:
         F.sum(scaled_units(x, decimals)).over(window).cast("double"),
         F.count(x).over(window) * 10**decimals,
     )
-    return F.when(F.bool_and(_is_exact(x, decimals)).over(window), exact).otherwise(F.avg(x).over(window))
+    return F.when(F.bool_and(is_exact(x, decimals)).over(window), exact).otherwise(F.avg(x).over(window))
 
 
 def mean_long(x: Column) -> Column:

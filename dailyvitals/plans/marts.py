@@ -18,16 +18,18 @@ def ingest_day_logs(spark: SparkSession, root: str, store_dir: str | None = None
     curated days: the newest valid version per person and day. The table
     ``load_report`` beside them counts records read, rejected and loaded.
 
-    The days are stored in order of date, so that a report on recent days
-    skips the files of all others."""
+    The days are stored by month and in order of date, so that a report on
+    recent days skips the files, or the parts of files, of all others."""
     logs = inputs.day_logs(spark, root)
     days = curated_days(logs, inputs.workout_kinds(spark, root))
-    by_date = ["metric_date", "user_id"]
+    # Adaptive execution sizes the files from what the cleaning gave, which a
+    # range partitioning would run twice to find its bounds.
+    by_month = days.withColumn("_month", F.trunc("metric_date", "month")).hint("rebalance", "_month")
     store_dir = store_dir or new_run_folder(spark, "ingest")
     tables = store_tables(
         spark,
         {
-            "curated_days": days.repartitionByRange(*by_date).sortWithinPartitions(*by_date),
+            "curated_days": by_month.sortWithinPartitions("metric_date", "user_id").drop("_month"),
             "quarantine_day_logs": rejected_records(logs),
         },
         store_dir,

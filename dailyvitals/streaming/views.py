@@ -13,14 +13,15 @@ the curated months of the same batch.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import daily_health_summary
-from dailyvitals.functions.numeric import MEAN_DECIMALS, scaled_units
+from dailyvitals.functions.numeric import MEAN_DECIMALS, is_exact, scaled_units
 from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.quality import count_deliveries, reconcile_counts, record_deliveries
 from dailyvitals.operators.staging import stage_metrics
@@ -84,6 +85,9 @@ VIEWS = {
 }
 
 
+AVERAGED = ["sleep_hours", "mood_score", "daily_health_score"]
+
+
 def _contributions(daily: DataFrame, sign: int) -> DataFrame:
     """Per date, the integer sums and counts behind the population figures
     of ``daily`` rows, multiplied by ``sign``."""
@@ -101,10 +105,14 @@ def _contributions(daily: DataFrame, sign: int) -> DataFrame:
         total(F.sum(scaled_units(F.col("daily_health_score")))).alias("s_score"),
         total(F.count(scaled_units(F.col("daily_health_score")))).alias("c_score"),
         total(F.sum("workout_completed")).alias("s_workout"),
+        total(F.count_if(~reduce(Column.__and__, [is_exact(F.col(c), MEAN_DECIMALS) for c in AVERAGED]))).alias("inexact"),
     )
 
 
-SUM_COLUMNS = ["n", "s_steps", "c_steps", "s_sleep", "c_sleep", "s_mood", "c_mood", "s_score", "c_score", "s_workout"]
+# ``inexact`` counts rows with a value that the integer sums cannot hold.
+SUM_COLUMNS = [
+    "n", "s_steps", "c_steps", "s_sleep", "c_sleep", "s_mood", "c_mood", "s_score", "c_score", "s_workout", "inexact",
+]
 
 
 def refresh_population(store: VersionedStore, old_daily: DataFrame, new_daily: DataFrame, batch_id: int):
@@ -180,8 +188,14 @@ def read_upload_reconcile(store: VersionedStore) -> DataFrame | None:
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
+    """The population figures of every date. Dates with a value that the sums
+    cannot hold are worked out from the maintained daily summary instead."""
     sums = read_resolved(store, POPULATION_DAILY_TABLE, ["metric_date"])
-    return None if sums is None else population_from_sums(sums)
+    if sums is None:
+        return None
+    inexact = sums.where("inexact > 0").select("metric_date")
+    daily = DAILY_SUMMARY.read(store).join(inexact, "metric_date", "left_semi")
+    return population_from_sums(sums.where("inexact = 0")).unionByName(population.population_daily(daily))
 
 
 BASE_PART = "base"

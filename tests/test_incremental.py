@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import upsert
+from dailyvitals.operators.curate import curated_days
+from dailyvitals.operators.daily import daily_health_summary
+from dailyvitals.operators.population import population_daily
+from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.operators.upsert import read_curated
 from dailyvitals.plans import inputs, load, marts
 from dailyvitals.sources.schemas import DAY_LOGS, UPLOADS, WORKOUT_KINDS
@@ -17,6 +21,7 @@ from dailyvitals.sources.versioned import VersionedStore
 from dailyvitals.streaming import day_stream, upload_stream
 from dailyvitals.streaming import views as maintained
 from tests.compare import rows_of_spark
+from tests.days import BASE_TIME, day_logs, kinds as day_kinds, record
 
 AT = dt.datetime(2024, 1, 2)
 
@@ -111,6 +116,22 @@ def test_sessions_and_their_records_may_come_in_any_order(spark, scratch):
     assert second == {1: (3, 3, 1, 2, False), 2: (1, 1, 1, 0, False), 3: (0, 0, 0, 0, False)}
 
 
+def test_streamed_population_equals_the_batch_one_for_odd_values(spark, scratch):
+    """Made-up days with values that integer sums cannot hold, one of which is
+    corrected later."""
+    first = [record(1, 1, "2024-01-01", sleep_hours=float("nan"), mood_score=5.0), record(2, 2, "2024-01-01", sleep_hours=7.0),
+             record(3, 1, "2024-01-02", sleep_hours=1e9), record(4, 2, "2024-01-02", sleep_hours=7.12345),
+             record(5, 1, "2024-01-03", mood_score=1e300), record(6, 2, "2024-01-03", mood_score=6.5)]
+    later = [record(7, 1, "2024-01-03", BASE_TIME + dt.timedelta(days=1), mood_score=7.5)]
+    for number, rows in enumerate([first, later]):
+        day_logs(spark, rows).write.parquet(f"{scratch}/in/logs-{number}")
+        store = day_stream.ingest_until_caught_up(
+            spark, f"{scratch}/in/logs-*/*.parquet", f"{scratch}/work", day_kinds(spark), population=True)
+    streamed = maintained.read_population_daily(store)
+    batch = population_daily(daily_health_summary(stage_metrics(curated_days(day_logs(spark, first + later), day_kinds(spark)))))
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
+
+
 def test_replayed_batch_is_skipped(spark, small, scratch):
     logs = read_table(spark, small, "day_logs")
     kinds = read_table(spark, small, "workout_kinds")
