@@ -98,7 +98,7 @@ def _totals_sql() -> str:
 WITH {CURATED_DAYS_CTES},
 days AS (SELECT *, CAST(date_trunc('month', metric_date) AS DATE) AS month FROM curated)
 SELECT source, day_of_week, month, count(*) AS days, CAST(coalesce(sum(steps), 0) AS BIGINT) AS total_steps,
-       count_if(workout_minutes > 0) AS workouts,
+       count(*) FILTER (workout_minutes > 0) AS workouts,
        CAST(coalesce(sum(workout_minutes) FILTER (workout_minutes > 0), 0) AS BIGINT) AS workout_minutes
 FROM days GROUP BY CUBE (source, day_of_week, month) HAVING count(*) > 0
 """
