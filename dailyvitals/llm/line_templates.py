@@ -22,7 +22,6 @@ import math
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -59,52 +58,33 @@ _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\u
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
 _TOKEN = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 VARIABLE = 0
-# Odd weights by place, so that a part's hash tells the order of its tokens.
-_WEIGHTS = np.arange(PASSAGE_TOKENS, dtype=np.int64) * 0x9E3779B1 | 1
-# Distinct tokens remembered per Python worker before it starts anew.
-REMEMBERED = 1_000_000
-
 LINES = "doc_id long, line int, same long, size int, needed int, parts array<int>"
 
 
-class TokenHashes(dict):
-    """Hash of every token asked for: odd for words, even for marks, and
-    variable if there is a digit."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        hashed = VARIABLE
-        if not _DIGIT.search(token):
-            hashed = _signed(xxhash.xxh32_intdigest(token.encode()) & ~1 or 2, 32) | bool(_LETTER.search(token))
-        self[token] = hashed
-        return hashed
-
-
-_HASHES = TokenHashes()
-
-
 def line_tokens(line: str) -> list[str]:
     return line.split() if line.isascii() or not _HAS_UNSPACED.search(line) else _TOKEN.findall(line)
 
 
-def parse_line(line: str) -> tuple[int, int, int, np.ndarray | None] | None:
+def parse_line(line: str) -> tuple[int, int, int, list[int] | None] | None:
     """Hash of a line, its number of tokens, how many of its parts must be fixed
     in a template, and the hashes of the parts: none for rows with more numbers
     than words. One or two marks or numbers are no line to compare."""
     tokens = line_tokens(line)
-    size = len(tokens)
-    if size < 3 and (_DIGIT.search(line) or not _LETTER.search(line)):
+    size = words = len(tokens)
+    has_digit = _DIGIT.search(line)
+    if size < 3 and (has_digit or not _LETTER.search(line)):
         return None
     same = _signed(xxhash.xxh3_64_intdigest(" ".join(tokens).encode()), 64)
-    parts = np.fromiter(map(_HASHES.__getitem__, tokens), np.int32, size)
-    words = int(np.count_nonzero(parts & 1))
+    if has_digit:
+        tokens = ["" if _DIGIT.search(token) else token for token in tokens]
+        words = sum(_LETTER.search(token) is not None for token in tokens)
     if size <= LEADING_PARTS or words < WORD_SHARE * size:
         return same, size, 0, None
     if size >= PASSAGE_TOKENS:
-        weights = np.resize(_WEIGHTS, size)
-        parts = np.add.reduceat(parts * weights, np.arange(PASSAGE_PARTS) * size // PASSAGE_PARTS).astype(np.int32)
+        cuts = [size * at // PASSAGE_PARTS for at in range(PASSAGE_PARTS + 1)]
+        tokens = [" ".join(tokens[a:b]) for a, b in zip(cuts, cuts[1:])]
         words = PASSAGE_PARTS
+    parts = [_signed(xxhash.xxh32_intdigest(part.encode()) or 1, 32) if part else VARIABLE for part in tokens]
     return same, size, math.ceil(FIXED_SHARE * words), parts
 
 
