@@ -1,17 +1,15 @@
 """Merge batches of newer day versions into a stored curated table.
 
-A batch is appended as it is, so its cost follows its own size and not that of
-the table. Readers take the newest version of each day, by the same rule as
-the full load, so a record older than the stored version of its day never
-replaces it, whatever order the batches arrive in. Every few batches the
-changes are folded into the table proper, which is stored by calendar month of
-``metric_date``; only the months they touch are written anew. Replaying a batch
-changes nothing.
+A batch is added as it is, so its cost follows its own size and not that of the
+table. Readers take the newest version of each day, by the same rule as the
+full load, so a record older than the stored version of its day never replaces
+it, whatever order the batches arrive in. A later full load, or
+``fold_batches``, stores the newest versions alone again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailyvitals.operators.curate import (
@@ -21,20 +19,11 @@ from dailyvitals.operators.curate import (
     valid_records,
 )
 from dailyvitals.functions.calendar import weekday_name
-from dailyvitals.sources.schemas import CURATED_COLUMNS
+from dailyvitals.sources.schemas import CURATED_COLUMNS, CURATED_DAYS, REJECTED_RECORDS
 from dailyvitals.sources.versioned import VersionedStore
 
-MONTH = "metric_month"
 CURATED_TABLE = "curated_days"
 QUARANTINE_TABLE = "quarantine_day_logs"
-# Prefix of the parts that hold one batch each.
-CHANGES = "changes-"
-# More batches between folds mean less rewriting and more to resolve on read.
-FOLD_EVERY = 8
-
-
-def month_of(d: Column) -> Column:
-    return F.date_format(d, "yyyy-MM")
 
 
 def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
@@ -45,78 +34,30 @@ def batch_candidates(records: DataFrame, workout_kinds: DataFrame) -> DataFrame:
     return normalised.withColumn("day_of_week", weekday_name(F.col("metric_date"))).select(*CURATED_COLUMNS)
 
 
-def _changes(store: VersionedStore, table: str) -> dict[str, str]:
-    """Part name -> path of what is not stored by month yet: batches, and a
-    table that a full load wrote."""
-    parts = store.current_parts(table)
-    return {part: path for part, (path, _) in parts.items() if "=" not in part and path}
-
-
-def upsert_candidates(store: VersionedStore, candidates: DataFrame, batch_id: int,
-                      table: str = CURATED_TABLE, order=None,
-                      extra_entries: list | None = None, fold_every: int = FOLD_EVERY) -> bool:
-    """Add normalised candidate rows to ``table`` as one batch of changes.
-
-    Returns False, changing nothing, when the batch was committed before.
-    Every ``fold_every`` batches the changes since the last time are merged
-    into the months they touch. All of it and ``extra_entries`` are committed
-    together.
-    """
-    if batch_id in store.committed_batches(table):
-        return False
-    path = store.write(candidates.sortWithinPartitions("user_id", "metric_date"), table)
-    part = f"{CHANGES}{batch_id}"
-    entries = [*(extra_entries or []), (table, part, path, batch_id)]
-    pending = {**_changes(store, table), part: path}
-    if len(pending) >= fold_every:
-        entries = [entry for entry in entries if entry[:2] != (table, part)]
-        entries += [(table, folded, "", batch_id) for folded in pending]
-        entries += _fold(store, table, list(pending.values()), batch_id, order)
-    store.commit(entries)
-    return True
-
-
-def _fold(store: VersionedStore, table: str, paths: list[str], batch_id: int, order) -> list[tuple]:
-    """Write the months that the changes touch anew; returns their entries."""
-    changes = store.spark.read.parquet(*paths).withColumn(MONTH, month_of(F.col("metric_date")))
-    months = sorted(r[0] for r in changes.select(MONTH).distinct().collect())
-    if not months:
-        return []
-    base = store.read(table, only=lambda part: part.split("=")[-1] in months)
-    merged = changes if base is None else base.select(*changes.columns).unionByName(changes)
-    # Files per month follow its volume: adaptive execution splits what is
-    # larger than its advisory size. Rows are sorted by person and date, so a
-    # later read skips row groups by their statistics.
-    laid_out = newest_version(merged, order=order).hint("rebalance", MONTH)
-    path = store.write(
-        laid_out.sortWithinPartitions(MONTH, "user_id", "metric_date"), table, partition_by=[MONTH]
-    )
-    return [(table, f"{MONTH}={month}", path, batch_id) for month in months]
+def upsert_day_records(store: VersionedStore, records: DataFrame, workout_kinds: DataFrame, batch_id: int) -> None:
+    """Merge one batch of received day records and quarantine its rejects.
+    The days are written last: a batch that has them is done and is skipped,
+    one that stopped before is written again."""
+    if not store.has_batch(CURATED_TABLE, batch_id):
+        store.add_batch(rejected_records(records), QUARANTINE_TABLE, batch_id)
+        store.add_batch(batch_candidates(records, workout_kinds), CURATED_TABLE, batch_id)
 
 
-def upsert_day_records(store: VersionedStore, records: DataFrame, workout_kinds: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of received day records and quarantine its rejects."""
-    if batch_id in store.committed_batches(CURATED_TABLE):
-        return False
-    rejected_path = store.write(rejected_records(records), QUARANTINE_TABLE)
-    quarantine_entry = (QUARANTINE_TABLE, f"batch-{batch_id}", rejected_path, batch_id)
-    return upsert_candidates(
-        store, batch_candidates(records, workout_kinds), batch_id, extra_entries=[quarantine_entry]
-    )
+def read_curated(store: VersionedStore) -> DataFrame | None:
+    """The newest version of every stored day, None without a stored table."""
+    current = store.read_all(CURATED_TABLE, CURATED_DAYS)
+    return None if current is None else newest_version(current).select(*CURATED_COLUMNS)
 
 
-def read_curated(store: VersionedStore, table: str = CURATED_TABLE, columns=CURATED_COLUMNS,
-                 order=None) -> DataFrame | None:
-    """The newest version of every day. One batch alone, a full load and the
-    stored months hold no other; several of them together may."""
-    current = store.read(table)
-    if current is None:
-        return None
-    live = [part for part, (path, _) in store.current_parts(table).items() if path]
-    several = len(live) > 1 and _changes(store, table)
-    return (newest_version(current, order=order) if several else current).select(*columns)
+def fold_batches(store: VersionedStore) -> None:
+    """Store the newest version of every day as a whole table, so that reads no
+    longer go through the batches. Run it while nothing adds batches."""
+    days = read_curated(store)
+    if days is not None:
+        store.publish(days, CURATED_TABLE)
 
 
 def read_quarantine(store: VersionedStore) -> DataFrame | None:
-    current = store.read(QUARANTINE_TABLE)
-    return None if current is None else current.dropDuplicates(["log_id"])
+    """Every rejected record once, None without a stored table."""
+    rejected = store.read_all(QUARANTINE_TABLE, REJECTED_RECORDS)
+    return None if rejected is None else rejected.drop("batch").dropDuplicates(["log_id"])

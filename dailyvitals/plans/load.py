@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from dailyvitals.operators import csv_import
 from dailyvitals.operators.curate import curated_days
 from dailyvitals.operators.upsert import (
-    CURATED_TABLE,
     read_curated,
     upsert_day_records,
 )
@@ -65,7 +64,7 @@ def export_metrics_csv(spark: SparkSession, root: str, out_dir: str | None = Non
     store = VersionedStore(spark, out_dir)
     path = store.new_path("metrics_csv")
     write_metrics_csv(inputs.staged(spark, root), path)
-    store.commit([("metrics_csv", "", path, None)])
+    store.replace({"metrics_csv": path})
     return read_metrics_csv(spark, path)
 
 
@@ -86,10 +85,9 @@ def upsert_day_logs(spark: SparkSession, root: str, cuts: list | None = None,
                     store_dir: str | None = None) -> DataFrame:
     """Load ``day_logs`` in arrival-time batches into a stored curated table.
 
-    Batch i holds the records with ``received_at`` in (t(i-1), ti]. Each
-    committed batch is recorded in the store's commit log, so a rerun
-    against the same ``store_dir`` resumes with the first uncommitted
-    batch and a replayed batch changes nothing.
+    Batch i holds the records with ``received_at`` in (t(i-1), ti]. Each is
+    stored under its number, so a rerun against the same ``store_dir`` resumes
+    with the first batch that is not there yet.
     """
     logs = inputs.day_logs(spark, root)
     kinds = inputs.workout_kinds(spark, root)
@@ -102,5 +100,5 @@ def upsert_day_logs(spark: SparkSession, root: str, cuts: list | None = None,
             in_batch = in_batch & (F.col("received_at") > F.lit(previous))
         upsert_day_records(store, logs.where(in_batch), kinds, batch_id)
         previous = cut
-    table = read_curated(store, CURATED_TABLE)
+    table = read_curated(store)
     return table if table is not None else curated_days(logs.where(F.lit(False)), kinds)

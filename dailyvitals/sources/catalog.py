@@ -41,8 +41,9 @@ def name_tables(store: VersionedStore, names: list[str]) -> None:
     A name that is taken by a table of someone else's is an error.
     """
     for name in names:
-        # Parts without a path were replaced.
-        (path,) = [path for path, _ in store.current_parts(name).values() if path]
+        path = store.path(name)
+        if path is None:
+            raise ValueError(f"no stored table {name}")
         store.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
 

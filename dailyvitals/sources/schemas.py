@@ -7,6 +7,7 @@ file fails fast instead of silently re-typing a column.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -124,5 +125,11 @@ CURATED_COLUMNS = (
     + MEASURE_COLUMNS
     + ["day_of_week", "source", "received_at", "log_id"]
 )
+CURATED_DAYS = StructType(
+    [StructField("metric_date", DateType()) if name == "metric_date" else DAY_LOGS[name] for name in CURATED_COLUMNS]
+)
+REJECTED_RECORDS = StructType(
+    [DAY_LOGS[name] for name in ("log_id", "upload_id", "user_id", "date")] + [StructField("reason", StringType())]
+)
 # Staging model: curated days without provenance, plus the workout flag.
 STAGED_COLUMNS = ["user_id", "metric_date"] + MEASURE_COLUMNS + ["day_of_week", "workout_completed"]

@@ -1,150 +1,112 @@
-"""Tables published as immutable versions plus an append-only commit log.
-
-Every write goes to a new folder; a table's current version is named by
-the newest row of the commit log under the store folder. A reader never
-sees a half-written table, a failed job leaves the previous versions
-readable, and a rerun commits a new version rather than deleting files.
-The commit log is itself a Parquet folder that only ever receives
-appends, so it works on any file system Spark can write to.
+"""Stored tables: a full load replaces a table, batches add to it.
+
+A full load writes a new folder and then appends one row that names it to a
+small pointer table, so readers never see half a table, tables written together
+change together, and a failed job leaves the old ones in place.
+
+A batch is a Parquet partition ``batch=N`` beside the current version. Spark
+moves it into place as a whole, and writing it again replaces it, so a job that
+stopped may run any batch again. A full load starts without batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Callable
-from functools import reduce
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("table", StringType()),
-        StructField("part", StringType()),
-        StructField("path", StringType()),
-        StructField("batch", LongType()),
-        StructField("committed_at", TimestampType()),
-        StructField("commit_id", StringType()),
-        StructField("number", LongType()),
-    ]
-)
+POINTERS = "table string, path string, number long"
 
 
 class VersionedStore:
-    """A folder of versioned tables with a commit log.
-
-    ``part`` lets a table be committed piecewise; the current content of
-    a table is the union of the newest committed version of each part. A
-    part named ``column=value`` is that partition folder of its version
-    (for example one calendar month); any other part name is a whole
-    version folder (for example one load batch). ``batch`` is the
-    number of the load batch that produced a version, if any.
-    """
+    """The tables stored under the folder ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.commit_log = f"{self.root}/_commits"
-        self._log_files: set[str] = set()
-        self._log_rows: list = []
+
+    def _folder(self, path: str, schema=None) -> DataFrame | None:
+        """The Parquet files in a folder, or None where there is none."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        try:
+            return reader.parquet(path)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    # --- whole tables ---
 
     def new_path(self, table: str) -> str:
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return f"{self.root}/{table}/v-{stamp}-{uuid.uuid4().hex[:10]}"
+        return f"{self.root}/{table}/{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, table: str, fmt: str = "parquet", partition_by=None, **options) -> str:
-        """Write ``df`` to a fresh version folder (not yet committed)."""
+    def write(self, df: DataFrame, table: str) -> str:
+        """Write ``df`` to a new folder that is not yet the table's content."""
         path = self.new_path(table)
-        writer = df.write.format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        df.write.parquet(path)
         return path
 
-    def commit(self, entries: list[tuple[str, str, str, int | None]]) -> None:
-        """Commit ``(table, part, path, batch)`` entries in one append, so
-        tables written together become current together."""
-        if not entries:
-            return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        commit_id = uuid.uuid4().hex
-        # Commits are ordered by number, whatever the clock says.
-        number = 1 + max((row.number or 0 for row in self.commits()), default=0)
-        rows = [(t, p, path, b, now, commit_id, number) for t, p, path, b in entries]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commit_log)
-
-    def publish(self, df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
-        path = self.write(df, table, fmt, **options)
-        self.replace({table: path})
-        return path
+    def _pointers(self) -> dict[str, tuple[int, str]]:
+        """Number and folder of each table's latest version."""
+        log = self._folder(f"{self.root}/_tables", POINTERS)
+        if log is None:
+            return {}
+        newest = log.groupBy("table").agg(F.max(F.struct("number", "path")).alias("newest"))
+        return {row["table"]: tuple(row["newest"]) for row in newest.collect()}
 
     def replace(self, paths: dict[str, str]) -> None:
-        """Make each path the whole content of its table, in one commit."""
-        pieces = [
-            (table, part, "", None) for table in paths
-            for part, (path, _) in self.current_parts(table).items() if part and path
-        ]
-        self.commit([(table, "", path, None) for table, path in paths.items()] + pieces)
-
-    def commits(self) -> list:
-        """The commit log rows, one per committed version. Log files never
-        change, so each is read once and a call costs what was added since."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        new = sorted({unquote(file) for file in log.inputFiles()} - self._log_files)
-        if new:
-            self._log_rows += self.spark.read.schema(COMMIT_SCHEMA).parquet(*new).collect()
-            self._log_files.update(new)
-        return self._log_rows
-
-    def current_parts(self, table: str) -> dict[str, tuple[str, int | None]]:
-        """``part -> (path, batch)`` of the newest commit of each part."""
-        newest: dict[str, tuple] = {}
-        for row in self.commits():
-            if row.table != table:
-                continue
-            key = row.part
-            rank = (row.number or 0, row.committed_at, row.commit_id)
-            if key not in newest or rank > newest[key][0]:
-                newest[key] = (rank, row.path, row.batch)
-        return {k: (v[1], v[2]) for k, v in newest.items()}
-
-    def committed_batches(self, table: str) -> set[int]:
-        return {row.batch for row in self.commits() if row.table == table and row.batch is not None}
-
-    def read(self, table: str, schema=None, fmt: str = "parquet",
-             only: Callable[[str], bool] = lambda part: True, **options) -> DataFrame | None:
-        """The current content of ``table``, or None when never committed;
-        ``only`` picks parts by name. Parts of one version folder, and all
-        whole folders, are read by one scan each."""
-        whole: list[str] = []
-        partitions: dict[str, list[str]] = {}
-        for part, (path, _) in sorted(self.current_parts(table).items()):
-            if not path or not only(part):
-                continue
-            if "=" in part:
-                partitions.setdefault(path, []).append(f"{path}/{part}")
-            else:
-                whole.append(path)
-
-        def load(paths: list[str], **extra) -> DataFrame:
-            reader = self.spark.read.format(fmt).options(**options, **extra)
-            return (reader if schema is None else reader.schema(schema)).load(paths)
-
-        frames = [load(paths, basePath=version) for version, paths in partitions.items()]
-        if whole:
-            frames.append(load(whole))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames) if frames else None
-
-
-def newest_per_key(deltas: DataFrame, keys: list[str], version: str = "batch") -> DataFrame:
-    """Resolve a log of keyed rows to the row of the highest version."""
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return deltas.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", version)
+        """Make each folder the whole content of its table, all at once."""
+        number = 1 + max((number for number, _ in self._pointers().values()), default=0)
+        rows = [(table, path, number) for table, path in paths.items()]
+        self.spark.createDataFrame(rows, POINTERS).coalesce(1).write.mode("append").parquet(f"{self.root}/_tables")
+
+    def publish(self, df: DataFrame, table: str) -> None:
+        self.replace({table: self.write(df, table)})
+
+    def path(self, table: str) -> str | None:
+        """The folder that the last full load of ``table`` wrote."""
+        return self._pointers().get(table, (0, None))[1]
+
+    def read(self, table: str) -> DataFrame | None:
+        """What the last full load stored, or None without one."""
+        path = self.path(table)
+        return None if path is None else self.spark.read.parquet(path)
+
+    # --- batches ---
+
+    def _batches(self, table: str) -> str:
+        return f"{self.path(table) or f'{self.root}/{table}/first'}-batches"
+
+    def add_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Add ``df`` to the table as one batch, in place of an earlier try."""
+        (
+            df.withColumn("batch", F.lit(batch_id).cast("long"))
+            .write.partitionBy("batch")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(self._batches(table))
+        )
+
+    def has_batch(self, table: str, batch_id: int) -> bool:
+        """Whether a batch with rows was added since the last full load."""
+        return self._folder(f"{self._batches(table)}/batch={batch_id}", "batch long") is not None
+
+    def read_all(self, table: str, schema: StructType) -> DataFrame | None:
+        """The last full load and all batches since, with the number of their
+        ``batch`` (null for the full load); None when nothing was stored."""
+        with_batch = StructType([*schema.fields]).add("batch", "long")
+        whole = self.path(table)
+        frames = [self._folder(path, with_batch) for path in (whole, self._batches(table)) if path]
+        frames = [frame for frame in frames if frame is not None]
+        if not frames:
+            return None
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+
+def newest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the latest batch."""
+    latest = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("batch"))
+    return rows.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")

@@ -17,27 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dailyvitals.operators import csv_import
 from dailyvitals.operators.curate import newest_version, valid_records
-from dailyvitals.operators.upsert import read_curated, upsert_candidates
 from dailyvitals.sources.schemas import CSV_EXPORTS
 from dailyvitals.sources.versioned import VersionedStore
 
 MERGED_TABLE = "merged_days"
 CSV_QUARANTINE_TABLE = "quarantine_csv_exports"
-# Batch number under which the app records seed the merged table.
-SEED_BATCH = -1
 # Most files that one micro-batch takes up.
 FILES_PER_BATCH = 1000
 
 
 def seed_with_day_records(store: VersionedStore, day_logs: DataFrame, workout_kinds: DataFrame) -> None:
     """Load the valid app records into the merged table once."""
-    if SEED_BATCH in store.committed_batches(MERGED_TABLE):
+    if store.path(MERGED_TABLE) is not None:
         return
     candidates = csv_import.normalise_candidates(
         newest_version(csv_import.record_candidates(valid_records(day_logs)), order=csv_import.merge_order()),
         workout_kinds,
     )
-    upsert_candidates(store, candidates, SEED_BATCH, table=MERGED_TABLE, order=csv_import.merge_order())
+    store.publish(candidates, MERGED_TABLE)
 
 
 class CsvExportSink:
@@ -47,20 +44,13 @@ class CsvExportSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        if batch_id in store.committed_batches(MERGED_TABLE):
+        if store.has_batch(MERGED_TABLE, batch_id):
             return
         batch = batch.persist()
         try:
-            rejects = store.write(csv_import.quarantine_csv_exports(batch), CSV_QUARANTINE_TABLE)
+            store.add_batch(csv_import.quarantine_csv_exports(batch), CSV_QUARANTINE_TABLE, batch_id)
             lines = csv_import.line_candidates(csv_import.import_csv_exports(batch, self.workout_kinds))
-            upsert_candidates(
-                store,
-                newest_version(lines, order=csv_import.merge_order()),
-                batch_id,
-                table=MERGED_TABLE,
-                order=csv_import.merge_order(),
-                extra_entries=[(CSV_QUARANTINE_TABLE, f"batch-{batch_id}", rejects, batch_id)],
-            )
+            store.add_batch(newest_version(lines, order=csv_import.merge_order()), MERGED_TABLE, batch_id)
         finally:
             batch.unpersist()
 
@@ -79,12 +69,21 @@ def start_csv_stream(spark: SparkSession, source_dir: str, store_dir: str, check
 
 
 def merged_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
+    """The newest version of every day from records and files, None before the
+    first run."""
     store = VersionedStore(spark, store_dir)
-    return read_curated(store, MERGED_TABLE, csv_import.MERGED_COLUMNS, csv_import.merge_order())
+    seeded = store.read(MERGED_TABLE)
+    if seeded is None:
+        return None
+    days = store.read_all(MERGED_TABLE, seeded.schema)
+    return newest_version(days, order=csv_import.merge_order()).select(*csv_import.MERGED_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, store_dir: str) -> DataFrame | None:
-    return VersionedStore(spark, store_dir).read(CSV_QUARANTINE_TABLE)
+    """Rejected files and lines, None before the first file."""
+    schema = csv_import.quarantine_csv_exports(spark.createDataFrame([], CSV_EXPORTS)).schema
+    rejected = VersionedStore(spark, store_dir).read_all(CSV_QUARANTINE_TABLE, schema)
+    return None if rejected is None else rejected.drop("batch")
 
 
 def import_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str, day_logs: DataFrame,

@@ -2,41 +2,29 @@
 
 ``day_logs`` files are read with the declared schema by a file stream
 source, in arrival order, a bounded number of files per micro-batch.
-Each micro-batch is merged into the month-partitioned curated table by
+Each micro-batch is merged into the stored curated table by
 the same rule as the full load (newest ``received_at``, then largest
 ``log_id``), so no record is dropped for lateness and the final table
 equals the full load whatever the batch sizes.
 
-Exactly-once: the stream's checkpoint records which files each batch
-read, and the store's commit log records which batch numbers were
-merged. A batch replayed after a stop is skipped if it was committed,
-and rewritten from scratch if it was not, so a restart neither loses nor
-double counts records.
+The stream's checkpoint records which files each batch read. A batch that Spark
+runs again after a stop takes the place of its first try, or is skipped if that
+was complete, so a restart neither loses nor double counts records.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dailyvitals.operators.upsert import (
-    CURATED_TABLE,
-    QUARANTINE_TABLE,
-    batch_candidates,
-    read_curated,
-    upsert_candidates,
-)
 from dailyvitals.operators.curate import newest_version, rejected_records
 from dailyvitals.operators.lookup import restrict_to_keys
-from dailyvitals.sources.schemas import DAY_LOGS
+from dailyvitals.operators.upsert import CURATED_TABLE, QUARANTINE_TABLE, batch_candidates, read_curated
+from dailyvitals.sources.schemas import CURATED_DAYS, DAY_LOGS
 from dailyvitals.sources.versioned import VersionedStore
 from dailyvitals.streaming import views as maintained
 
 
-# Maintained views fold their deltas into a new base every this many
-# micro-batches, so reads and storage stay proportional to the view.
-COMPACT_EVERY = 4
 # Most files that one micro-batch takes up.
 FILES_PER_BATCH = 1000
 
@@ -51,87 +39,51 @@ def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 
 class DayLogSink:
-    """``foreachBatch`` target: merge the batch, quarantine its rejects,
-    and refresh the requested maintained views, all committed together."""
+    """``foreachBatch`` target: quarantine the batch's rejects, refresh the
+    requested views, and add its days. The days come last and mark the batch as
+    complete."""
 
-    def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), upload_counts: bool = False,
-                 population: bool = False, compact_every: int = COMPACT_EVERY):
+    def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), upload_counts: bool = False):
         self.store = store
-        self.compact_every = compact_every
         self.workout_kinds = workout_kinds
         self.views = [maintained.VIEWS[v] if isinstance(v, str) else v for v in views]
-        if population and maintained.DAILY_SUMMARY not in self.views:
-            # Population sums are updated from the old and new summary rows
-            # of the touched people, so the summary is maintained as well.
-            self.views.append(maintained.DAILY_SUMMARY)
         self.upload_counts = upload_counts
-        self.population = population
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        if batch_id in store.committed_batches(CURATED_TABLE):
+        if store.has_batch(CURATED_TABLE, batch_id):
             return
         batch = batch.persist()
         try:
-            rejected_path = store.write(rejected_records(batch), QUARANTINE_TABLE)
-            entries = [(QUARANTINE_TABLE, f"batch-{batch_id}", rejected_path, batch_id)]
+            store.add_batch(rejected_records(batch), QUARANTINE_TABLE, batch_id)
             if self.upload_counts:
-                entries += maintained.refresh_upload_counts(store, batch, batch_id)
-            candidates = batch_candidates(batch, self.workout_kinds).checkpoint(eager=True)
+                maintained.add_deliveries(store, batch, batch_id)
+            days = batch_candidates(batch, self.workout_kinds)
             if self.views:
-                touched = candidates.select("user_id").distinct()
-                merged_touched = _after_merge(store, candidates, touched)
-                computed = {}
-                if self.population:
-                    old_daily = maintained.read_with_versions(store, maintained.DAILY_SUMMARY.name)
-                    new_daily = maintained.daily_rows(merged_touched).checkpoint(eager=True)
-                    if old_daily is None:
-                        old_daily = new_daily.where(F.lit(False))
-                    else:
-                        old_daily = maintained.newest_per_key(
-                            restrict_to_keys(old_daily, touched, "user_id"), maintained.DAILY_SUMMARY.keys
-                        ).checkpoint(eager=True)
-                    entries.append(maintained.refresh_population(store, old_daily, new_daily, batch_id))
-                    computed[maintained.DAILY_SUMMARY.name] = new_daily
+                days = days.checkpoint()
+                merged = _days_of_touched_people(store, days)
                 for view in self.views:
-                    entries.append(view.refresh(store, merged_touched, touched, batch_id, computed.get(view.name)))
-            if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-                # Fold the views' committed deltas into new bases; the
-                # bases cover batches before this one, whose own deltas
-                # stay live.
-                for view in self.views:
-                    entry = view.compact(store, batch_id - 1)
-                    if entry:
-                        entries.append(entry)
-                if self.population:
-                    entry = maintained.compact(store, maintained.POPULATION_DAILY_TABLE, ["metric_date"], batch_id - 1)
-                    if entry:
-                        entries.append(entry)
-            # The curated changes and every delta of this batch become
-            # current in one commit.
-            upsert_candidates(store, candidates, batch_id, extra_entries=entries)
+                    view.refresh(store, merged, batch_id)
+            store.add_batch(days, CURATED_TABLE, batch_id)
         finally:
             batch.unpersist()
 
 
-def _after_merge(store: VersionedStore, candidates: DataFrame, touched: DataFrame) -> DataFrame:
-    """The touched people's days as they will be after merging
-    ``candidates``, without writing them: stored rows plus candidates,
-    newest version per day, cut from their lineage."""
-    current = store.read(CURATED_TABLE)
-    if current is None:
-        return newest_version(candidates).checkpoint(eager=True)
-    stored_touched = restrict_to_keys(current.select(*candidates.columns), touched, "user_id")
-    return newest_version(stored_touched.unionByName(candidates)).checkpoint(eager=True)
+def _days_of_touched_people(store: VersionedStore, days: DataFrame) -> DataFrame:
+    """All days of the people in ``days``, stored ones and these, newest
+    version each, cut from their lineage."""
+    stored = store.read_all(CURATED_TABLE, CURATED_DAYS)
+    if stored is not None:
+        days = restrict_to_keys(stored.drop("batch"), days, "user_id").unionByName(days)
+    return newest_version(days).checkpoint()
 
 
 def start_day_log_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                          workout_kinds: DataFrame, views=(), upload_counts: bool = False,
-                         population: bool = False, files_per_batch: int = FILES_PER_BATCH,
-                         available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int = FILES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it processes every
     file present and stops."""
-    sink = DayLogSink(VersionedStore(spark, store_dir), workout_kinds, views, upload_counts, population)
+    sink = DayLogSink(VersionedStore(spark, store_dir), workout_kinds, views, upload_counts)
     writer = (
         day_log_stream(spark, source_dir, files_per_batch)
         .writeStream.foreachBatch(sink)
@@ -152,13 +104,13 @@ def curated_table(spark: SparkSession, store_dir: str) -> DataFrame | None:
 
 
 def ingest_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str, workout_kinds: DataFrame,
-                           views=(), upload_counts: bool = False, population: bool = False,
+                           views=(), upload_counts: bool = False,
                            files_per_batch: int = FILES_PER_BATCH) -> VersionedStore:
     """Process every file now in ``source_dir`` and stop. Calling it again
     with the same ``work_dir`` resumes from the stream checkpoint."""
     query = start_day_log_stream(
         spark, source_dir, f"{work_dir}/store", f"{work_dir}/checkpoint", workout_kinds,
-        views=views, upload_counts=upload_counts, population=population, files_per_batch=files_per_batch,
+        views=views, upload_counts=upload_counts, files_per_batch=files_per_batch,
     )
     run_to_end(query)
     return VersionedStore(spark, f"{work_dir}/store")

@@ -19,17 +19,12 @@ def ingest_until_caught_up(spark: SparkSession, source_dir: str, work_dir: str,
                            files_per_batch: int = FILES_PER_BATCH) -> VersionedStore:
     """Process every ``uploads`` file now in ``source_dir`` and stop. Calling
     it again with the same ``work_dir`` resumes from the stream checkpoint; a
-    batch that was committed before the stop is not added again."""
+    batch that Spark runs again takes the place of its first try."""
     store = VersionedStore(spark, f"{work_dir}/store")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in store.committed_batches(SESSIONS_TABLE):
-            path = store.write(batch, SESSIONS_TABLE)
-            store.commit([(SESSIONS_TABLE, f"batch-{batch_id}", path, batch_id)])
-
     sessions = spark.readStream.schema(UPLOADS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     run_to_end(
-        sessions.writeStream.foreachBatch(add)
+        sessions.writeStream.foreachBatch(lambda batch, batch_id: store.add_batch(batch, SESSIONS_TABLE, batch_id))
         .option("checkpointLocation", f"{work_dir}/sessions-checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -1,241 +1,94 @@
 """Views maintained over the streamed curated table.
 
-After each micro-batch is merged into the curated table, a view
-recomputes its rows only for the scope the batch touched (the people, or
-the calendar days, whose curated rows changed) and appends them as a new
-delta tagged with the batch number. The view's content is, per key, the
-row of the latest delta. A re-sent day therefore replaces its earlier
-contribution instead of adding to it, and a late day updates its rows
-however old it is. Deltas are committed in the store's log together with
-the curated months of the same batch.
+A micro-batch recomputes a view's rows for the people whose days it changed and
+adds them under its batch number; the view's content is, per key, the row of
+the latest batch. A re-sent day therefore replaces its earlier contribution
+instead of adding to it, and a late day updates its rows however old it is.
+
+Figures that one aggregate over small stored rows gives are not stored
+themselves: the population's days come from the maintained daily summary, and
+the sync reconciliation from the deliveries of each batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import daily_health_summary
-from dailyvitals.functions.numeric import MEAN_DECIMALS, is_exact, scaled_units
-from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.quality import count_deliveries, reconcile_counts, record_deliveries
 from dailyvitals.operators.staging import stage_metrics
+from dailyvitals.sources.schemas import CURATED_DAYS, UPLOADS
 from dailyvitals.sources.versioned import VersionedStore, newest_per_key
 
 
 @dataclass
 class MaintainedView:
-    """``compute(curated_in_scope)`` gives the view rows of a scope;
-    ``scope`` names the column (``user_id`` or ``metric_date``) whose
-    touched values are recomputed; ``keys`` identify a view row."""
+    """``compute`` gives the view's rows from all days of some people; ``keys``
+    identify a row."""
 
     name: str
     keys: list[str]
-    scope: str
     compute: Callable[[DataFrame], DataFrame]
 
-    def refresh(self, store: VersionedStore, curated: DataFrame, touched: DataFrame, batch_id: int,
-                rows: DataFrame | None = None):
-        """Write the delta for the touched scope; returns a commit entry.
-        ``rows`` are the view rows of the scope when already computed."""
-        if rows is None:
-            in_scope = curated.join(touched.select(self.scope).distinct(), self.scope, "left_semi")
-            rows = self.compute(in_scope)
-        delta = rows.withColumn("batch", F.lit(batch_id).cast("long"))
-        path = store.write(delta, self.name)
-        return (self.name, f"batch-{batch_id}", path, batch_id)
+    def refresh(self, store: VersionedStore, days: DataFrame, batch_id: int) -> None:
+        """Store the rows of the people whose days are given."""
+        store.add_batch(self.compute(days), self.name, batch_id)
 
     def read(self, store: VersionedStore) -> DataFrame | None:
-        return read_resolved(store, self.name, self.keys)
+        """The view as of the latest batch, None before the first one."""
+        schema = self.compute(store.spark.createDataFrame([], CURATED_DAYS)).schema
+        rows = store.read_all(self.name, schema)
+        return None if rows is None else newest_per_key(rows, self.keys)
 
-    def compact(self, store: VersionedStore, batch_id: int):
-        return compact(store, self.name, self.keys, batch_id)
 
+def _daily(days: DataFrame) -> DataFrame:
+    return daily_health_summary(stage_metrics(days))
 
-def _daily(curated: DataFrame) -> DataFrame:
-    return daily_health_summary(stage_metrics(curated))
 
-
-def daily_rows(curated: DataFrame) -> DataFrame:
-    """Daily summary rows of the given people's curated days."""
-    return _daily(curated)
-
-
-DAILY_SUMMARY = MaintainedView("daily_health_summary", ["user_id", "metric_date"], "user_id", _daily)
+DAILY_SUMMARY = MaintainedView("daily_health_summary", ["user_id", "metric_date"], _daily)
 WEEKLY_AGGREGATES = MaintainedView(
-    "weekly_aggregates", ["user_id", "week_start"], "user_id",
-    lambda c: weekly.weekly_aggregates(stage_metrics(c)),
+    "weekly_aggregates", ["user_id", "week_start"], lambda days: weekly.weekly_aggregates(stage_metrics(days))
 )
 PERSONAL_RECORDS = MaintainedView(
-    "personal_records", ["user_id", "metric"], "user_id",
-    lambda c: records.personal_records(stage_metrics(c)),
-)
-TODAY_SNAPSHOT = MaintainedView(
-    "today_snapshot", ["user_id"], "user_id", lambda c: reports.today_snapshot(_daily(c))
+    "personal_records", ["user_id", "metric"], lambda days: records.personal_records(stage_metrics(days))
 )
-POPULATION_DAILY_TABLE = "population_daily"
-
-VIEWS = {
-    v.name: v for v in (DAILY_SUMMARY, WEEKLY_AGGREGATES, PERSONAL_RECORDS, TODAY_SNAPSHOT)
-}
-
-
-AVERAGED = ["sleep_hours", "mood_score", "daily_health_score"]
-
-
-def _contributions(daily: DataFrame, sign: int) -> DataFrame:
-    """Per date, the integer sums and counts behind the population figures
-    of ``daily`` rows, multiplied by ``sign``."""
-    def total(c):
-        return (F.coalesce(c, F.lit(0)) * sign).cast("long")
-
-    return daily.groupBy("metric_date").agg(
-        total(F.count(F.lit(1))).alias("n"),
-        total(F.sum("steps")).alias("s_steps"),
-        total(F.count("steps")).alias("c_steps"),
-        total(F.sum(scaled_units(F.col("sleep_hours")))).alias("s_sleep"),
-        total(F.count(scaled_units(F.col("sleep_hours")))).alias("c_sleep"),
-        total(F.sum(scaled_units(F.col("mood_score")))).alias("s_mood"),
-        total(F.count(scaled_units(F.col("mood_score")))).alias("c_mood"),
-        total(F.sum(scaled_units(F.col("daily_health_score")))).alias("s_score"),
-        total(F.count(scaled_units(F.col("daily_health_score")))).alias("c_score"),
-        total(F.sum("workout_completed")).alias("s_workout"),
-        total(F.count_if(~reduce(Column.__and__, [is_exact(F.col(c), MEAN_DECIMALS) for c in AVERAGED]))).alias("inexact"),
-    )
-
+TODAY_SNAPSHOT = MaintainedView("today_snapshot", ["user_id"], lambda days: reports.today_snapshot(_daily(days)))
 
-# ``inexact`` counts rows with a value that the integer sums cannot hold.
-SUM_COLUMNS = [
-    "n", "s_steps", "c_steps", "s_sleep", "c_sleep", "s_mood", "c_mood", "s_score", "c_score", "s_workout", "inexact",
-]
-
-
-def refresh_population(store: VersionedStore, old_daily: DataFrame, new_daily: DataFrame, batch_id: int):
-    """Update the per-date sums: remove the touched people's previous
-    summary rows, add their new ones. Integer sums make the update exact,
-    and the cost follows the touched people, not the whole table."""
-    dates = old_daily.select("metric_date").unionByName(new_daily.select("metric_date")).distinct()
-    state = read_with_versions(store, POPULATION_DAILY_TABLE)
-    parts = [_contributions(new_daily, 1), _contributions(old_daily, -1)]
-    if state is not None:
-        parts.insert(0, newest_per_key(restrict_to_keys(state, dates, "metric_date"), ["metric_date"]))
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part)
-    sums = combined.groupBy("metric_date").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    delta = sums.withColumn("batch", F.lit(batch_id).cast("long"))
-    path = store.write(delta, POPULATION_DAILY_TABLE)
-    return (POPULATION_DAILY_TABLE, f"batch-{batch_id}", path, batch_id)
-
-
-def population_from_sums(sums: DataFrame) -> DataFrame:
-    """The population_daily figures from per-date sums; the same formulas
-    as the batch aggregate, so the doubles are identical."""
-    factor = 10**MEAN_DECIMALS
-    return sums.where(F.col("n") > 0).select(
-        "metric_date",
-        F.col("n").alias("users"),
-        F.try_divide(F.col("s_steps").cast("double"), F.col("c_steps")).alias("avg_steps"),
-        F.try_divide(F.col("s_sleep").cast("double"), F.col("c_sleep") * factor).alias("avg_sleep"),
-        F.try_divide(F.col("s_mood").cast("double"), F.col("c_mood") * factor).alias("avg_mood"),
-        F.try_divide(F.col("s_score").cast("double"), F.col("c_score") * factor).alias("avg_score"),
-        F.try_divide(F.col("s_workout").cast("double"), F.col("n")).alias("workout_share"),
-    )
-
-
-SESSIONS_TABLE = "upload_sessions"
-COUNTS_TABLE = "upload_counts"
-RECEIVED_TABLE = "received_records"
-
-
-def refresh_upload_counts(store: VersionedStore, batch: DataFrame, batch_id: int) -> list[tuple]:
-    """Add what the batch delivered to the log of received records, which has
-    a short row per upload and record, and count the uploads it touched from
-    every delivery so far. Their sessions need not be known yet."""
-    path = store.write(record_deliveries(batch).sortWithinPartitions("upload_id"), RECEIVED_TABLE)
-    deliveries = store.spark.read.parquet(path)
-    earlier = store.read(RECEIVED_TABLE)
-    if earlier is not None:
-        touched = deliveries.select("upload_id").distinct()
-        deliveries = (
-            restrict_to_keys(earlier, touched, "upload_id")
-            .unionByName(deliveries)
-            .groupBy("upload_id", "log_id")
-            .agg(F.sum("copies").alias("copies"), F.max("rejected").alias("rejected"))
-        )
-    counts = count_deliveries(deliveries).withColumn("batch", F.lit(batch_id).cast("long"))
-    return [
-        (RECEIVED_TABLE, f"batch-{batch_id}", path, batch_id),
-        (COUNTS_TABLE, f"batch-{batch_id}", store.write(counts, COUNTS_TABLE), batch_id),
-    ]
-
-
-def read_upload_reconcile(store: VersionedStore) -> DataFrame | None:
-    """Every session that has come, with the latest counts of its records."""
-    sessions, deltas = store.read(SESSIONS_TABLE), store.read(COUNTS_TABLE)
-    if sessions is None:
-        return None
-    if deltas is None:
-        deltas = store.spark.createDataFrame(
-            [], "upload_id long, rows_received long, repeated_deliveries long, rows_rejected long, batch long"
-        )
-    return reconcile_counts(sessions, newest_per_key(deltas, ["upload_id"]))
+VIEWS = {v.name: v for v in (DAILY_SUMMARY, WEEKLY_AGGREGATES, PERSONAL_RECORDS, TODAY_SNAPSHOT)}
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
-    """The population figures of every date. Dates with a value that the sums
-    cannot hold are worked out from the maintained daily summary instead."""
-    sums = read_resolved(store, POPULATION_DAILY_TABLE, ["metric_date"])
-    if sums is None:
-        return None
-    inexact = sums.where("inexact > 0").select("metric_date")
-    daily = DAILY_SUMMARY.read(store).join(inexact, "metric_date", "left_semi")
-    return population_from_sums(sums.where("inexact = 0")).unionByName(population.population_daily(daily))
-
-
-BASE_PART = "base"
-
+    """The population figures of every date, by the batch job's own formulas."""
+    daily = DAILY_SUMMARY.read(store)
+    return None if daily is None else population.population_daily(daily)
 
-def _live_parts(store: VersionedStore, name: str) -> list[str]:
-    """Paths holding the view: the newest base and the deltas after it."""
-    parts = store.current_parts(name)
-    base_path, base_batch = parts.get(BASE_PART, (None, None))
-    paths = [base_path] if base_path else []
-    for part, (path, batch) in parts.items():
-        if part == BASE_PART or not path:
-            continue
-        if base_batch is None or batch > base_batch:
-            paths.append(path)
-    return paths
 
-
-def read_with_versions(store: VersionedStore, name: str) -> DataFrame | None:
-    paths = _live_parts(store, name)
-    if not paths:
-        return None
-    return store.spark.read.parquet(*paths)
+SESSIONS_TABLE = "upload_sessions"
+DELIVERIES_TABLE = "deliveries"
+DELIVERIES = "upload_id long, log_id long, copies long, rejected boolean"
 
 
-def read_resolved(store: VersionedStore, name: str, keys: list[str]) -> DataFrame | None:
-    """Per key, the row of the latest batch."""
-    rows = read_with_versions(store, name)
-    return None if rows is None else newest_per_key(rows, keys)
+def add_deliveries(store: VersionedStore, batch: DataFrame, batch_id: int) -> None:
+    """Store what the batch delivered: a short row per upload and record."""
+    store.add_batch(record_deliveries(batch), DELIVERIES_TABLE, batch_id)
 
 
-def compact(store: VersionedStore, name: str, keys: list[str], batch_id: int):
-    """Write the resolved view, keeping each row's batch number, as the new
-    base; later reads skip the deltas it covers. Returns the commit entry
-    (committed with the batch that triggers it)."""
-    rows = read_with_versions(store, name)
-    if rows is None:
+def read_upload_reconcile(store: VersionedStore) -> DataFrame | None:
+    """Every session that has come, with the counts of its records so far."""
+    sessions = store.read_all(SESSIONS_TABLE, UPLOADS)
+    if sessions is None:
         return None
-    latest = rows.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch").desc()))
-    ).where("_rank = 1").drop("_rank")
-    path = store.write(latest, name)
-    return (name, BASE_PART, path, batch_id)
+    schema = store.spark.createDataFrame([], DELIVERIES).schema
+    deliveries = store.read_all(DELIVERIES_TABLE, schema)
+    if deliveries is None:
+        deliveries = store.spark.createDataFrame([], schema)
+    # A record may come again in a later batch.
+    records_of_uploads = deliveries.groupBy("upload_id", "log_id").agg(
+        F.sum("copies").alias("copies"), F.max("rejected").alias("rejected")
+    )
+    return reconcile_counts(sessions, count_deliveries(records_of_uploads))

@@ -5,7 +5,6 @@ import datetime as dt
 import glob
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from dailyvitals.operators import upsert
@@ -40,7 +39,8 @@ def test_upsert_resumes_and_replays(spark, small, scratch):
     # A rerun with all cuts skips the committed batches and adds the last.
     final = load.upsert_day_logs(spark, small, cuts=cuts, store_dir=store_dir)
     assert rows_of_spark(final) == rows_of_spark(marts.ingest_day_logs(spark, small))
-    assert VersionedStore(spark, store_dir).committed_batches("curated_days") == {1, 2, 3}
+    store = VersionedStore(spark, store_dir)
+    assert [store.has_batch("curated_days", n) for n in range(5)] == [False, True, True, True, False]
     again = load.upsert_day_logs(spark, small, cuts=cuts, store_dir=store_dir)
     assert rows_of_spark(again) == rows_of_spark(final)
 
@@ -126,7 +126,7 @@ def test_streamed_population_equals_the_batch_one_for_odd_values(spark, scratch)
     for number, rows in enumerate([first, later]):
         day_logs(spark, rows).write.parquet(f"{scratch}/in/logs-{number}")
         store = day_stream.ingest_until_caught_up(
-            spark, f"{scratch}/in/logs-*/*.parquet", f"{scratch}/work", day_kinds(spark), population=True)
+            spark, f"{scratch}/in/logs-*/*.parquet", f"{scratch}/work", day_kinds(spark), views=["daily_health_summary"])
     streamed = maintained.read_population_daily(store)
     batch = population_daily(daily_health_summary(stage_metrics(curated_days(day_logs(spark, first + later), day_kinds(spark)))))
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
@@ -166,39 +166,49 @@ def test_csv_stream_processes_each_file_once_across_restarts(spark, small, scrat
     assert rows_of_spark(quarantined) == rows_of_spark(quarantine_csv_exports(exports))
 
 
-def test_folded_changes_give_the_same_days(spark, small, scratch):
+def test_folded_batches_give_the_same_days(spark, small, scratch):
     logs, kinds = inputs.day_logs(spark, small), inputs.workout_kinds(spark, small)
     store = VersionedStore(spark, scratch)
-    previous = F.lit("1970-01-01").cast("timestamp")
-    waiting = []
-    for batch_id, cut in enumerate(load.default_cuts(logs, batches=5), start=1):
-        batch = logs.where((F.col("received_at") > previous) & (F.col("received_at") <= F.lit(cut)))
-        upsert.upsert_candidates(store, upsert.batch_candidates(batch, kinds), batch_id, fold_every=2)
-        waiting.append(sum(bool(path) and "=" not in part for part, (path, _) in store.current_parts("curated_days").items()))
-        previous = F.lit(cut)
-    assert waiting == [1, 0, 1, 0, 1]
+    cuts = load.default_cuts(logs, batches=5)
+    for number in (2, 4, 5):
+        load.upsert_day_logs(spark, small, cuts=cuts[:number], store_dir=scratch)
+        upsert.fold_batches(store)
+        assert not store.has_batch("curated_days", number)
     assert rows_of_spark(read_curated(store)) == rows_of_spark(inputs.curated(spark, small))
+    assert store.read("curated_days").count() == read_curated(store).count()
 
 
-def test_a_batch_reads_only_new_log_files(spark, scratch):
+def test_a_batch_run_again_replaces_its_first_try(spark, scratch):
     store = VersionedStore(spark, f"{scratch}/a store")
-    for rows in range(1, 4):
-        store.publish(spark.range(rows), "t")
-        assert store.read("t").count() == rows
-    seen = len(store._log_files)
-    VersionedStore(spark, store.root).publish(spark.range(9), "t")
-    assert store.read("t").count() == 9 and len(store._log_files) > seen
-
-
-@pytest.mark.parametrize("fold_every", [2, 8])
-def test_full_and_incremental_loads_share_a_table(spark, small, scratch, fold_every):
+    schema = spark.range(1).schema
+    assert store.read_all("t", schema) is None and store.read("t") is None
+    store.add_batch(spark.range(0), "t", 0)
+    assert store.read_all("t", schema).count() == 0
+    store.add_batch(spark.range(2), "t", 1)
+    store.add_batch(spark.range(5), "t", 2)
+    store.add_batch(spark.range(3), "t", 1)
+    assert {(r["batch"], r["count"]) for r in store.read_all("t", schema).groupBy("batch").count().collect()} == {(1, 3), (2, 5)}
+    store.publish(spark.range(9), "t")
+    assert store.read("t").count() == store.read_all("t", schema).count() == 9
+    assert VersionedStore(spark, store.root).read("t").count() == 9
+
+
+def test_days_without_any_valid_record(spark, scratch):
+    """Made-up records, all of them rejected."""
+    day_logs(spark, [record(1, None, "2024-01-01"), record(2, 1, "soon")]).write.parquet(f"{scratch}/in")
+    store = day_stream.ingest_until_caught_up(
+        spark, f"{scratch}/in", f"{scratch}/work", day_kinds(spark), views=["daily_health_summary"])
+    assert read_curated(store).count() == maintained.read_population_daily(store).count() == 0
+    assert upsert.read_quarantine(store).count() == 2
+
+
+def test_full_and_incremental_loads_share_a_table(spark, small, scratch):
     """A batch adds to a full load, and a full load replaces all batches."""
     logs, kinds = inputs.day_logs(spark, small), inputs.workout_kinds(spark, small)
     store = VersionedStore(spark, scratch)
     cut = F.lit(load.default_cuts(logs, batches=2)[0])
     store.publish(upsert.batch_candidates(logs.where(F.col("received_at") <= cut), kinds), "curated_days")
-    later = upsert.batch_candidates(logs.where(F.col("received_at") > cut), kinds)
-    upsert.upsert_candidates(store, later, 1, fold_every=fold_every)
+    upsert.upsert_day_records(store, logs.where(F.col("received_at") > cut), kinds, 1)
     expected = rows_of_spark(inputs.curated(spark, small))
     assert rows_of_spark(read_curated(store)) == expected
     marts.ingest_day_logs(spark, small, scratch)

@@ -8,7 +8,6 @@ from dailyvitals.operators import csv_import
 from dailyvitals.operators.correlations import health_correlations, pearson_habit_correlations, population_habit_buckets
 from dailyvitals.operators.regression import mood_drivers_regression
 from dailyvitals.plans import load, marts, publish
-from dailyvitals.sources import versioned
 from dailyvitals.sources.catalog import replace_table
 from dailyvitals.sources.csv_files import read_metrics_csv, write_metrics_csv
 from dailyvitals.sources.versioned import VersionedStore
@@ -133,22 +132,6 @@ def test_loads_store_their_tables(spark, small, scratch):
     assert store.read("quarantine_csv_exports").count() == load.quarantine_csv_exports(spark, small).count()
 
 
-def test_a_slow_clock_brings_back_no_old_version(spark, scratch, monkeypatch):
-    store = VersionedStore(spark, scratch)
-    store.publish(spark.range(1), "t")
-
-    real = versioned.dt.datetime
-
-    class Slow(real):
-        @classmethod
-        def now(cls, tz=None):
-            return real(2001, 1, 1, tzinfo=tz)
-
-    monkeypatch.setattr(versioned.dt, "datetime", Slow)
-    store.publish(spark.range(5), "t")
-    assert store.read("t").count() == 5
-
-
 def test_nightly_publishes_the_staging_model_by_name(spark, small, scratch):
     names = {r["name"] for r in publish.nightly_refresh(spark, small, store_dir=scratch).collect()}
     assert "stage_metrics" in names
