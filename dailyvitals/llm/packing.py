@@ -43,36 +43,40 @@ class Run(NamedTuple):
 
 def plan_runs(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[Run]:
     """Place `histogram[length]` pieces of each length in sequences of at most
-    `capacity`. An empty histogram gives no runs."""
-    left = np.zeros(capacity + 1, np.int64)
+    `capacity`. An empty histogram gives no runs. Some histograms hardly fit
+    the patterns; if best-fit alone takes fewer sequences, it is used."""
+    counts = np.zeros(capacity + 1, np.int64)
     for length, count in histogram.items():
-        left[length] = count
-    used = np.zeros_like(left)
+        counts[length] = count
+    fitted, left = _fitted_patterns(counts, capacity)
+    plans = [fitted + _best_fit(left, capacity), _best_fit(counts, capacity)]
+    used = np.zeros_like(counts)
     runs: list[Run] = []
     sequences = 0
-
-    def place(pattern: tuple[int, ...], times: int) -> None:
-        nonlocal sequences
+    for pattern, times in min(plans, key=lambda plan: sum(times for _, times in plan)):
         offset = 0
         for length in pattern:
             runs.append(Run(length, int(used[length]), sequences, offset))
             used[length] += times
-            left[length] -= times
             offset += length
         sequences += times
+    return runs
+
 
+def _fitted_patterns(counts: np.ndarray, capacity: int) -> tuple[list[tuple[tuple[int, ...], int]], np.ndarray]:
+    """Full patterns with their repeat counts, and the pieces left over."""
+    left = counts.copy()
     patterns = _full_patterns(left, capacity)
     repeats = np.floor(_fit_repeats(patterns, left) + 1e-9).astype(np.int64)
+    fitted = []
     for at in np.argsort(-repeats, kind="stable"):
-        if not repeats[at]:
-            break
         pattern = patterns[at]
         times = min([int(repeats[at]), *(int(left[n]) // pattern.count(n) for n in pattern)])
-        if times:
-            place(pattern, times)
-    for pattern, times in _best_fit(left.copy(), capacity):
-        place(pattern, times)
-    return runs
+        if times > 0:
+            fitted.append((pattern, times))
+            for length in pattern:
+                left[length] -= times
+    return fitted, left
 
 
 def _full_patterns(counts: np.ndarray, capacity: int) -> list[tuple[int, ...]]:
