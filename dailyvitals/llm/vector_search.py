@@ -6,13 +6,12 @@ block of vectors keeps every coordinate as one sorted array, so a window is a
 range of it. Windows start at a fixed multiple of the coordinate's spread and
 widen together (virtual rehashing) until enough vectors collide in seven of
 eight coordinates; only those are verified, by their exact inner product.
-Vectors shorter than the longest get an extra coordinate that makes all norms
+A block holds vectors of similar norm. An extra coordinate makes their norms
 equal, so that the largest inner product is the smallest distance.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
@@ -27,25 +26,33 @@ WIDENING = 1.15
 VERIFIED_SHARE = 0.1
 VERIFIED_PER_RESULT = 10
 
+# Norms of a block differ by a factor of at most two to this power.
+NORM_STEP = 0.25
+
 FOUND = "query_id long, vec_id long, score double"
 
 
 class Block:
     """Sorted coordinates of a block of vectors."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, norm: float):
-        self.ids, self.vectors, self.norm = ids, vectors, norm
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors = ids, vectors
         self.turn = _turn(vectors.shape[1] + 1)
-        short = np.sqrt(np.maximum(norm**2 - (vectors**2).sum(axis=1), 0))
-        turned = np.column_stack([vectors, short]) @ self.turn
+        # Scaled first, so that no square overflows.
+        scaled = vectors / np.abs(vectors).max()
+        squares = (scaled**2).sum(axis=1)
+        self.norm = np.sqrt(squares.max())
+        short = np.sqrt(squares.max() - squares)
+        turned = np.column_stack([scaled, short]) @ self.turn
         self.order = np.ascontiguousarray(turned.argsort(axis=0, kind="stable").T)
         self.values = np.ascontiguousarray(np.sort(turned, axis=0).T)
-        self.spread = np.maximum(turned.std(axis=0), 1e-6 * norm)
+        self.spread = np.maximum(turned.std(axis=0), 1e-6 * self.norm)
 
     def colliding(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """At least `wanted` vectors of the block, if it has as many, that
         collide with the query in enough coordinates."""
         size, hashes = len(self.ids), len(self.values)
+        query = query / np.abs(query).max()
         centre = np.append(query, 0.0) * (self.norm / np.sqrt((query**2).sum())) @ self.turn
         least = int(np.ceil(COLLIDING_SHARE * hashes))
         # Counted down from all: wide windows leave little outside.
@@ -99,30 +106,40 @@ def nearest_vectors(
     """For each row of `queries`, the `count` nearest rows of `vectors` found:
     `query_id`, `rank` (from 1), `vec_id` and `score`, the inner product.
 
-    Rows without an id, and vectors that are null, zero, shorter than the
-    longest or hold a null or non-finite number, take no part. A query never
-    finds rows of its own id. Repeated rows of an id count as one. Blocks of
-    vectors meet blocks of queries; each pair of blocks is one task of bounded
-    size.
+    Rows without an id, and vectors that are null, zero, hold a null or
+    non-finite number or have another number of components than most of
+    `vectors` (the greater on a tie), take no part. A query never finds rows of
+    its own id. Repeated rows of an id count as one. Blocks of vectors of
+    similar norm meet blocks of queries; each pair of blocks is one task of
+    bounded size.
     """
     vectors, queries = (_usable(frame, id_column, vector_column) for frame in (vectors, queries))
-    size, longest, norm = vectors.agg(
-        F.count("*"), F.max(F.size("vector")), F.max(_norm("vector"))
-    ).first()
-    blocks = max(1, -(-size // BLOCK_ROWS))
+    sizes = vectors.groupBy(F.size("vector").alias("size")).count()
+    usual = sizes.orderBy(F.desc("count"), F.desc("size")).first()
+    components = usual["size"] if usual else 0
+    vectors, queries = (frame.where(F.size("vector") == components) for frame in (vectors, queries))
+    vectors = vectors.withColumn("norms", _norm_class("vector"))
+    # One row per class of norms, however many vectors there are.
+    classes = (
+        vectors.groupBy("norms").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("own_blocks"))
+        .withColumn("until", F.sum("own_blocks").over(Window.orderBy("norms")).cast("int"))
+    )
+    blocks = classes.agg(F.max("until")).first()[0] or 1
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
 
-    def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (
-            frame.where(F.size("vector") == F.lit(longest))
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            .groupBy("block", "query_block")
-        )
-
-    found = dealt(vectors, "block", blocks, "query_block", query_blocks).cogroup(
-        dealt(queries, "query_block", query_blocks, "block", blocks)
-    ).applyInArrow(lambda block, asked: _search(block, asked, norm, count), FOUND)
+    def every(count: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def part(count):
+        return F.pmod(F.xxhash64("id"), count).cast("int")
+
+    in_blocks = vectors.join(classes, "norms").select(
+        "id", "vector", (F.col("until") - 1 - part(F.col("own_blocks"))).alias("block"), every(query_blocks).alias("query_block")
+    )
+    asked = queries.select("id", "vector", every(blocks).alias("block"), part(F.lit(query_blocks)).alias("query_block"))
+    found = in_blocks.groupBy("block", "query_block").cogroup(
+        asked.groupBy("block", "query_block")
+    ).applyInArrow(lambda block, asked: _search(block, asked, count), FOUND)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(best))
@@ -131,8 +148,11 @@ def nearest_vectors(
     )
 
 
-def _norm(column: str):
-    return F.sqrt(F.aggregate(column, F.lit(0.0), lambda total, x: total + x * x))
+def _norm_class(column: str):
+    """Classes of norms by their logarithm, for numbers of any size."""
+    largest = F.array_max(F.transform(column, F.abs))
+    squares = F.aggregate(F.transform(column, lambda x: x / largest), F.lit(0.0), lambda total, x: total + x * x)
+    return F.round((F.log2(largest) + F.log2(squares) / 2) / NORM_STEP).cast("int")
 
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -146,11 +166,11 @@ def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
 
 
-def _search(block: pa.Table, asked: pa.Table, norm: float, count: int) -> pa.Table:
+def _search(block: pa.Table, asked: pa.Table, count: int) -> pa.Table:
     names = ["query_id", "vec_id", "score"]
     if not block.num_rows or not asked.num_rows:
         return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
-    index = Block(*_matrix(block), norm)
+    index = Block(*_matrix(block))
     results = [(query_id, *index.nearest(query_id, query, count)) for query_id, query in zip(*_matrix(asked))]
     return pa.table(
         [

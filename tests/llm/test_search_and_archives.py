@@ -36,6 +36,28 @@ def test_recall(spark, monkeypatch, block):
     assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in asked]) >= 0.9
 
 
+def test_recall_with_norms_of_any_size(spark):
+    """One vector five times as long as the others, and a few far shorter or longer."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(4000, 48))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[7] *= 5
+    vectors[8], vectors[9] = vectors[8] * 1e-30, vectors[9] * 1e30
+    rows = [(i, v.astype(np.float32).tolist()) for i, v in enumerate(vectors)]
+    asked = [7, 8, 9, *range(0, 4000, 100)]
+    got, want = search(spark, rows, asked, 20), brute_force(rows, asked, 20)
+    assert np.mean([len(set(got[q]) & set(want[q])) / 20 for q in asked]) >= 0.95
+
+
+def test_repeated_ids_and_other_columns(spark):
+    rows = [(1, [1.0, 0.0], 9, "a"), (1, [1.0, 0.0], 8, "b"), (2, [3.0, 0.0], 7, "c"), (3, [1.0, 1.0, 1.0], 6, "d"), (4, [0.0, 1.0], 5, "e")]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, id long, block string")
+    got = vector_search.nearest_vectors(frame, frame.where("vec_id in (1, 3)"), 5).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 2, 3.0), (1, 2, 4, 0.0)]
+    huge = spark.createDataFrame([(1, [1e300, 1e300]), (2, [1e300, 0.0]), (3, [5e-324, 0.0])], "vec_id long, embedding array<double>")
+    assert vector_search.nearest_vectors(huge, huge, 5).count() == 6
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 0.0]), (5, None), (6, [nan, 1.0]),
