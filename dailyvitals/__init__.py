@@ -12,8 +12,8 @@ Layout:
 
 - ``functions``: Column expressions (rounding, exact means, dates, bands,
   scores, derived metrics).
-- ``sources``: declared schemas, table readers, CSV files, versioned
-  table publishing.
+- ``sources``: declared schemas, table readers, CSV files, stored
+  tables and their batches.
 - ``operators``: ``DataFrame -> DataFrame`` transformations.
 - ``plans``: end-to-end jobs that read the tables under a folder and run
   the operators.

@@ -6,8 +6,8 @@ to a quarantine, and its accepted lines are merged into the merged day
 table (app records plus file lines) by the merge rule, so an older file
 never overwrites a newer version of a day. The merged table starts from
 the valid app records, loaded once before the stream. The stream's
-checkpoint records the processed files, and the store's commit log the
-merged batches, so each file is processed once across restarts.
+checkpoint records the processed files, and a batch that runs again takes the
+place of its first try, so each file counts once across restarts.
 """
 
 from __future__ import annotations
