@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, combinations
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -10,6 +17,8 @@ LABELS = ("sleep_band", "activity_band", "steps_band")
 # Longest pattern, in labels over all its stages, and the least share of people.
 PATTERN_LABELS = 3
 LEAST_SHARE = 0.3
+# Between the labels of a week; no label holds a line break.
+SEPARATOR = "\n"
 
 HABITS = ("avg_steps", "avg_sleep", "workouts_per_week")
 GROUPS = 5
@@ -19,50 +28,65 @@ CELLS_PER_UNIT = 8
 RESTARTS = 40
 
 
+@lru_cache(maxsize=None)
+def _stages_of(week: str) -> list[tuple[str, int]]:
+    """Every set of labels that a week holds, as text, and its size."""
+    labels = week.split(SEPARATOR)
+    return [(" + ".join(held), size) for size in range(1, len(labels) + 1) for held in combinations(labels, size)]
+
+
+def followed_patterns(weeks: list[str]) -> list[tuple[str, ...]]:
+    """All patterns that a person with these weeks, in order, goes through.
+
+    Whether a person follows a pattern depends only on the first week with its
+    first stage, the last week with its last, and a week in between.
+    """
+    first: dict[tuple[str, int], int] = {}
+    last: dict[tuple[str, int], int] = {}
+    held: dict[str, list[int]] = {}
+    for at, week in enumerate(weeks):
+        for stage in _stages_of(week):
+            first.setdefault(stage, at)
+            last[stage] = at
+            if stage[1] == 1:
+                held.setdefault(stage[0], []).append(at)
+    followed: list[tuple[str, ...]] = [(stage,) for stage, _ in first]
+    for (opening, size), begun in first.items():
+        followed += [(opening, end) for (end, more), at in last.items() if at > begun and size + more <= PATTERN_LABELS]
+        if size > 1:
+            continue
+        for middle, places in held.items():
+            later = bisect_right(places, begun)
+            if later < len(places):
+                followed += [(opening, middle, end) for end in held if held[end][-1] > places[later]]
+    return followed
+
+
+def _count_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        people = Counter(chain.from_iterable(map(followed_patterns, batch.column("weeks").to_pylist())))
+        yield pa.RecordBatch.from_pydict({
+            "pattern": pa.array([" -> ".join(stages) for stages in people], pa.string()),
+            "stages": pa.array(map(len, people), pa.int32()),
+            "people": pa.array(people.values(), pa.int64()),
+        })
+
+
 def habit_sequences(weekly_labels: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """Sequences of habit bands that at least ``least_share`` of people go
     through, of up to three labels in one to three stages.
 
-    Whether a person follows a pattern depends only on the first week with its
-    first stage, the last week with its last, and a week in between. A week
-    holds seven sets of labels and there are at most 63 sets, so a person's sets
-    are few, however many weeks they logged.
+    A person's weeks meet in one short row. Its patterns, over a thousand, are
+    counted where they are found, so none of them is sorted or shuffled.
     """
-    first, second, third = LABELS
-    sets = [
-        F.array_sort(F.array(*labels))
-        for labels in [(first,), (second,), (third,), (first, second), (first, third), (second, third), LABELS]
-    ]
-    held = weekly_labels.select("user_id", "week_start", F.explode(F.array(*sets)).alias("labels")).select(
-        "user_id", "week_start", F.size("labels").alias("size"), F.concat_ws(" + ", "labels").alias("stage")
-    )
-    spans = held.groupBy("user_id", "stage", "size").agg(
-        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week")
-    )
-    opening = spans.select("user_id", F.col("stage").alias("opening"), F.col("size").alias("opening_size"), "first_week")
-    closing = spans.select("user_id", F.col("stage").alias("closing"), F.col("size").alias("closing_size"), "last_week")
-    pairs = opening.join(closing, "user_id").where(
-        (F.col("opening_size") + F.col("closing_size") <= PATTERN_LABELS) & (F.col("last_week") > F.col("first_week"))
-    )
-    # The earliest week in which a middle label follows the opening one.
-    middle = (
-        opening.where("opening_size = 1")
-        .join(held.where("size = 1"), "user_id")
-        .where(F.col("week_start") > F.col("first_week"))
-        .groupBy("user_id", "opening", F.col("stage").alias("middle"))
-        .agg(F.min("week_start").alias("reached"))
-    )
-    triples = middle.join(closing.where("closing_size = 1"), "user_id").where(F.col("last_week") > F.col("reached"))
-    followed = (
-        spans.select(F.col("stage").alias("pattern"), F.lit(1).alias("stages"))
-        .unionByName(pairs.select(F.concat_ws(" -> ", "opening", "closing").alias("pattern"), F.lit(2).alias("stages")))
-        .unionByName(
-            triples.select(F.concat_ws(" -> ", "opening", "middle", "closing").alias("pattern"), F.lit(3).alias("stages"))
-        )
+    week = F.concat_ws(SEPARATOR, F.array_sort(F.array(*LABELS))).alias("held")
+    weeks = weekly_labels.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("week_start", week)))["held"].alias("weeks")
     )
     everyone = weekly_labels.select(F.count_distinct("user_id")).scalar()
     return (
-        followed.groupBy("pattern", "stages").agg(F.count(F.lit(1)).alias("people"))
+        weeks.select("weeks").mapInArrow(_count_patterns, "pattern string, stages int, people long")
+        .groupBy("pattern", "stages").agg(F.sum("people").alias("people"))
         .withColumn("share", F.col("people") / everyone)
         .where(F.col("share") >= least_share)
     )

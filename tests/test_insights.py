@@ -141,6 +141,17 @@ def test_sequences_equal_a_plain_search(spark):
     assert got == {pattern: people for pattern, people in want.items() if people / 12 >= 0.3}
 
 
+def test_sequences_are_counted_without_a_row_per_person_and_pattern(spark):
+    """Made-up people who all live alike, so each follows the same patterns."""
+    labels = spark.range(400).selectExpr(
+        "id div 4 AS user_id", "date_add(DATE'2024-01-01', 7 * int(id % 4)) AS week_start", "'a' || id % 2 AS sleep_band",
+        "'b' || id % 2 AS activity_band", "'c' || id % 2 AS steps_band")
+    found = habits.habit_sequences(labels)
+    assert {r["people"] for r in found.collect()} == {100}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Generate" not in plan
+
+
 def test_planted_groups_are_found_again(spark):
     random.seed(4)
     centres = [(3000, 6.0, 0.5), (6000, 8.5, 1.0), (9000, 7.0, 3.0), (13000, 6.5, 5.0), (16000, 8.5, 0.5)]
