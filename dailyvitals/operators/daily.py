@@ -45,8 +45,9 @@ def last_week_values(staged: DataFrame, offset: int = 7) -> DataFrame:
     )
 
 
-def daily_health_summary(staged: DataFrame, rows: int = 7) -> DataFrame:
-    """One row per staged day. Frames count rows, not calendar days.
+def daily_health_summary(staged: DataFrame, rows: int = 7, kept: tuple[str, ...] = ()) -> DataFrame:
+    """One row per staged day. Frames count rows, not calendar days. Further
+    columns named in ``kept`` stay.
 
     All window columns share one partitioning and order, so the plan has
     a single shuffle on ``user_id``, one sort and one Window operator.
@@ -60,7 +61,7 @@ def daily_health_summary(staged: DataFrame, rows: int = 7) -> DataFrame:
                 F.col("steps"), F.col("sleep_hours"), F.col("workout_completed"), F.col("mood_score")
             ),
         }
-    ).select(*SUMMARY_COLUMNS)
+    ).select(*SUMMARY_COLUMNS, *kept)
 
 
 def newest_first(daily: DataFrame) -> DataFrame:

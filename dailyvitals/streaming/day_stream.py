@@ -15,6 +15,7 @@ was complete, so a restart neither loses nor double counts records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dailyvitals.operators.curate import newest_version, rejected_records
@@ -25,6 +26,8 @@ from dailyvitals.sources.versioned import VersionedStore
 from dailyvitals.streaming import views as maintained
 
 
+# Has a row for every batch whose steps are all done.
+COMPLETE_BATCHES = "complete_batches"
 # Most files that one micro-batch takes up.
 FILES_PER_BATCH = 1000
 
@@ -39,9 +42,9 @@ def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 
 class DayLogSink:
-    """``foreachBatch`` target: quarantine the batch's rejects, refresh the
-    requested views, and add its days. The days come last and mark the batch as
-    complete."""
+    """``foreachBatch`` target: quarantine the batch's rejects, add its days, and
+    refresh the requested views from the stored days. A mark comes last and says
+    that the batch is complete."""
 
     def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), upload_counts: bool = False):
         self.store = store
@@ -51,31 +54,32 @@ class DayLogSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        if store.has_batch(CURATED_TABLE, batch_id):
+        if store.has_batch(COMPLETE_BATCHES, batch_id):
             return
-        batch = batch.persist()
-        try:
-            store.add_batch(rejected_records(batch), QUARANTINE_TABLE, batch_id)
-            if self.upload_counts:
-                maintained.add_deliveries(store, batch, batch_id)
-            days = batch_candidates(batch, self.workout_kinds)
-            if self.views:
-                days = days.checkpoint()
-                merged = _days_of_touched_people(store, days)
-                for view in self.views:
-                    view.refresh(store, merged, batch_id)
-            store.add_batch(days, CURATED_TABLE, batch_id)
-        finally:
-            batch.unpersist()
-
-
-def _days_of_touched_people(store: VersionedStore, days: DataFrame) -> DataFrame:
-    """All days of the people in ``days``, stored ones and these, newest
-    version each, cut from their lineage."""
+        # Each step reads only its own columns of the batch's files.
+        store.add_batch(rejected_records(batch), QUARANTINE_TABLE, batch_id)
+        if self.upload_counts:
+            maintained.add_deliveries(store, batch, batch_id)
+        store.add_batch(batch_candidates(batch, self.workout_kinds), CURATED_TABLE, batch_id)
+        for view in self.views:
+            view.refresh(store, _days_to_refresh(store, batch_id, whole=view.is_new(store, batch_id)), batch_id)
+        store.add_batch(store.spark.range(1), COMPLETE_BATCHES, batch_id)
+
+
+def _days_to_refresh(store: VersionedStore, batch_id: int, whole: bool) -> DataFrame:
+    """All stored days of the people in a batch, newest version each, with
+    those ``changed`` that the batch gave. With ``whole``, everyone's days, all
+    of them as changed, for a view that starts on a table with days.
+
+    They are dealt by person once, which serves the choice of versions and the
+    views' own windows. A batch holds one version of a day, so a person has few.
+    """
     stored = store.read_all(CURATED_TABLE, CURATED_DAYS)
-    if stored is not None:
-        days = restrict_to_keys(stored.drop("batch"), days, "user_id").unionByName(days)
-    return newest_version(days).checkpoint()
+    of_batch = F.col("batch").eqNullSafe(batch_id)
+    if not whole:
+        stored = restrict_to_keys(stored, stored.where(of_batch), "user_id")
+    days = newest_version(stored.repartition("user_id"))
+    return days.withColumn("changed", F.lit(True) if whole else of_batch).drop("batch")
 
 
 def start_day_log_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,

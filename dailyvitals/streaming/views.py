@@ -1,9 +1,9 @@
 """Views maintained over the streamed curated table.
 
-A micro-batch recomputes a view's rows for the people whose days it changed and
-adds them under its batch number; the view's content is, per key, the row of
-the latest batch. A re-sent day therefore replaces its earlier contribution
-instead of adding to it, and a late day updates its rows however old it is.
+A micro-batch recomputes the rows of a view that its days reach and adds them
+under its batch number; the view's content is, per key, the row of the latest
+batch. A re-sent day therefore replaces its earlier contribution instead of
+adding to it, and a late day updates its rows however old it is.
 
 Figures that one aggregate over small stored rows gives are not stored
 themselves: the population's days come from the maintained daily summary, and
@@ -15,49 +15,73 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dailyvitals.functions.calendar import week_start
 from dailyvitals.operators import population, records, reports, weekly
-from dailyvitals.operators.daily import daily_health_summary
+from dailyvitals.operators.daily import by_user_in_date_order, daily_health_summary
 from dailyvitals.operators.quality import count_deliveries, reconcile_counts, record_deliveries
 from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.sources.schemas import CURATED_DAYS, UPLOADS
 from dailyvitals.sources.versioned import VersionedStore, newest_per_key
 
 
+CHANGED_DAYS = StructType([*CURATED_DAYS.fields]).add("changed", "boolean")
+
+
 @dataclass
 class MaintainedView:
-    """``compute`` gives the view's rows from all days of some people; ``keys``
-    identify a row."""
+    """``compute`` gives the view's rows from all days of some people, at least
+    those that a day marked ``changed`` reaches; ``keys`` identify a row."""
 
     name: str
     keys: list[str]
     compute: Callable[[DataFrame], DataFrame]
 
+    def _rows(self, store: VersionedStore) -> DataFrame | None:
+        schema = self.compute(store.spark.createDataFrame([], CHANGED_DAYS)).schema
+        return store.read_all(self.name, schema)
+
+    def is_new(self, store: VersionedStore, batch_id: int) -> bool:
+        """Whether no batch but this one has given the view any rows."""
+        rows = self._rows(store)
+        return rows is None or rows.where(~F.col("batch").eqNullSafe(batch_id)).isEmpty()
+
     def refresh(self, store: VersionedStore, days: DataFrame, batch_id: int) -> None:
-        """Store the rows of the people whose days are given."""
+        """Store the rows that the changed ones of these days reach."""
         store.add_batch(self.compute(days), self.name, batch_id)
 
     def read(self, store: VersionedStore) -> DataFrame | None:
         """The view as of the latest batch, None before the first one."""
-        schema = self.compute(store.spark.createDataFrame([], CURATED_DAYS)).schema
-        rows = store.read_all(self.name, schema)
+        rows = self._rows(store)
         return None if rows is None else newest_per_key(rows, self.keys)
 
 
 def _daily(days: DataFrame) -> DataFrame:
-    return daily_health_summary(stage_metrics(days))
+    """The summaries of changed days and of those whose frame or week-back value
+    holds one: the next seven rows."""
+    reach = by_user_in_date_order().rowsBetween(-7, 0)
+    reached = days.withColumn("changed", F.max("changed").over(reach))
+    return daily_health_summary(stage_metrics(reached, "changed"), kept=("changed",)).where("changed").drop("changed")
+
+
+def _weekly(days: DataFrame) -> DataFrame:
+    """The weeks with a changed day."""
+    week = Window.partitionBy("user_id", week_start(F.col("metric_date")))
+    reached = days.withColumn("changed", F.max("changed").over(week)).where("changed")
+    return weekly.weekly_aggregates(stage_metrics(reached))
 
 
 DAILY_SUMMARY = MaintainedView("daily_health_summary", ["user_id", "metric_date"], _daily)
-WEEKLY_AGGREGATES = MaintainedView(
-    "weekly_aggregates", ["user_id", "week_start"], lambda days: weekly.weekly_aggregates(stage_metrics(days))
-)
+WEEKLY_AGGREGATES = MaintainedView("weekly_aggregates", ["user_id", "week_start"], _weekly)
 PERSONAL_RECORDS = MaintainedView(
     "personal_records", ["user_id", "metric"], lambda days: records.personal_records(stage_metrics(days))
 )
-TODAY_SNAPSHOT = MaintainedView("today_snapshot", ["user_id"], lambda days: reports.today_snapshot(_daily(days)))
+TODAY_SNAPSHOT = MaintainedView(
+    "today_snapshot", ["user_id"], lambda days: reports.today_snapshot(daily_health_summary(stage_metrics(days)))
+)
 
 VIEWS = {v.name: v for v in (DAILY_SUMMARY, WEEKLY_AGGREGATES, PERSONAL_RECORDS, TODAY_SNAPSHOT)}
 

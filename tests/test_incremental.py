@@ -11,8 +11,11 @@ from dailyvitals.operators import upsert
 from dailyvitals.operators.curate import curated_days
 from dailyvitals.operators.daily import daily_health_summary
 from dailyvitals.operators.population import population_daily
+from dailyvitals.operators.records import personal_records
+from dailyvitals.operators.reports import today_snapshot
 from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.operators.upsert import read_curated
+from dailyvitals.operators.weekly import weekly_aggregates
 from dailyvitals.plans import inputs, load, marts
 from dailyvitals.sources.schemas import DAY_LOGS, UPLOADS, WORKOUT_KINDS
 from dailyvitals.sources.tables import read_table
@@ -132,6 +135,46 @@ def test_streamed_population_equals_the_batch_one_for_odd_values(spark, scratch)
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
 
 
+def test_a_batch_stores_only_the_view_rows_that_its_days_reach(spark, scratch):
+    """Made-up days: thirty days at once, then a correction, a late day between
+    them and a record older than the stored one."""
+    def day(n):
+        return str(dt.date(2024, 1, 1) + dt.timedelta(days=n))
+
+    first = [record(n, 1, day(2 * n), steps=1000 * n, weight_lbs=170.0 + n, workout_minutes=n % 2) for n in range(1, 31)]
+    first.append(record(90, 2, day(0), steps=5))
+    soon, before = BASE_TIME + dt.timedelta(days=1), BASE_TIME - dt.timedelta(days=1)
+    second = [record(40, 1, day(10), soon, steps=7), record(41, 1, day(41), soon, steps=9), record(42, 1, day(60), before, steps=1)]
+    views = ["daily_health_summary", "weekly_aggregates", "personal_records", "today_snapshot"]
+    store = VersionedStore(spark, scratch)
+    for number, rows in enumerate([first, second]):
+        day_stream.DayLogSink(store, day_kinds(spark), views)(day_logs(spark, rows), number)
+    days = stage_metrics(curated_days(day_logs(spark, first + second), day_kinds(spark)))
+    assert rows_of_spark(maintained.DAILY_SUMMARY.read(store)) == rows_of_spark(daily_health_summary(days))
+    assert rows_of_spark(maintained.WEEKLY_AGGREGATES.read(store)) == rows_of_spark(weekly_aggregates(days))
+    assert rows_of_spark(maintained.PERSONAL_RECORDS.read(store)) == rows_of_spark(personal_records(days))
+    assert rows_of_spark(maintained.TODAY_SNAPSHOT.read(store)) == rows_of_spark(today_snapshot(daily_health_summary(days)))
+    # Either changed day and the seven rows after it; the weeks of both.
+    summaries = spark.read.parquet(f"{scratch}/daily_health_summary/first-batches/batch=1")
+    assert summaries.count() == 16
+    assert spark.read.parquet(f"{scratch}/weekly_aggregates/first-batches/batch=1").count() == 2
+
+
+def test_a_view_that_starts_late_has_everyones_days(spark, scratch):
+    """Made-up days; the view is asked for only from the second batch on, whose
+    first try stops after the view was stored."""
+    first = [record(n, n % 3, f"2024-01-{n:02}", steps=n) for n in range(1, 20)]
+    second = [record(30, 1, "2024-01-25", steps=30)]
+    store = VersionedStore(spark, scratch)
+    day_stream.DayLogSink(store, day_kinds(spark))(day_logs(spark, first), 0)
+    sink = day_stream.DayLogSink(store, day_kinds(spark), ["daily_health_summary"])
+    store.add_batch(upsert.batch_candidates(day_logs(spark, second), day_kinds(spark)), "curated_days", 1)
+    sink.views[0].refresh(store, day_stream._days_to_refresh(store, 1, whole=True), 1)
+    sink(day_logs(spark, second), 1)
+    days = stage_metrics(curated_days(day_logs(spark, first + second), day_kinds(spark)))
+    assert rows_of_spark(maintained.DAILY_SUMMARY.read(store)) == rows_of_spark(daily_health_summary(days))
+
+
 def test_replayed_batch_is_skipped(spark, small, scratch):
     logs = read_table(spark, small, "day_logs")
     kinds = read_table(spark, small, "workout_kinds")
