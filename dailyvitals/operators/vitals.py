@@ -122,10 +122,11 @@ def unusual_days(staged: DataFrame) -> DataFrame:
     """Per person, the days whose steps, sleep or resting heart rate were far
     from the weeks around them and the habit of that weekday. Medians
     throughout, so that one wild value neither hides another nor raises the
-    expectation around it. All windows share one shuffle by person."""
-    series = _series(
-        staged, {"Steps": "steps", "Sleep": "sleep_hours", "Resting Heart Rate": "resting_heart_rate"}
-    )
+    expectation around it. All windows share one shuffle by person and measure,
+    into as many more parts as a day has measures, since a task sorts its part."""
+    measures = {"Steps": "steps", "Sleep": "sleep_hours", "Resting Heart Rate": "resting_heart_rate"}
+    parts = len(measures) * int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    series = _series(staged, measures).repartition(parts, "user_id", "measure")
     person = Window.partitionBy("user_id", "measure")
     day = F.unix_date("metric_date")
     around = person.orderBy(day).rangeBetween(-TREND_DAYS, TREND_DAYS)

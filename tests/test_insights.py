@@ -260,3 +260,9 @@ def test_bursts_equal_sql(spark, small, scratch):
     got = sync_bursts.ingest_until_caught_up(spark, f"{scratch}/in", f"{scratch}/work")
     assert_same(got, duckdb_over(small), sync_bursts.SYNC_BURSTS_SQL)
     assert Counter(r[3] for r in _bursts(got)).total() > 100
+
+
+def test_unusual_days_deal_each_measure_into_parts_of_its_own(spark):
+    """A task sorts its part, and a day has a row for each of three measures."""
+    parts = vitals.unusual_days(_staged(spark, {"steps": [1000] * 30})).rdd.getNumPartitions()
+    assert parts == 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
