@@ -213,3 +213,14 @@ def test_report_orders(spark):
     assert impacts == sorted(impacts)
     first = preview(staged, 3).collect()
     assert [(r.user_id, r.metric_date.day) for r in first] == [(1, 1), (1, 2), (1, 3)]
+
+
+def test_dates_are_cast_and_not_parsed_by_a_pattern(spark):
+    """Made-up texts. Parsing by a pattern took most of the time of a load."""
+    from dailyvitals.functions.calendar import strict_iso_date, weekday_name
+
+    texts = {" 2024-02-29\t": "Thursday", "2023-02-29": None, "2024-1-01": None, "2024-01-01\n": None, "2024-01-01T00": None,
+             "2024-01-00": None, "0000-01-01": "Saturday", "today": None, "": None}
+    dates = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("date", strict_iso_date(F.col("text")))
+    assert {r[0]: r[1] for r in dates.select("text", weekday_name(F.col("date"))).collect()} == texts
+    assert "gettimestamp" not in dates._jdf.queryExecution().optimizedPlan().toString()
