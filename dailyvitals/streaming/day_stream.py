@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dailyvitals.operators.curate import newest_version, rejected_records
-from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.upsert import CURATED_TABLE, QUARANTINE_TABLE, batch_candidates, read_curated
 from dailyvitals.sources.schemas import CURATED_DAYS, DAY_LOGS
 from dailyvitals.sources.versioned import VersionedStore
@@ -62,12 +61,14 @@ class DayLogSink:
             maintained.add_deliveries(store, batch, batch_id)
         store.add_batch(batch_candidates(batch, self.workout_kinds), CURATED_TABLE, batch_id)
         for view in self.views:
-            view.refresh(store, _days_to_refresh(store, batch_id, whole=view.is_new(store, batch_id)), batch_id)
+            whole = view.is_new(store, batch_id)
+            view.refresh(store, _days_to_refresh(store, batch_id, whole, view.within_reach), batch_id)
         store.add_batch(store.spark.range(1), COMPLETE_BATCHES, batch_id)
 
 
-def _days_to_refresh(store: VersionedStore, batch_id: int, whole: bool) -> DataFrame:
-    """All stored days of the people in a batch, newest version each, with
+def _days_to_refresh(store: VersionedStore, batch_id: int, whole: bool,
+                     within_reach=maintained.days_of_same_people) -> DataFrame:
+    """The stored days that a view needs for a batch, newest version each, with
     those ``changed`` that the batch gave. With ``whole``, everyone's days, all
     of them as changed, for a view that starts on a table with days.
 
@@ -77,7 +78,7 @@ def _days_to_refresh(store: VersionedStore, batch_id: int, whole: bool) -> DataF
     stored = store.read_all(CURATED_TABLE, CURATED_DAYS)
     of_batch = F.col("batch").eqNullSafe(batch_id)
     if not whole:
-        stored = restrict_to_keys(stored, stored.where(of_batch), "user_id")
+        stored = within_reach(stored, stored.where(of_batch))
     days = newest_version(stored.repartition("user_id"))
     return days.withColumn("changed", F.lit(True) if whole else of_batch).drop("batch")
 

@@ -5,9 +5,8 @@ under its batch number; the view's content is, per key, the row of the latest
 batch. A re-sent day therefore replaces its earlier contribution instead of
 adding to it, and a late day updates its rows however old it is.
 
-Figures that one aggregate over small stored rows gives are not stored
-themselves: the population's days come from the maintained daily summary, and
-the sync reconciliation from the deliveries of each batch.
+The sync reconciliation, which one aggregate over short rows gives, is not
+stored itself but comes from the deliveries of each batch.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 from dailyvitals.functions.calendar import week_start
 from dailyvitals.operators import population, records, reports, weekly
 from dailyvitals.operators.daily import by_user_in_date_order, daily_health_summary
+from dailyvitals.operators.lookup import restrict_to_keys
 from dailyvitals.operators.quality import count_deliveries, reconcile_counts, record_deliveries
 from dailyvitals.operators.staging import stage_metrics
 from dailyvitals.sources.schemas import CURATED_DAYS, UPLOADS
@@ -31,14 +31,26 @@ from dailyvitals.sources.versioned import VersionedStore, newest_per_key
 CHANGED_DAYS = StructType([*CURATED_DAYS.fields]).add("changed", "boolean")
 
 
+def days_of_same_people(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """All days of the people in a batch."""
+    return restrict_to_keys(stored, batch, "user_id")
+
+
+def days_of_same_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Everyone's days on the dates in a batch."""
+    return restrict_to_keys(stored, batch, "metric_date")
+
+
 @dataclass
 class MaintainedView:
-    """``compute`` gives the view's rows from all days of some people, at least
-    those that a day marked ``changed`` reaches; ``keys`` identify a row."""
+    """``compute`` gives the view's rows from stored days, at least those that a
+    day marked ``changed`` reaches; ``keys`` identify a row. ``within_reach``
+    picks the days it needs for a batch from all stored ones."""
 
     name: str
     keys: list[str]
     compute: Callable[[DataFrame], DataFrame]
+    within_reach: Callable[[DataFrame, DataFrame], DataFrame] = days_of_same_people
 
     def _rows(self, store: VersionedStore) -> DataFrame | None:
         schema = self.compute(store.spark.createDataFrame([], CHANGED_DAYS)).schema
@@ -82,12 +94,18 @@ PERSONAL_RECORDS = MaintainedView(
 TODAY_SNAPSHOT = MaintainedView(
     "today_snapshot", ["user_id"], lambda days: reports.today_snapshot(daily_health_summary(stage_metrics(days)))
 )
+# Its figures need no other days of a person, so no moving averages are computed.
+POPULATION_DAILY = MaintainedView(
+    "population_daily", ["metric_date"],
+    lambda days: population.population_daily(daily_health_summary(stage_metrics(days))), days_of_same_dates,
+)
 
-VIEWS = {v.name: v for v in (DAILY_SUMMARY, WEEKLY_AGGREGATES, PERSONAL_RECORDS, TODAY_SNAPSHOT)}
+VIEWS = {v.name: v for v in (DAILY_SUMMARY, WEEKLY_AGGREGATES, PERSONAL_RECORDS, TODAY_SNAPSHOT, POPULATION_DAILY)}
 
 
 def read_population_daily(store: VersionedStore) -> DataFrame | None:
-    """The population figures of every date, by the batch job's own formulas."""
+    """The population figures of every date from the maintained daily summary,
+    for a store that keeps that anyway."""
     daily = DAILY_SUMMARY.read(store)
     return None if daily is None else population.population_daily(daily)
 
