@@ -41,6 +41,16 @@ def days_of_same_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return restrict_to_keys(stored, batch, "metric_date")
 
 
+def days_of_same_weeks(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The days in the weeks that a batch has of their person, and a few more:
+    weeks are told apart by a bit each, which comes round after 64 of them."""
+    monday = week_start(F.col("metric_date"))
+    week = F.expr("shiftleft(1L, pmod(cast(floor((unix_date(metric_date) + 3) / 7) as int), 64))")
+    weeks = batch.groupBy("user_id").agg(F.min(monday).alias("_since"), F.bit_or(week).alias("_weeks"))
+    reached = (F.col("metric_date") >= F.col("_since")) & (F.col("_weeks").bitwiseAND(week) != 0)
+    return stored.join(weeks, "user_id").where(reached).drop("_since", "_weeks")
+
+
 @dataclass
 class MaintainedView:
     """``compute`` gives the view's rows from stored days, at least those that a
@@ -87,7 +97,7 @@ def _weekly(days: DataFrame) -> DataFrame:
 
 
 DAILY_SUMMARY = MaintainedView("daily_health_summary", ["user_id", "metric_date"], _daily)
-WEEKLY_AGGREGATES = MaintainedView("weekly_aggregates", ["user_id", "week_start"], _weekly)
+WEEKLY_AGGREGATES = MaintainedView("weekly_aggregates", ["user_id", "week_start"], _weekly, days_of_same_weeks)
 PERSONAL_RECORDS = MaintainedView(
     "personal_records", ["user_id", "metric"], lambda days: records.personal_records(stage_metrics(days))
 )

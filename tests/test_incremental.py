@@ -169,16 +169,17 @@ def test_a_batch_reads_only_the_days_that_a_view_needs(spark, scratch):
     first = [record(n, n % 2, day(n // 2), steps=100 * n, mood_score=n % 9 + 0.5) for n in range(200)]
     soon = BASE_TIME + dt.timedelta(days=1)
     second = [record(300, 1, day(30), soon, steps=7), record(301, 1, day(-490), soon, steps=9)]
-    views = [maintained.POPULATION_DAILY]
+    views = [maintained.POPULATION_DAILY, maintained.WEEKLY_AGGREGATES]
     store = VersionedStore(spark, scratch)
     for number, rows in enumerate([first, second]):
         day_stream.DayLogSink(store, day_kinds(spark), views)(day_logs(spark, rows), number)
     days = stage_metrics(curated_days(day_logs(spark, first + second), day_kinds(spark)))
     assert rows_of_spark(views[0].read(store)) == rows_of_spark(population_daily(daily_health_summary(days)))
+    assert rows_of_spark(views[1].read(store)) == rows_of_spark(weekly_aggregates(days))
     assert spark.read.parquet(f"{scratch}/population_daily/first-batches/batch=1").count() == 2
-    # Both people on both dates.
+    # Both people on both dates; one person's days of both weeks.
     needed = [day_stream._days_to_refresh(store, 1, False, view.within_reach).count() for view in views]
-    assert needed == [3]
+    assert needed == [3, 8]
 
 
 def test_a_view_that_starts_late_has_everyones_days(spark, scratch):
