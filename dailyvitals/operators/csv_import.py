@@ -1,10 +1,11 @@
 """Parse uploaded daily-log CSV files stored as text, one file per row.
 
 Each file is parsed by its own row with built-in string and array
-functions: no Python runs per line and no shuffle is needed, so the work
-spreads with the files. Columns bind by header name, so a file whose
-header lists the 16 columns in another order still loads. Bad files and
-bad lines go to a quarantine with a reason.
+functions, so no Python runs per line. The texts are dealt out first, because
+thousands of short files fit in one part of a table that a single task reads.
+Columns bind by header name, so a file whose header lists the 16 columns in
+another order still loads. Bad files and bad lines go to a quarantine with a
+reason.
 """
 
 from __future__ import annotations
@@ -61,15 +62,20 @@ def _breaks_within(lines: Column) -> Column:
 def file_lines(exports: DataFrame) -> DataFrame:
     """One row per file with its lines, its header fields and the reason why
     it is rejected, if it is. A quoted field may run over several lines."""
+    parts = int(exports.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    exports = exports.select("export_id", "user_id", "received_at", "body").repartition(parts, "export_id")
     body = F.regexp_replace(F.col("body"), r"^\uFEFF", "")
     expected = F.array_sort(F.array(*[F.lit(c) for c in DAILY_LOG_COLUMNS]))
     lines = F.regexp_extract_all(body, F.lit(LINE), 1)
+    # Found by itself, so that a file is judged without splitting all of it.
+    header_line = F.regexp_extract(body, LINE, 1)
     with_header = exports.select(
         "export_id",
         "user_id",
         "received_at",
         F.transform(lines, lambda line: F.regexp_replace(line, r"\r?\n\z", "")).alias("_lines"),
-    ).withColumn("_header_line", F.col("_lines")[0])
+        F.regexp_replace(header_line, r"\r?\n\z", "").alias("_header_line"),
+    )
     with_header = with_header.withColumn("_header", split_fields(F.col("_header_line")))
     header_ok = (F.size("_header") == len(DAILY_LOG_COLUMNS)) & (F.array_sort("_header") == expected)
     reason = (

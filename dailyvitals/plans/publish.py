@@ -43,24 +43,28 @@ def _as_of_date(spark: SparkSession, root: str, as_of) -> Column:
 
 def _write_models(run: Run, curated: DataFrame, as_of: Column) -> None:
     staged = run.write("stg_health_metrics", stage_metrics(curated))
-    run.write("daily_health_summary", daily_health_summary(staged))
-    run.write("health_correlations", correlations.health_correlations(weekly.weekly_aggregates(staged)))
-    run.write("workout_recommendations", workout_recommendations(staged, as_of))
-    run.write("personal_records", records.personal_records(staged))
+    run.write_together({
+        "daily_health_summary": daily_health_summary(staged),
+        "health_correlations": correlations.health_correlations(weekly.weekly_aggregates(staged)),
+        "workout_recommendations": workout_recommendations(staged, as_of),
+        "personal_records": records.personal_records(staged),
+    })
 
 
 def _write_extracts(run: Run, as_of: Column) -> None:
     """The report's data sets, cut from the models of the same run. The habit
     table is the model of that name."""
     staged, daily = run.tables["stg_health_metrics"], run.tables["daily_health_summary"]
-    run.write("today_snapshot", reports.today_snapshot(daily))
-    run.write("steps_trend", reports.steps_trend(daily, as_of))
-    run.write("sleep_mood_trend", reports.sleep_mood_trend(staged, as_of))
-    run.write("weight_trend", reports.weight_trend(daily, as_of))
-    run.write("score_trend", reports.score_trend(daily, as_of))
-    run.write("record_progress", reports.record_progress(run.tables["personal_records"]))
-    run.write("week_summary", reports.week_summary(staged, as_of))
-    run.write("recommendation_table", recommendation_table(run.tables["workout_recommendations"]))
+    run.write_together({
+        "today_snapshot": reports.today_snapshot(daily),
+        "steps_trend": reports.steps_trend(daily, as_of),
+        "sleep_mood_trend": reports.sleep_mood_trend(staged, as_of),
+        "weight_trend": reports.weight_trend(daily, as_of),
+        "score_trend": reports.score_trend(daily, as_of),
+        "record_progress": reports.record_progress(run.tables["personal_records"]),
+        "week_summary": reports.week_summary(staged, as_of),
+        "recommendation_table": recommendation_table(run.tables["workout_recommendations"]),
+    })
 
 
 def _publish(run: Run) -> None:
@@ -108,15 +112,20 @@ def nightly_refresh(spark: SparkSession, root: str, as_of=None, store_dir: str |
     logs = inputs.day_logs(spark, root)
     exports = read_table(spark, root, "csv_exports")
     date = _as_of_date(spark, root, as_of)
-    curated = run.write("ingest_day_logs", inputs.curated(spark, root))
-    run.write("quarantine_day_logs", rejected_records(logs))
-    imported = run.write(
-        "import_csv_exports", csv_import.import_csv_exports(exports, inputs.workout_kinds(spark, root))
-    )
-    run.write("quarantine_csv_exports", csv_import.quarantine_csv_exports(exports))
-    run.write("reconcile_uploads", quality.reconcile_uploads(read_table(spark, root, "uploads"), logs))
-    merged = run.write("merge_csv_imports", csv_import.merge_csv_imports(curated, imported))
-    _write_models(run, merged, date)
+    run.write_together({
+        "ingest_day_logs": inputs.curated(spark, root),
+        "quarantine_day_logs": rejected_records(logs),
+    })
+    run.write_together({
+        "import_csv_exports": csv_import.import_csv_exports(exports, inputs.workout_kinds(spark, root)),
+        "quarantine_csv_exports": csv_import.quarantine_csv_exports(exports),
+    })
+    curated, imported = run.tables["ingest_day_logs"], run.tables["import_csv_exports"]
+    run.write_together({
+        "reconcile_uploads": quality.reconcile_uploads(read_table(spark, root, "uploads"), logs),
+        "merge_csv_imports": csv_import.merge_csv_imports(curated, imported),
+    })
+    _write_models(run, run.tables["merge_csv_imports"], date)
     _write_extracts(run, date)
     _publish(run)
     # The report names the staging step; the table keeps its published name.

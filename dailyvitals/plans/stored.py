@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyvitals.session import new_run_folder
 from dailyvitals.sources.versioned import VersionedStore
 
+# Most tables that are written side by side.
+TABLES_AT_ONCE = 4
+
 
 class Run:
     """The tables that one run of a job writes. Each is computed once and can
@@ -22,10 +27,22 @@ class Run:
         self._paths: dict[str, str] = {}
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
-        self._paths[name] = self.store.write(frame, name)
-        self.tables[name] = self.store.spark.read.schema(frame.schema).parquet(self._paths[name])
+        return self._add(name, self.store.write(frame, name), frame)
+
+    def _add(self, name: str, path: str, frame: DataFrame) -> DataFrame:
+        self._paths[name] = path
+        self.tables[name] = self.store.spark.read.schema(frame.schema).parquet(path)
         return self.tables[name]
 
+    def write_together(self, frames: dict[str, DataFrame]) -> None:
+        """Write tables that do not need each other side by side, so that cores
+        which one has no more tasks for work on the next."""
+        write = inheritable_thread_target(self.store.spark)(self.store.write)
+        with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+            paths = {name: pool.submit(write, frame, name) for name, frame in frames.items()}
+        for name, path in paths.items():
+            self._add(name, path.result(), frames[name])
+
     def commit(self) -> None:
         self.store.replace(self._paths)
 

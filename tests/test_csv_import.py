@@ -11,6 +11,7 @@ import pytest
 from dailyvitals.operators.csv_import import import_csv_exports, merge_csv_imports, quarantine_csv_exports
 from dailyvitals.operators.curate import curated_days
 from dailyvitals.sources.schemas import CSV_EXPORTS, DAILY_LOG_COLUMNS, MEASURE_COLUMNS, MEASURE_TYPES
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tests.days import KINDS, day_logs, kinds, record
 
@@ -172,3 +173,13 @@ def test_a_file_of_quotes(spark):
                  if r["line_no"])
     assert got == [(0, 2, "bad_line"), (1, 2, "bad_line")]
     assert import_csv_exports(exports, kinds(spark)).count() == 0
+
+
+def test_files_from_one_part_of_a_table_are_parsed_by_many_tasks(spark):
+    """Made-up files that a single task would read."""
+    rows = [(n, 7, "f.csv", dt.datetime(2024, 6, 1), f"{','.join(DAILY_LOG_COLUMNS)}\n2024-01-01,{n}" + "," * 14)
+            for n in range(64)]
+    exports = spark.createDataFrame(rows, CSV_EXPORTS).coalesce(1)
+    days = import_csv_exports(exports, kinds(spark))
+    assert sorted(r["steps"] for r in days.collect()) == list(range(64))
+    assert days.select(F.spark_partition_id()).distinct().count() > 4

@@ -2,7 +2,12 @@
 
 from functools import partial
 
+import pytest
+from pyspark.sql import functions as F
+
 from dailyvitals.plans import analysis, inputs, marts, reports
+from dailyvitals.plans.stored import Run
+from dailyvitals.sources.versioned import VersionedStore
 
 
 def plan_of(df):
@@ -70,3 +75,16 @@ def test_reports_read_the_stored_days(spark, small, scratch):
     report = marts.workout_recommendations(spark, scratch, as_of="2024-12-01")
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(metric_date,2024-09-02)" in plan and "steps" not in plan
+
+
+def test_tables_of_one_step_are_written_side_by_side(spark, scratch):
+    """A table that fails leaves what was published before readable."""
+    store = VersionedStore(spark, scratch)
+    run = Run(store)
+    run.write_together({name: spark.range(n) for n, name in enumerate("dbca")})
+    run.commit()
+    assert [(name, table.count()) for name, table in run.tables.items()] == [("d", 0), ("b", 1), ("c", 2), ("a", 3)]
+    failing = Run(store)
+    with pytest.raises(Exception, match="made up to fail"):
+        failing.write_together({"a": spark.range(9), "b": spark.range(9).select(F.raise_error(F.lit("made up to fail")))})
+    assert store.read("a").count() == 3 and store.read("b").count() == 1
