@@ -14,6 +14,9 @@ was complete, so a restart neither loses nor double counts records.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,8 +45,9 @@ def day_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 class DayLogSink:
     """``foreachBatch`` target: quarantine the batch's rejects, add its days, and
-    refresh the requested views from the stored days. A mark comes last and says
-    that the batch is complete."""
+    refresh the requested views from the stored days. Rejects and deliveries are
+    written beside the days and views, which do not need them. A mark comes last
+    and says that the batch is complete."""
 
     def __init__(self, store: VersionedStore, workout_kinds: DataFrame, views=(), upload_counts: bool = False):
         self.store = store
@@ -55,14 +59,17 @@ class DayLogSink:
         store = self.store
         if store.has_batch(COMPLETE_BATCHES, batch_id):
             return
-        # Each step reads only its own columns of the batch's files.
-        store.add_batch(rejected_records(batch), QUARANTINE_TABLE, batch_id)
-        if self.upload_counts:
-            maintained.add_deliveries(store, batch, batch_id)
-        store.add_batch(batch_candidates(batch, self.workout_kinds), CURATED_TABLE, batch_id)
-        for view in self.views:
-            whole = view.is_new(store, batch_id)
-            view.refresh(store, _days_to_refresh(store, batch_id, whole, view.within_reach), batch_id)
+        beside = inheritable_thread_target(store.spark)
+        with ThreadPoolExecutor(2) as pool:
+            steps = [pool.submit(beside(store.add_batch), rejected_records(batch), QUARANTINE_TABLE, batch_id)]
+            if self.upload_counts:
+                steps.append(pool.submit(beside(maintained.add_deliveries), store, batch, batch_id))
+            store.add_batch(batch_candidates(batch, self.workout_kinds), CURATED_TABLE, batch_id)
+            for view in self.views:
+                whole = view.is_new(store, batch_id)
+                view.refresh(store, _days_to_refresh(store, batch_id, whole, view.within_reach), batch_id)
+        for step in steps:
+            step.result()
         store.add_batch(store.spark.range(1), COMPLETE_BATCHES, batch_id)
 
 

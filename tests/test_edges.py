@@ -224,3 +224,14 @@ def test_dates_are_cast_and_not_parsed_by_a_pattern(spark):
     dates = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("date", strict_iso_date(F.col("text")))
     assert {r[0]: r[1] for r in dates.select("text", weekday_name(F.col("date"))).collect()} == texts
     assert "gettimestamp" not in dates._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_shape_of_a_date_needs_no_regular_expression(spark):
+    """Made-up texts, all of ten characters once trimmed, that a cast or a glance would take for dates."""
+    from dailyvitals.functions.calendar import strict_iso_date
+
+    texts = {"2024-01-31": "2024-01-31", "\t 2024-01-31": "2024-01-31", "2024-01-1T": None, "2024-01-1\n": None, "12024-1-01": None,
+             "+024-01-01": None, "2024-1-1T0": None, "2024/01/01": None, "2024-01-3\u0661": None, "2024-13-01": None}
+    dates = spark.createDataFrame([(text,) for text in texts], "text string").select("text", strict_iso_date(F.col("text")).alias("date"))
+    assert {text: date and str(date) for text, date in dates.collect()} == texts
+    assert "RLIKE" not in dates._jdf.queryExecution().optimizedPlan().toString().upper()

@@ -4,6 +4,7 @@ and end equal to the full load."""
 import datetime as dt
 import glob
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -197,6 +198,25 @@ def test_a_view_that_starts_late_has_everyones_days(spark, scratch):
     assert rows_of_spark(maintained.DAILY_SUMMARY.read(store)) == rows_of_spark(daily_health_summary(days))
 
 
+def test_rejects_and_deliveries_are_written_beside_the_days(spark, scratch):
+    """Made-up records. The other tables wait until the days are being written."""
+    class WaitingStore(VersionedStore):
+        days_begun = threading.Event()
+
+        def add_batch(self, df, table, batch_id):
+            if table == "curated_days":
+                self.days_begun.set()
+            assert self.days_begun.wait(20), f"{table} was written before the days"
+            super().add_batch(df, table, batch_id)
+
+    store = WaitingStore(spark, scratch)
+    rows = [record(1, 1, "2024-01-01"), record(2, 1, "no date")]
+    day_stream.DayLogSink(store, day_kinds(spark), upload_counts=True)(day_logs(spark, rows), 0)
+    assert [r.log_id for r in read_curated(store).collect()] == [1]
+    assert [r.log_id for r in upsert.read_quarantine(store).collect()] == [2]
+    assert store.has_batch("deliveries", 0) and store.has_batch("complete_batches", 0)
+
+
 def test_replayed_batch_is_skipped(spark, small, scratch):
     logs = read_table(spark, small, "day_logs")
     kinds = read_table(spark, small, "workout_kinds")
