@@ -139,8 +139,9 @@ def read_upload_reconcile(store: VersionedStore) -> DataFrame | None:
     deliveries = store.read_all(DELIVERIES_TABLE, schema)
     if deliveries is None:
         deliveries = store.spark.createDataFrame([], schema)
-    # A record may come again in a later batch.
-    records_of_uploads = deliveries.groupBy("upload_id", "log_id").agg(
+    # A record may come again in a later batch. Rows are dealt by upload once,
+    # which serves the counts per record and those per upload.
+    records_of_uploads = deliveries.repartition("upload_id").groupBy("upload_id", "log_id").agg(
         F.sum("copies").alias("copies"), F.max("rejected").alias("rejected")
     )
     return reconcile_counts(sessions, count_deliveries(records_of_uploads))

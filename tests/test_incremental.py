@@ -4,6 +4,7 @@ and end equal to the full load."""
 import datetime as dt
 import glob
 import os
+import re
 import threading
 
 from pyspark.sql import functions as F
@@ -217,6 +218,19 @@ def test_rejects_and_deliveries_are_written_beside_the_days(spark, scratch):
     assert store.has_batch("deliveries", 0) and store.has_batch("complete_batches", 0)
 
 
+def test_deliveries_are_dealt_by_upload_once(spark, scratch):
+    """Made-up session of two records, one of which comes again in the next batch."""
+    store = VersionedStore(spark, scratch)
+    session = [(7, 1, "phone", None, None, "done", 2)]
+    store.add_batch(spark.createDataFrame(session, UPLOADS), maintained.SESSIONS_TABLE, 0)
+    for batch, ids in enumerate([[1, 2], [2]]):
+        rows = spark.createDataFrame([(7, n, 1, False) for n in ids], maintained.DELIVERIES)
+        store.add_batch(rows, maintained.DELIVERIES_TABLE, batch)
+    counts = maintained.read_upload_reconcile(store)
+    assert [tuple(r) for r in counts.collect()] == [(7, 1, "done", 2, 2, 1, 0, False)]
+    assert not re.search(r"hashpartitioning\(upload_id#\d+L, log_id", counts._jdf.queryExecution().toString())
+
+
 def test_replayed_batch_is_skipped(spark, small, scratch):
     logs = read_table(spark, small, "day_logs")
     kinds = read_table(spark, small, "workout_kinds")
